@@ -58,8 +58,8 @@ def parse_sheet_date(col: Column) -> Column:
     """Read a sheet cell as a date: ``yyyy-MM-dd`` (any time part dropped) or
     ``MM/dd/yyyy``. Other text and impossible dates give null."""
     s = strip_ws(col)
-    iso = F.when(s.rlike(_ISO_DATE), F.try_to_date(F.substring(s, 1, 10), F.lit("yyyy-MM-dd")))
-    us = F.when(s.rlike(_US_DATE), F.try_to_date(s, F.lit("M/d/yyyy")))
+    iso = F.when(s.rlike(_ISO_DATE), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+    us = F.when(s.rlike(_US_DATE), F.try_to_date(s, "M/d/yyyy"))
     return F.coalesce(iso, us)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import match_key, normalise_name
 from ..operators import features as feat
 from ..operators import reconcile as rc
+from ..operators.materialise import materialise
 from ..operators.split import class_counts, can_stratify, stratified_split as split_rows
 from ..sources import tables
 
@@ -247,8 +248,12 @@ FEATURE_COLUMNS = [*[f"{c}_scaled" for c in feat.SCALED_COLUMNS], "n_channels",
 
 
 def feature_table(audit_with_target: DataFrame) -> DataFrame:
-    """All model features and the target for every audit row."""
-    df = audit_with_target
+    """All model features and the target for every audit row.
+
+    The audit rows are materialised once: four statistics are fitted over them before
+    the features are applied.
+    """
+    df = materialise(audit_with_target)
     df = feat.apply_scaler(df, feat.fit_scaler(df))
     df = feat.with_calendar(df)
     df = feat.with_outlier_flag(df, feat.fit_fences(df))

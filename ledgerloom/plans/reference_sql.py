@@ -21,8 +21,13 @@ def _read(name: str) -> str:
 
 def statement(name: str, base: str = "ledger") -> str:
     """Full statement for ``name``: the family's shared CTEs, then the query body."""
-    prefix = _read(_BASES[base]) if (SQL_DIR / _BASES[base]).exists() else ""
-    return prefix + "\n" + _read(f"{name}.sql")
+    prefix = _read(_BASES[base])
+    lines = [ln for ln in _read(f"{name}.sql").splitlines() if not ln.startswith("--")]
+    body = "\n".join(lines).lstrip()
+    if body[:4].upper() == "WITH":
+        # The body's own definitions continue the shared WITH list.
+        body = "," + body[4:]
+    return prefix + "\n" + body
 
 
 def available(base: str = "ledger") -> list[str]:
