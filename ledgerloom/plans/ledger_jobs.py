@@ -288,3 +288,53 @@ def train_audit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     table = feature_table(_with_target(spark, data_dir))
     split = split_rows(table, AUDIT_KEY, "target", 0.2, 42)
     return fit_predict(split, FEATURE_COLUMNS).select(*AUDIT_KEY, "predicted_target")
+
+
+# ------------------------------------------------------------------ outputs
+
+def export_sorted(deduped: DataFrame) -> DataFrame:
+    """Audit rows for people: dates as dd-MM-yyyy text, sorted by date then name."""
+    order = [F.col("txn_date").asc_nulls_last(), F.col("name").asc()] + \
+        [F.col(c).asc_nulls_first() for c in rc.ROW_COLUMNS]
+    return deduped.orderBy(*order).select(
+        *AUDIT_KEY, F.date_format("txn_date", "dd-MM-yyyy").alias("date_text"), "name",
+        "pay_method", "account", "amt_cl", "amt_ak", "amt_tf", "amt_to", "total_moved",
+        "difference", "n_channels", "rule_id")
+
+
+def audit_export_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated audit table sorted and formatted for export."""
+    return export_sorted(deduped_audit(spark, data_dir))
+
+
+def write_delimited(df: DataFrame, path: str) -> None:
+    """Write a table as comma-separated text with a header row and no index column."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def label_json(codes: DataFrame) -> DataFrame:
+    """One row, column ``json``: the target code to label text mapping (at most 16)."""
+    entries = codes.select(F.struct(F.col("target").cast("string").alias("k"),
+                                    rc.label_text(F.col("rule_id")).alias("v")).alias("e"),
+                           "target")
+    return entries.agg(F.to_json(F.map_from_entries(
+        F.transform(F.array_sort(F.collect_list(F.struct("target", "e"))), lambda s: s["e"])))
+        .alias("json"))
+
+
+def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target code to audit label mapping as one JSON document."""
+    return label_json(rc.target_codes(exact_audit(spark, data_dir)))
+
+
+def write_json_document(doc: DataFrame, path: str) -> None:
+    """Write a one-row ``json`` DataFrame as a UTF-8 text file folder."""
+    doc.coalesce(1).write.mode("overwrite").text(path)
+
+
+def training_table(labelled: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """From labelled audit rows: dedupe, target codes, features and the split."""
+    codes = rc.target_codes(labelled)
+    with_target = rc.dedupe_audit(labelled).join(F.broadcast(codes), "rule_id")
+    table = feature_table(with_target)
+    return split_rows(table, AUDIT_KEY, "target", test_size, seed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning as cln
@@ -91,8 +91,8 @@ def preview_sheet_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     """The first and last ``n`` data rows of every current sheet."""
     data = sh.data_rows(tables.sheet_rows(spark, data_dir))
     numbered = dense_number(data, sh.UPLOAD, "row_no", "data_no")
-    total = F.max("data_no").over(Window.partitionBy(*sh.UPLOAD)) + 1
-    numbered = numbered.withColumn("n_data", total)
+    sizes = data.groupBy(*sh.UPLOAD).agg(F.count(F.lit(1)).alias("n_data"))
+    numbered = numbered.join(sizes, sh.UPLOAD, "inner")
     head = numbered.where(F.col("data_no") < n).withColumn("part", F.lit("head"))
     tail = numbered.where(F.col("data_no") >= F.col("n_data") - n).withColumn("part", F.lit("tail"))
     return head.unionByName(tail).select("batch_id", "source", "part", "row_no", "cells")
@@ -149,3 +149,11 @@ def reconcile_sheet_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled audit rows of every batch whose four sheets have landed."""
     audit = sheet_audit(complete_batches(spark, data_dir))
     return audit.withColumn("label", rc.label_text(F.col("rule_id")))
+
+
+# ------------------------------------------------------------------ whole job
+
+def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sheets to the model table: every audit row's features, target and split."""
+    from .ledger_jobs import training_table
+    return training_table(sheet_audit(complete_batches(spark, data_dir)))
