@@ -65,15 +65,38 @@ def width_problems(rows: DataFrame) -> DataFrame:
 def _check_width(rows: DataFrame, source: str, on_bad_width: str) -> None:
     if on_bad_width != "raise":
         return
-    bad = width_problems(rows.where(F.col("source") == source)).limit(20).collect()
+    bad = width_problems(rows.where(F.col("source") == source).drop("last_row", "width")).limit(20).collect()
     if bad:
         listed = ", ".join(f"{r['batch_id']}/{r['sheet']} (width {r['width']}, expected {r['expected']})"
                            for r in bad)
         raise SheetWidthError(f"{source} sheets with the wrong number of columns: {listed}")
 
 
+def landed(rows: DataFrame) -> DataFrame:
+    """Current rows with their sheet shape; the cleaners accept these directly, so a job
+    cleaning all four sources can compute them once."""
+    return sh.with_shape(sh.current_rows(rows))
+
+
+def _prepared(rows: DataFrame, source: str) -> DataFrame:
+    """Current rows of one source with their sheet shape."""
+    rows = rows.where(F.col("source") == source)
+    return rows if "last_row" in rows.columns else landed(rows)
+
+
 def _data(rows: DataFrame, source: str) -> DataFrame:
-    return sh.data_rows(rows.where(F.col("source") == source))
+    return _data_of(_prepared(rows, source))
+
+
+def _header_positions(prepared: DataFrame, names: dict[str, str]) -> DataFrame:
+    header = prepared.where(F.col("row_no") == 1).select(
+        *sh.UPLOAD, sh.promoted_names(F.col("cells"), F.col("width")).alias("names"))
+    return header.select(*sh.UPLOAD, *[sh.header_position(F.col("names"), h).alias(alias)
+                                       for alias, h in names.items()])
+
+
+def _data_of(prepared: DataFrame) -> DataFrame:
+    return prepared.where(sh.in_data_range(F.col("source"), F.col("row_no"), F.col("last_row")))
 
 
 def clean_cashier(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
@@ -114,14 +137,11 @@ def clean_closings(rows: DataFrame) -> DataFrame:
     above, one title cut from the name, then receivables, pharmacy sales and placeholder
     names dropped. The fill runs before the filters, so a blank amount inherits the one
     above even when that row is dropped later."""
-    cl = rows.where(F.col("source") == "CL")
-    headers = sh.sheet_headers(cl).select(
-        *sh.UPLOAD,
-        sh.header_position(F.col("names"), "Tanggal").alias("p_date"),
-        sh.header_position(F.col("names"), "Nama Pasien").alias("p_name"),
-        sh.header_position(F.col("names"), "Jenis/Cara Bayar").alias("p_method"),
-        sh.header_position(F.col("names"), "Akun Closing").alias("p_account"))
-    data = _data(cl, "CL").join(headers, sh.UPLOAD, "inner")
+    prepared = _prepared(rows, "CL")
+    headers = _header_positions(prepared, {
+        "p_date": "Tanggal", "p_name": "Nama Pasien", "p_method": "Jenis/Cara Bayar",
+        "p_account": "Akun Closing"})
+    data = _data_of(prepared).join(headers, sh.UPLOAD, "inner")
     data = data.select(*PER_UPLOAD, "row_no",
                        parse_sheet_date(sh.cell(F.col("p_date"))).alias("txn_date"),
                        sh.cell(F.col("p_name")).alias("name"),
@@ -146,12 +166,9 @@ def cashbook_name(text: Column) -> Column:
 
 
 def _cashbook_lines(rows: DataFrame) -> DataFrame:
-    ak = rows.where(F.col("source") == "AK")
-    headers = sh.sheet_headers(ak).select(
-        *sh.UPLOAD,
-        sh.header_position(F.col("names"), "Tanggal Transaksi").alias("p_date"),
-        sh.header_position(F.col("names"), "KETERANGAN").alias("p_text"))
-    data = _data(ak, "AK").join(headers, sh.UPLOAD, "inner")
+    prepared = _prepared(rows, "AK")
+    headers = _header_positions(prepared, {"p_date": "Tanggal Transaksi", "p_text": "KETERANGAN"})
+    data = _data_of(prepared).join(headers, sh.UPLOAD, "inner")
     data = data.select(*PER_UPLOAD, "row_no", sh.cell(F.col("p_date")).alias("date_text"),
                        sh.cell(F.col("p_text")).alias("text"), sh.cell(5).alias("amount_text"))
     data = data.where(F.col("date_text").isNotNull() | F.col("text").isNotNull()

@@ -38,10 +38,10 @@ def deduped_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_target(spark: SparkSession, data_dir: str, audit: DataFrame | None = None) -> DataFrame:
     """Deduplicated audit rows with their integer target."""
-    labelled = exact_audit(spark, data_dir)
+    labelled = materialise(exact_audit(spark, data_dir))
     codes = rc.target_codes(labelled)
     deduped = rc.dedupe_audit(labelled) if audit is None else audit
-    return deduped.join(F.broadcast(codes), "rule_id")
+    return materialise(deduped.join(F.broadcast(codes), "rule_id"))
 
 
 def batch_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,10 +250,10 @@ FEATURE_COLUMNS = [*[f"{c}_scaled" for c in feat.SCALED_COLUMNS], "n_channels",
 def feature_table(audit_with_target: DataFrame) -> DataFrame:
     """All model features and the target for every audit row.
 
-    The audit rows are materialised once: four statistics are fitted over them before
-    the features are applied.
+    Pass materialised audit rows: four statistics are fitted over them before the
+    features are applied.
     """
-    df = materialise(audit_with_target)
+    df = audit_with_target
     df = feat.apply_scaler(df, feat.fit_scaler(df))
     df = feat.with_calendar(df)
     df = feat.with_outlier_flag(df, feat.fit_fences(df))
@@ -285,7 +285,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_audit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree trained on the training split, predicting the test rows."""
     from ..operators.model import fit_predict
-    table = feature_table(_with_target(spark, data_dir))
+    table = materialise(feature_table(_with_target(spark, data_dir)))
     split = split_rows(table, AUDIT_KEY, "target", 0.2, 42)
     return fit_predict(split, FEATURE_COLUMNS).select(*AUDIT_KEY, "predicted_target")
 
@@ -334,7 +334,8 @@ def write_json_document(doc: DataFrame, path: str) -> None:
 
 def training_table(labelled: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """From labelled audit rows: dedupe, target codes, features and the split."""
+    labelled = materialise(labelled)
     codes = rc.target_codes(labelled)
-    with_target = rc.dedupe_audit(labelled).join(F.broadcast(codes), "rule_id")
-    table = feature_table(with_target)
+    with_target = materialise(rc.dedupe_audit(labelled).join(F.broadcast(codes), "rule_id"))
+    table = materialise(feature_table(with_target))
     return split_rows(table, AUDIT_KEY, "target", test_size, seed)

@@ -140,7 +140,8 @@ def clean_cashbook_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_audit(rows: DataFrame) -> DataFrame:
     """Labelled audit rows from raw sheet rows: clean, resolve names, fan out, label."""
-    ledgers = tables.normalised_lines(cln.sheet_ledgers(rows))
+    current = materialise(cln.landed(rows))
+    ledgers = materialise(tables.normalised_lines(cln.sheet_ledgers(current)))
     resolved = materialise(mt.resolve_lines(ledgers))
     return rc.reconcile(resolved.withColumn("name", F.col("resolved_name")).drop("resolved_name"))
 

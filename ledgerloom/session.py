@@ -24,6 +24,9 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM runs every task.
+            builder = builder.config("spark.driver.memory", "8g")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
