@@ -6,6 +6,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
+def _checkpoint_dir(df: DataFrame) -> str | None:
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for every later use.
 
@@ -13,11 +22,17 @@ def materialise(df: DataFrame) -> DataFrame:
     cuts the lineage, so losing an executor never reruns the work behind it. Without one
     it is persisted to memory and disk, and Spark recomputes lost blocks from lineage.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
+    if _checkpoint_dir(df):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def reliable_copy(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, eagerly.
+
+    Needed before overwriting files the result was read from: after the overwrite the
+    lineage could no longer be recomputed.
+    """
+    if not _checkpoint_dir(df):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+    return df.checkpoint(eager=True)
