@@ -62,6 +62,13 @@ def edit_bound(a: Column, b: Column, la: Column, lb: Column, threshold: float =
     return F.levenshtein(a, b).cast("double") < F.lit(1.0 - threshold) * (la + lb)
 
 
+def overlap_bound(tok_a: Column, tok_b: Column, la: Column, lb: Column, threshold: float = 0.8) -> Column:
+    """Necessary condition on the shared characters (with multiplicity) for
+    ratio > threshold: matched characters can only be shared ones."""
+    shared = F.size(F.array_intersect(tok_a, tok_b))
+    return F.lit(2.0) * shared > F.lit(threshold) * (la + lb)
+
+
 def char_tokens(key: Column) -> Column:
     """Characters of a key tagged with their occurrence number: ANNA -> A1 N1 N2 A2."""
     chars = F.filter(F.split(key, ""), lambda c: c != "")

@@ -74,26 +74,42 @@ def token_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
                 .withColumn("initial", F.substring(F.col(f"{p}_key"), 1, 1))
                 .withColumn("word", F.explode(key_words(F.col(f"{p}_key")))))
     m, c = words(mv, "m"), words(cl, "c")
-    return (m.join(c, ["batch_id", "txn_date", "initial", "word"], "inner")
-            .where(F.col("m_key") != F.col("c_key"))
-            .drop("initial", "word").dropDuplicates(["batch_id", "txn_date", "m_name", "c_name"])
-            .withColumn("rule", F.lit("token")))
+    pairs = (m.join(c, ["batch_id", "txn_date", "initial", "word"], "inner")
+             .where(F.col("m_key") != F.col("c_key")).drop("initial", "word"))
+    # Every column is a function of the two names, so distinct keeps one row per pair.
+    return pairs.distinct().withColumn("rule", F.lit("token"))
 
 
-def score_candidates(mv: DataFrame, cl: DataFrame) -> DataFrame:
-    """Pairs with different non-empty keys that may score above the threshold."""
+def score_candidates(mv: DataFrame, cl: DataFrame, best_native: DataFrame | None = None) -> DataFrame:
+    """Pairs with different non-empty keys that may score above the threshold.
+
+    With ``best_native`` (per movement name, the first closing row already matched by a
+    native rule), closing names at or after that row are not candidates.
+    """
     spark = mv.sparkSession
     rank_of = _token_rank_map(spark, mv.select("key").unionByName(cl.select("key")))
 
     def prefixed(df, p):
-        return (_side(df, p).where(F.length(F.col(f"{p}_key")) > 0)
-                .withColumn("tok", F.explode(sim.prefix_tokens(F.col(f"{p}_key"), rank_of))))
+        # Tokens are built once per distinct name, not once per pair.
+        key = F.col(f"{p}_key")
+        return (_side(df, p).where(F.length(key) > 0)
+                .withColumn(f"{p}_toks", sim.char_tokens(key))
+                .withColumn("tok", F.explode(sim.prefix_tokens(key, rank_of))))
     m, c = prefixed(mv, "m"), prefixed(cl, "c")
     a, b = F.col("m_key"), F.col("c_key")
     la, lb = F.length(a), F.length(b)
-    return (m.join(c, ["batch_id", "txn_date", "tok"], "inner").drop("tok")
-            .dropDuplicates(["batch_id", "txn_date", "m_name", "c_name"])
-            .where((a != b) & sim.length_bound(la, lb, THRESHOLD) & sim.edit_bound(a, b, la, lb, THRESHOLD)))
+    pairs = (m.join(c, ["batch_id", "txn_date", "tok"], "inner").drop("tok")
+             .where((a != b) & sim.length_bound(la, lb, THRESHOLD)))
+    # Every column is a function of the two names: distinct keeps one row per pair.
+    pairs = pairs.select("batch_id", "txn_date", "m_name", "c_name", "m_key", "c_key",
+                         "c_first_row", "m_toks", "c_toks").distinct()
+    pairs = pairs.where(sim.overlap_bound(F.col("m_toks"), F.col("c_toks"), la, lb, THRESHOLD)) \
+        .drop("m_toks", "c_toks")
+    if best_native is not None:
+        pairs = (pairs.join(best_native, ["batch_id", "txn_date", "m_name"], "left")
+                 .where(F.col("nb").isNull() | (F.col("c_first_row") < F.col("nb.c_first_row")))
+                 .drop("nb"))
+    return pairs.where(sim.edit_bound(a, b, la, lb, THRESHOLD))
 
 
 def scored(cands: DataFrame) -> DataFrame:
@@ -131,9 +147,7 @@ def resolved_names(lines: DataFrame) -> DataFrame:
               .unionByName(token_pairs(mv, cl).select(*key, "c_name", "c_first_row")))
     best_native = native.groupBy(*key).agg(
         F.min(F.struct("c_first_row", "c_name")).alias("nb"))
-    cands = (score_candidates(mv, cl).join(best_native, key, "left")
-             .where(F.col("nb").isNull() | (F.col("c_first_row") < F.col("nb.c_first_row")))
-             .drop("nb"))
+    cands = score_candidates(mv, cl, best_native)
     by_score = scored(cands).select(*key, "c_name", "c_first_row")
     best = native.unionByName(by_score).groupBy(*key).agg(
         F.min(F.struct("c_first_row", "c_name")).alias("b"))

@@ -28,9 +28,12 @@ def current_uploads(rows: DataFrame) -> DataFrame:
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
-    """Rows of current uploads, each (upload_id, row_no) once."""
-    return (rows.join(current_uploads(rows), UPLOAD, "left_semi")
-            .dropDuplicates(["upload_id", "row_no"]))
+    """Rows of current uploads, each (upload_id, row_no) once.
+
+    Rows equal in (upload_id, row_no) are identical copies, so a whole-row distinct (a
+    hash aggregate) removes them.
+    """
+    return rows.join(current_uploads(rows), UPLOAD, "left_semi").distinct()
 
 
 def with_shape(rows: DataFrame) -> DataFrame:

@@ -27,9 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ledger lines, each (batch_id, source, row_no) once."""
-    return read_table(spark, data_dir, "ledger_lines").dropDuplicates(
-        ["batch_id", "source", "row_no"])
+    """Typed ledger lines, each (batch_id, source, row_no) once.
+
+    Lines equal in (batch_id, source, row_no) are identical copies, so a whole-row
+    distinct (a hash aggregate) removes them.
+    """
+    return read_table(spark, data_dir, "ledger_lines").distinct()
 
 
 def normalised_lines(lines: DataFrame) -> DataFrame:

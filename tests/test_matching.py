@@ -69,3 +69,35 @@ def test_resolution_on_ledger_tables(spark, data_root):
            for r in matching_jobs.resolve_movement_names(spark, data).collect()}
     want = brute(lines)
     assert got == want
+
+
+def brute_rule(n1, n2):
+    a = re.sub(r"[^A-Z\s]", "", n1.upper()).strip()
+    b = re.sub(r"[^A-Z\s]", "", n2.upper()).strip()
+    if a == b:
+        return "equal"
+    if difflib.SequenceMatcher(None, a, b).ratio() > 0.8:
+        return "score"
+    if a and b and a[0] == b[0] and ({t for t in a.split() if len(t) > 2} & {t for t in b.split() if len(t) > 2}):
+        return "token"
+    return None
+
+
+def test_same_person_pairs_on_ledger_tables(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    lines = duckdb.sql(
+        f"SELECT DISTINCT ON (batch_id, source, row_no) batch_id, source, txn_date, "
+        f"upper(trim(coalesce(name, 'nan'), ' ' || chr(9) || chr(160))) FROM '{data}/ledger_lines.parquet' "
+        f"WHERE txn_date IS NOT NULL").fetchall()
+    movers = {(b, d, n) for b, s, d, n in lines if s != "CL"}
+    closers = {(b, d, n) for b, s, d, n in lines if s == "CL"}
+    want = {}
+    for b, d, m in movers:
+        for cb, cd, c in closers:
+            if (cb, cd) == (b, d):
+                rule = brute_rule(m, c)
+                if rule:
+                    want[(b, d, m, c)] = rule
+    got = {(r.batch_id, r.txn_date, r.movement_name, r.closing_name): r.rule
+           for r in matching_jobs.same_person_pairs(spark, data).collect()}
+    assert got == want
