@@ -339,3 +339,23 @@ def training_table(labelled: DataFrame, test_size: float = 0.2, seed: int = 42)
     with_target = materialise(rc.dedupe_audit(labelled).join(F.broadcast(codes), "rule_id"))
     table = materialise(feature_table(with_target))
     return split_rows(table, AUDIT_KEY, "target", test_size, seed)
+
+
+def write_model_outputs(table: DataFrame, labelled: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the model table, the four split tables, the label dictionary and the fitted
+    state under ``out_dir``; returns the path of each output.
+
+    ``table`` is the output of ``training_table`` (features, target, split); X and y
+    tables keep the row key so they can be joined back.
+    """
+    import os
+    paths = {name: os.path.join(out_dir, name) for name in
+             ("features", "X_train", "X_test", "y_train", "y_test", "label_mapping", "state")}
+    table.write.mode("overwrite").parquet(paths["features"])
+    for side in ("train", "test"):
+        rows = table.where(F.col("split") == side)
+        rows.select(*AUDIT_KEY, *FEATURE_COLUMNS).write.mode("overwrite").parquet(paths[f"X_{side}"])
+        rows.select(*AUDIT_KEY, "target").write.mode("overwrite").parquet(paths[f"y_{side}"])
+    write_json_document(label_json(rc.target_codes(labelled)), paths["label_mapping"])
+    feat.fit_state(rc.dedupe_audit(labelled)).write.mode("overwrite").parquet(paths["state"])
+    return paths

@@ -42,3 +42,10 @@ def reconcile_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled audit rows of every batch, with fuzzy name resolution."""
     audit = resolved_audit(spark, data_dir)
     return audit.withColumn("label", rc.label_text(F.col("rule_id")))
+
+
+def batch_workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spreadsheet workbook per batch holding its labelled audit rows."""
+    from ..sources.workbooks import workbook_reports
+    audit = reconcile_ledger_batches(spark, data_dir)
+    return workbook_reports(audit)
