@@ -52,11 +52,12 @@ class SheetWidthError(ValueError):
 
 def width_problems(rows: DataFrame) -> DataFrame:
     """Current TO and TF uploads whose width differs from the layout."""
-    shaped = sh.with_shape(sh.current_rows(rows.where(F.col("source").isin(*sh.EXPECTED_WIDTH))))
+    shaped = sh.with_shape(sh.current_rows(rows.where(F.col("source").isin(*sh.EXPECTED_WIDTH)),
+                                           CLEANING_COLUMNS))
     expected = F.lit(None).cast("int")
     for src, w in sh.EXPECTED_WIDTH.items():
         expected = F.when(F.col("source") == src, F.lit(w)).otherwise(expected)
-    per_upload = shaped.select("batch_id", "source", "upload_id", "sheet", "path", "width").distinct()
+    per_upload = shaped.select("batch_id", "source", "upload_id", "sheet", "width").distinct()
     return (per_upload.withColumn("expected", expected)
             .where(F.col("width") != F.col("expected"))
             .select("batch_id", "source", "upload_id", "sheet", "width", "expected"))
@@ -72,10 +73,13 @@ def _check_width(rows: DataFrame, source: str, on_bad_width: str) -> None:
         raise SheetWidthError(f"{source} sheets with the wrong number of columns: {listed}")
 
 
+CLEANING_COLUMNS = ["sheet", "cells"]
+
+
 def landed(rows: DataFrame) -> DataFrame:
-    """Current rows with their sheet shape; the cleaners accept these directly, so a job
-    cleaning all four sources can compute them once."""
-    return sh.with_shape(sh.current_rows(rows))
+    """Current rows (the columns cleaning needs) with their sheet shape; the cleaners
+    accept these directly, so a job cleaning all four sources can compute them once."""
+    return sh.with_shape(sh.current_rows(rows, CLEANING_COLUMNS))
 
 
 def _prepared(rows: DataFrame, source: str) -> DataFrame:

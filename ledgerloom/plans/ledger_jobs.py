@@ -46,7 +46,7 @@ def _with_target(spark: SparkSession, data_dir: str, audit: DataFrame | None = N
 
 def batch_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clinic of each batch, from the ledger lines."""
-    return tables.ledger_lines(spark, data_dir).groupBy("batch_id").agg(
+    return tables.read_table(spark, data_dir, "ledger_lines").groupBy("batch_id").agg(
         F.min("clinic_id").alias("clinic_id"))
 
 
@@ -54,7 +54,7 @@ def batch_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_ledger_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger line with its normalised name and its match key."""
-    df = tables.ledger_lines(spark, data_dir)
+    df = tables.ledger_lines(spark, data_dir, ["name"])
     norm = normalise_name(F.col("name"))
     return df.select("batch_id", "source", "row_no", norm.alias("norm_name"),
                      match_key(norm).alias("match_key"))
@@ -91,7 +91,7 @@ def other_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of every distinct transaction date (a missing date included)."""
-    dates = tables.ledger_lines(spark, data_dir).select("txn_date").distinct()
+    dates = tables.read_table(spark, data_dir, "ledger_lines").select("txn_date").distinct()
     return feat.with_calendar(dates)
 
 
@@ -195,13 +195,13 @@ def channel_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and 1.5 IQR fences of line amounts per source."""
-    df = tables.ledger_lines(spark, data_dir).where(F.col("amount").isNotNull())
+    df = tables.ledger_lines(spark, data_dir, ["amount"]).where(F.col("amount").isNotNull())
     return feat.quartile_fences(df, "amount", ["source"])
 
 
 def approx_amount_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass approximate quartiles and fences of line amounts per clinic."""
-    df = tables.ledger_lines(spark, data_dir)
+    df = tables.ledger_lines(spark, data_dir, ["clinic_id", "amount"])
     return feat.approx_quartile_fences(df, "amount", ["clinic_id"])
 
 

@@ -27,13 +27,17 @@ def current_uploads(rows: DataFrame) -> DataFrame:
             .select("batch_id", "source", F.col("c.upload_id").alias("upload_id")))
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
+def current_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows of current uploads, each (upload_id, row_no) once.
 
-    Rows equal in (upload_id, row_no) are identical copies, so a whole-row distinct (a
-    hash aggregate) removes them.
+    Rows equal in (upload_id, row_no) are identical copies, so a distinct (a hash
+    aggregate) removes them. With ``columns``, only those (besides the upload and row
+    number) are kept before the distinct, so the scan reads nothing else.
     """
-    return rows.join(current_uploads(rows), UPLOAD, "left_semi").distinct()
+    current = rows.join(current_uploads(rows), UPLOAD, "left_semi")
+    if columns is not None:
+        current = current.select(*UPLOAD, "row_no", *[c for c in columns if c not in (*UPLOAD, "row_no")])
+    return current.distinct()
 
 
 def with_shape(rows: DataFrame) -> DataFrame:

@@ -26,13 +26,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ledger lines, each (batch_id, source, row_no) once.
+LINE_KEY = ["batch_id", "source", "row_no"]
+LINE_COLUMNS = ["txn_date", "name", "amount", "pay_method", "account"]
 
-    Lines equal in (batch_id, source, row_no) are identical copies, so a whole-row
-    distinct (a hash aggregate) removes them.
+
+def ledger_lines(spark: SparkSession, data_dir: str,
+                 columns: list[str] | None = None) -> DataFrame:
+    """Typed ledger lines, each (batch_id, source, row_no) once, with ``columns``.
+
+    Lines equal in (batch_id, source, row_no) are identical copies, so projecting the
+    needed columns first and then taking a distinct (a hash aggregate) removes them while
+    the scan reads only those columns.
     """
-    return read_table(spark, data_dir, "ledger_lines").distinct()
+    wanted = LINE_KEY + [c for c in (LINE_COLUMNS if columns is None else columns) if c not in LINE_KEY]
+    return read_table(spark, data_dir, "ledger_lines").select(*wanted).distinct()
 
 
 def normalised_lines(lines: DataFrame) -> DataFrame:
