@@ -81,13 +81,14 @@ def prefix_length(length: Column) -> Column:
     return (length - F.floor(length * 2 / 3)).cast("int")
 
 
-def prefix_tokens(key: Column, rank_of: Column | None = None) -> Column:
+def prefix_tokens(key: Column, rank_of: Column | None = None, toks: Column | None = None) -> Column:
     """The first ``prefix_length`` tokens of a key in the global token order.
 
     ``rank_of`` maps a token to its rank (rarer first); without it tokens are ordered
-    by their text, which is also a valid global order.
+    by their text, which is also a valid global order. ``toks`` passes the key's
+    tokens when they are already computed.
     """
-    toks = char_tokens(key)
+    toks = char_tokens(key) if toks is None else toks
     if rank_of is None:
         ordered = F.array_sort(toks)
     else:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import similarity as sim
 from ..functions.text import key_words, match_key
+from .materialise import materialise
 
 # Largest token vocabulary turned into a literal rank map; beyond it tokens are ordered
 # by their text (still exact, only less selective).
@@ -28,18 +29,26 @@ THRESHOLD = 0.8
 RULE_ORDER = {"equal": 1, "score": 2, "token": 3}
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hash-partition a per-name table over the shuffle partitions: the per-name
+    expressions that follow are the costly part, and small tables would otherwise be
+    coalesced into a few tasks."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "batch_id", "txn_date", "name")
+
+
 def closing_candidates(lines: DataFrame) -> DataFrame:
     """Distinct dated closing names per (batch, date) with their first row and key."""
-    return (lines.where((F.col("source") == "CL") & F.col("txn_date").isNotNull())
-            .groupBy("batch_id", "txn_date", "name").agg(F.min("row_no").alias("first_row"))
-            .withColumn("key", match_key(F.col("name"))))
+    return _spread(lines.where((F.col("source") == "CL") & F.col("txn_date").isNotNull())
+                   .groupBy("batch_id", "txn_date", "name").agg(F.min("row_no").alias("first_row"))
+                   ).withColumn("key", match_key(F.col("name")))
 
 
 def movement_names(lines: DataFrame) -> DataFrame:
     """Distinct dated movement names per (batch, date) with their key."""
-    return (lines.where((F.col("source") != "CL") & F.col("txn_date").isNotNull())
-            .select("batch_id", "txn_date", "name").distinct()
-            .withColumn("key", match_key(F.col("name"))))
+    return _spread(lines.where((F.col("source") != "CL") & F.col("txn_date").isNotNull())
+                   .select("batch_id", "txn_date", "name").distinct()
+                   ).withColumn("key", match_key(F.col("name")))
 
 
 def _side(df: DataFrame, prefix: str) -> DataFrame:
@@ -94,7 +103,7 @@ def score_candidates(mv: DataFrame, cl: DataFrame, best_native: DataFrame | None
         key = F.col(f"{p}_key")
         return (_side(df, p).where(F.length(key) > 0)
                 .withColumn(f"{p}_toks", sim.char_tokens(key))
-                .withColumn("tok", F.explode(sim.prefix_tokens(key, rank_of))))
+                .withColumn("tok", F.explode(sim.prefix_tokens(key, rank_of, F.col(f"{p}_toks")))))
     m, c = prefixed(mv, "m"), prefixed(cl, "c")
     a, b = F.col("m_key"), F.col("c_key")
     la, lb = F.length(a), F.length(b)
@@ -121,7 +130,7 @@ def scored(cands: DataFrame) -> DataFrame:
 def same_person_pairs(lines: DataFrame) -> DataFrame:
     """Every same-day (movement name, closing name) pair judged the same person, with
     the first rule that holds: equal, else score, else token."""
-    mv, cl = movement_names(lines), closing_candidates(lines)
+    mv, cl = materialise(movement_names(lines)), materialise(closing_candidates(lines))
     cols = ["batch_id", "txn_date", "m_name", "c_name", "c_first_row", "rule"]
     allp = (equal_pairs(mv, cl).select(*cols)
             .unionByName(scored(score_candidates(mv, cl)).select(*cols))
@@ -141,7 +150,8 @@ def resolved_names(lines: DataFrame) -> DataFrame:
     Native matches are found first; only candidates whose closing row comes before the
     best native match are scored in Python.
     """
-    mv, cl = movement_names(lines), closing_candidates(lines)
+    # Distinct names per date feed five branches and two eager steps: computed once.
+    mv, cl = materialise(movement_names(lines)), materialise(closing_candidates(lines))
     key = ["batch_id", "txn_date", "m_name"]
     native = (equal_pairs(mv, cl).select(*key, "c_name", "c_first_row")
               .unionByName(token_pairs(mv, cl).select(*key, "c_name", "c_first_row")))
