@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank_method, strip_ws
 from ..sources.tables import SOURCES
+from .materialise import materialise
 
 MONEY = "decimal(18,2)"
 # Day number standing for a missing date in join keys; no real date maps to it.
@@ -131,8 +132,9 @@ def fan_out(lines: DataFrame, split_rows: int = 2_000_000, max_salt: int = 4096,
     ``split_rows`` bounds the rows one salt bucket of a key may produce.
     """
     lines = lines.withColumn("d_key", date_key(F.col("txn_date")))
-    keys = _salting(key_flags(lines).withColumn("d_key", date_key(F.col("txn_date"))),
-                    split_rows, max_salt)
+    # One narrow row per key, read by the hot-key check and by every branch below.
+    keys = materialise(_salting(key_flags(lines).withColumn("d_key", date_key(F.col("txn_date"))),
+                                split_rows, max_salt))
     hot = keys.where(F.col("n_salt") > 1).select(*KEY, "n_salt", "split_src")
     n_hot = hot.count()
 
