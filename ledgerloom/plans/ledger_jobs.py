@@ -14,7 +14,7 @@ from ..functions.text import match_key, normalise_name
 from ..operators import features as feat
 from ..operators import reconcile as rc
 from ..operators.materialise import materialise
-from ..operators.split import class_counts, can_stratify, stratified_split as split_rows
+from ..operators.split import stratified_split as split_rows
 from ..sources import tables
 
 AUDIT_KEY = ["batch_id", "row_cl", "row_ak", "row_tf", "row_to"]
@@ -89,6 +89,12 @@ def other_date_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", "txn_date", "name", "closed_elsewhere", "paid_elsewhere")
 
 
+def profile_ledger_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, filled and missing counts of every ledger column (identical lines once)."""
+    from ..operators.profile import column_profile
+    return column_profile(tables.ledger_lines(spark, data_dir, ["clinic_id", *tables.LINE_COLUMNS]))
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of every distinct transaction date (a missing date included)."""
     dates = tables.read_table(spark, data_dir, "ledger_lines").select("txn_date").distinct()
