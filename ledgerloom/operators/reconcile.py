@@ -7,8 +7,8 @@ Input is one ledger DataFrame holding all four sources of any number of batches:
 with names already in the form to join on (normalised, or resolved to closing names)
 and null amounts as 0.
 
-The reference behaviour is a chain of outer joins on (date, name) in which repeated keys
-multiply and undated rows join each other. Here it is planned as:
+The result is that of a chain of outer joins on (date, name) in which repeated keys
+multiply and undated rows join each other. It is planned as:
 
 1. one aggregate per key (batch_id, txn_date, name) counting rows per source, joined to
    one aggregate per (batch_id, name) for the "other date" evidence;
