@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import near_copies, phrase_index, quality, token_automaton
+from ledgerloom.llm import near_copies, personal_data, phrase_index, quality, token_automaton
 from ledgerloom.llm.samples import fold
 
 
@@ -25,6 +25,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain cases, and all spans."""
+    documents = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_field(documents))
+    plain = F.filter("spans", lambda span: span["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies and number of similar documents, for every document."""
     return near_copies.join_near_copies(_table(spark, folder, "documents"))
