@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import near_copies, personal_data, phrase_index, quality, token_automaton
+from ledgerloom.llm import language, main_text, near_copies, neighbours, ngram_model, personal_data, phrase_index, quality, token_automaton, toxicity
 from ledgerloom.llm.samples import fold
 
 
@@ -25,6 +25,32 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from learning."""
+    documents, held_out = _table(spark, folder, "documents"), fold(5) == 0
+    network = language.fit_languages(documents.where(~held_out))
+    return language.identify_languages(documents, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out from learning."""
+    documents, held_out = _table(spark, folder, "documents"), fold(4) == 2
+    lexicon = toxicity.learn_lexicon(documents, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article's text of every page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"), main_text.fit_blocks(main_text.labelled_pages()))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the plain cases, and all spans."""
     documents = _table(spark, folder, "documents")
@@ -45,6 +71,14 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return phrase_index.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under word counts and under the pair model; a seventh is held out."""
+    held_out = fold(7) == 2
+    return ngram_model.score_texts(_table(spark, folder, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The text of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")

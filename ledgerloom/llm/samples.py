@@ -11,14 +11,14 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, most: int, kind: str = "int") -> DataFrame:
     """doc_id, text and label of at most so many labelled documents, chosen by a hash of the id.
 
     The chosen labels are few enough to broadcast, so the texts need no shuffle. Rows without a
     label don't count.
     """
     chosen = (
-        labels.select(F.col("doc_id").cast("long").alias("labelled_id"), F.col(column).cast("int").alias("label"))
+        labels.select(F.col("doc_id").cast("long").alias("labelled_id"), F.col(column).cast(kind).alias("label"))
         .where(F.col("label").isNotNull())
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label")
         .limit(most)
