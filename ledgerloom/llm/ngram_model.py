@@ -22,12 +22,20 @@ from ledgerloom.llm.words import NOT_SPACE, in_blocks, mix, split_words
 from ledgerloom.operators.materialise import materialise
 
 BLOCK_TEXT = 12 << 20
-SHARD_TOKENS = 6_000_000
+SHARD_TOKENS = 4_000_000
 END = np.uint64(1)
 PRIOR = 20.0
 BLOCK = "block long, doc_ids binary, lengths binary, trains binary, vocabulary binary, tokens binary, n_tokens long, n_training long"
 
 
+def _pack(column: np.ndarray) -> bytes:
+    return pa.compress(column.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, "zstd"), kind)
+
+
 class EliasFano:
     """A rising sequence as its lower bytes and, for the rest, one bit for each value and step."""
 
@@ -110,9 +118,9 @@ def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.insert(words.hashes, words.first[1:], END)
         vocabulary, tokens = np.unique(hashes, return_inverse=True)
         trains = block.column("trains").to_numpy(zero_copy_only=False).astype(bool)
-        columns = [block.column("doc_id").to_numpy(), lengths, trains, vocabulary, tokens.astype(np.uint32)]
+        columns = [block.column("doc_id").to_numpy().tobytes(), lengths.tobytes(), trains.tobytes(), vocabulary.tobytes(), _pack(tokens.astype(np.uint32))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), *(pa.array([column.tobytes()], pa.binary()) for column in columns), pa.array([len(tokens)]), pa.array([int(lengths[trains].sum())])],
+            [pa.array([number]), *(pa.array([column], pa.binary()) for column in columns), pa.array([len(tokens)]), pa.array([int(lengths[trains].sum())])],
             [name.split()[0] for name in BLOCK.split(", ")],
         )
         number += 1
@@ -124,7 +132,8 @@ class _Block:
     def __init__(self, row: dict, shards: int):
         self.doc_ids, self.lengths = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["lengths"], np.int64)
         self.trains = np.repeat(np.frombuffer(row["trains"], bool), self.lengths)
-        self.vocabulary, self.tokens = np.frombuffer(row["vocabulary"], np.uint64), np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
+        self.vocabulary, self.tokens = np.frombuffer(row["vocabulary"], np.uint64), _unpack(row["tokens"], np.uint32, row["n_tokens"]).astype(np.int64)
+        self.short = (self.vocabulary >> np.uint64(32)).astype(np.uint32)  # two halves still tell a shard's pairs apart
         self.later = np.ones(len(self.tokens), bool)
         self.later[np.cumsum(self.lengths) - self.lengths] = False
         at = np.flatnonzero(self.later)
@@ -151,8 +160,8 @@ def _ask(shards: int):
                 pairs = block.pair_order[slice(*block.pair_bounds[shard : shard + 2])]
                 contexts, sizes = np.unique(block.context[pairs], return_counts=True)
                 columns = [
-                    block.vocabulary[words], block.word_seen[words].astype(np.uint32), block.vocabulary[contexts], sizes.astype(np.uint32),
-                    (block.vocabulary[block.word[pairs]] >> np.uint64(32)).astype(np.uint32), block.pair_seen[pairs].astype(np.uint32),
+                    block.vocabulary[words], block.word_seen[words].astype(np.uint32), block.short[contexts], sizes.astype(np.uint32),
+                    block.short[block.word[pairs]], block.pair_seen[pairs].astype(np.uint32),
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard], pa.int32()), pa.array([row["block"]]), *(pa.array([column.tobytes()], pa.binary()) for column in columns)],
@@ -168,20 +177,24 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(part, kind) for part in group.column(name).to_pylist()]
 
-        words, followers = read("words", np.uint64), read("followers", np.uint32)
-        contexts = [np.repeat(c, s) for c, s in zip(read("contexts", np.uint64), read("sizes", np.uint32))]
+        words = read("words", np.uint64)
         known, place = np.unique(np.concatenate(words), return_inverse=True)
         totals = np.bincount(place, np.concatenate(read("word_seen", np.uint32)), minlength=len(known)).astype(np.int64)
-        seen = np.concatenate(read("pair_seen", np.uint32))
-        trained = np.flatnonzero(seen)
-        one, other = np.concatenate(contexts)[trained], np.concatenate(followers)[trained]
-        order = np.lexsort((other, one))
-        one, other, seen = one[order], other[order], seen[trained][order].astype(np.int64)
-        new = np.flatnonzero(np.append(True, (np.diff(one) != 0) | (np.diff(other) != 0))[: len(one)])
-        trie = PairTrie(one[new], other[new], np.add.reduceat(seen, new) if len(new) else seen)
-        ends = np.cumsum([len(part) for part in words])
-        codes = [trie.look_up(context, follower).tobytes() for context, follower in zip(contexts, followers)]
-        counts = [part.tobytes() for part in np.split(totals[place], ends[:-1])]
+        counts = [part.tobytes() for part in np.split(totals[place], np.cumsum([len(part) for part in words])[:-1])]
+        del words, known, place
+
+        followers = read("followers", np.uint32)
+        ends = np.cumsum([len(part) for part in followers])[:-1]
+        followers, seen = np.concatenate(followers), np.concatenate(read("pair_seen", np.uint32))
+        contexts = np.repeat(np.concatenate(read("contexts", np.uint32)), np.concatenate(read("sizes", np.uint32)))
+        pairs = (contexts[seen > 0].astype(np.uint64) << np.uint64(32)) | followers[seen > 0]
+        order = np.argsort(pairs, kind="stable")  # merges the blocks' sorted runs
+        pairs, sums = pairs[order], seen[seen > 0][order].astype(np.int64)
+        new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+        sums, pairs = np.add.reduceat(sums, new) if len(new) else sums, pairs[new]
+        trie = PairTrie((pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32), sums)
+        del pairs, order, sums, seen
+        codes = [part.tobytes() for part in np.split(trie.look_up(contexts, followers), ends)]
         first = np.zeros(group.num_rows, np.int64)
         first[0] = np.count_nonzero(totals)
         yield pa.RecordBatch.from_arrays(
