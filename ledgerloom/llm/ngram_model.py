@@ -160,11 +160,11 @@ def _ask(shards: int):
                 pairs = block.pair_order[slice(*block.pair_bounds[shard : shard + 2])]
                 contexts, sizes = np.unique(block.context[pairs], return_counts=True)
                 columns = [
-                    block.vocabulary[words], block.word_seen[words].astype(np.uint32), block.short[contexts], sizes.astype(np.uint32),
-                    block.short[block.word[pairs]], block.pair_seen[pairs].astype(np.uint32),
+                    block.vocabulary[words].tobytes(), _pack(block.word_seen[words].astype(np.uint32)), block.short[contexts].tobytes(),
+                    _pack(sizes.astype(np.uint32)), block.short[block.word[pairs]].tobytes(), _pack(block.pair_seen[pairs].astype(np.uint32)),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard], pa.int32()), pa.array([row["block"]]), *(pa.array([column.tobytes()], pa.binary()) for column in columns)],
+                    [pa.array([shard], pa.int32()), pa.array([row["block"]]), *(pa.array([column], pa.binary()) for column in columns)],
                     ["shard", "block", "words", "word_seen", "contexts", "sizes", "followers", "pair_seen"],
                 )
 
@@ -177,16 +177,20 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(part, kind) for part in group.column(name).to_pylist()]
 
+        def read_packed(name: str, like: list[np.ndarray]) -> np.ndarray:
+            return np.concatenate([_unpack(part, np.uint32, len(by)) for part, by in zip(group.column(name).to_pylist(), like)])
+
         words = read("words", np.uint64)
         known, place = np.unique(np.concatenate(words), return_inverse=True)
-        totals = np.bincount(place, np.concatenate(read("word_seen", np.uint32)), minlength=len(known)).astype(np.int64)
-        counts = [part.tobytes() for part in np.split(totals[place], np.cumsum([len(part) for part in words])[:-1])]
+        totals = np.bincount(place, read_packed("word_seen", words), minlength=len(known)).astype(np.int64)
+        counts = [_pack(part) for part in np.split(totals[place], np.cumsum([len(part) for part in words])[:-1])]
         del words, known, place
 
         followers = read("followers", np.uint32)
         ends = np.cumsum([len(part) for part in followers])[:-1]
-        followers, seen = np.concatenate(followers), np.concatenate(read("pair_seen", np.uint32))
-        contexts = np.repeat(np.concatenate(read("contexts", np.uint32)), np.concatenate(read("sizes", np.uint32)))
+        followers, seen = np.concatenate(followers), read_packed("pair_seen", followers)
+        contexts = read("contexts", np.uint32)
+        contexts = np.repeat(np.concatenate(contexts), read_packed("sizes", contexts))
         pairs = (contexts[seen > 0].astype(np.uint64) << np.uint64(32)) | followers[seen > 0]
         order = np.argsort(pairs, kind="stable")  # merges the blocks' sorted runs
         pairs, sums = pairs[order], seen[seen > 0][order].astype(np.int64)
@@ -194,7 +198,7 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, pairs = np.add.reduceat(sums, new) if len(new) else sums, pairs[new]
         trie = PairTrie((pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32), sums)
         del pairs, order, sums, seen
-        codes = [part.tobytes() for part in np.split(trie.look_up(contexts, followers), ends)]
+        codes = [_pack(part) for part in np.split(trie.look_up(contexts, followers), ends)]
         first = np.zeros(group.num_rows, np.int64)
         first[0] = np.count_nonzero(totals)
         yield pa.RecordBatch.from_arrays(
@@ -209,8 +213,11 @@ def _score(shards: int, training: int, known: int):
             block = _Block(row, shards)
             answers = sorted(row["answers"], key=lambda answer: answer["shard"])
             counts, pairs = np.zeros(len(block.vocabulary)), np.zeros(len(block.context))
-            counts[block.word_order] = np.frombuffer(b"".join(answer["word_counts"] for answer in answers), np.int64)
-            pairs[block.pair_order] = restore(np.frombuffer(b"".join(answer["pair_codes"] for answer in answers), np.uint8))
+            for name, kind, bounds, order, into in (
+                ("word_counts", np.int64, block.word_bounds, block.word_order, counts), ("pair_codes", np.uint8, block.pair_bounds, block.pair_order, pairs)
+            ):
+                into[order] = np.concatenate([_unpack(answer[name], kind, size) for answer, size in zip(answers, np.diff(bounds).tolist())])
+            pairs = restore(pairs)
             alone = (counts + 1) / (training + known + 1)
             chance = alone[block.tokens]
             base = np.log10(chance)
