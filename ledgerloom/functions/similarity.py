@@ -3,7 +3,7 @@
 The ratio of two match keys a and b is 2M / (len a + len b), M being the length of the
 longest common block of a and b (earliest in a, then in b) plus, recursively, the M of
 the parts to its left and to its right (Ratcliff/Obershelp, as Python's difflib computes
-it; difflib's junk heuristic only applies once b has 200 characters). Two empty keys
+it without its junk heuristic). Two empty keys
 score 1. The score is not symmetric; a is the movement key.
 
 Only the ratio itself runs in Python, as an Arrow-batched UDF. Everything that decides
@@ -35,7 +35,7 @@ _SEP = "\u0001"
 
 def ratio(a: str, b: str) -> float:
     """Block-matching similarity of two strings (a first)."""
-    return difflib.SequenceMatcher(None, a, b).ratio()
+    return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
 def _make_block_ratio():
@@ -43,7 +43,7 @@ def _make_block_ratio():
     # only the standard library and pandas there.
     def block_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
         import difflib as _difflib
-        return pd.Series([_difflib.SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)],
+        return pd.Series([_difflib.SequenceMatcher(None, x, y, autojunk=False).ratio() for x, y in zip(a, b)],
                          dtype="float64")
     return pandas_udf(block_ratio, DoubleType())
 

@@ -66,13 +66,15 @@ def width_problems(rows: DataFrame) -> DataFrame:
 def _check_width(rows: DataFrame, source: str, on_bad_width: str) -> None:
     if on_bad_width != "raise":
         return
-    bad = width_problems(rows.where(F.col("source") == source).drop("last_row", "width")).limit(20).collect()
+    bad = width_problems(rows.where(F.col("source") == source).drop("last_row", "width")).collect()
     if bad:
         listed = ", ".join(f"{r['batch_id']}/{r['sheet']} (width {r['width']}, expected {r['expected']})"
                            for r in bad)
         raise SheetWidthError(f"{source} sheets with the wrong number of columns: {listed}")
 
 
+# Amounts before they are truncated or tested for a fraction.
+EXACT = "decimal(30,10)"
 CLEANING_COLUMNS = ["sheet", "cells"]
 
 
@@ -124,10 +126,10 @@ def clean_transfers(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
     column 1 carried down, name in 2. Blank rows stay, with amount 0."""
     _check_width(rows, "TF", on_bad_width)
     data = _data(rows, "TF").where(F.col("width") == sh.EXPECTED_WIDTH["TF"])
-    total = sum(F.coalesce(parse_amount(sh.cell(i), "decimal(30,2)"), F.lit(0)) for i in range(3, 10))
+    total = sum(F.coalesce(parse_amount(sh.cell(i), EXACT), F.lit(0)) for i in range(3, 10))
     data = data.select(*PER_UPLOAD, "row_no", parse_sheet_date(sh.cell(1)).alias("txn_date"),
                        sh.cell(2).alias("name"),
-                       total.cast("decimal(30,2)").cast("long").cast(MONEY).alias("amount"))
+                       F.when(total < 0, F.ceil(total)).otherwise(F.floor(total)).cast(MONEY).alias("amount"))
     filled = forward_fill(data, PER_UPLOAD, "row_no", ["txn_date"])
     return filled.select("batch_id", "row_no", "txn_date", "name", "amount")
 
@@ -177,7 +179,7 @@ def _cashbook_lines(rows: DataFrame) -> DataFrame:
                        sh.cell(F.col("p_text")).alias("text"), sh.cell(5).alias("amount_text"))
     data = data.where(F.col("date_text").isNotNull() | F.col("text").isNotNull()
                       | F.col("amount_text").isNotNull())
-    return data.withColumn("amount", parse_amount(F.col("amount_text")))
+    return data.withColumn("amount", parse_amount(F.col("amount_text"), EXACT))
 
 
 def fractional_cashbook_uploads(rows: DataFrame) -> DataFrame:
@@ -197,7 +199,7 @@ def clean_cashbook(rows: DataFrame) -> DataFrame:
     cut = patients.withColumn("text", strip_ws(F.regexp_replace(F.col("text"), _KEYWORD_CUT_RE, "")))
     cut = cut.where(F.col("text") != "")
     return cut.select("batch_id", "row_no", parse_sheet_date(F.col("date_text")).alias("txn_date"),
-                      cashbook_name(F.col("text")).alias("name"), "amount")
+                      cashbook_name(F.col("text")).alias("name"), F.col("amount").cast(MONEY).alias("amount"))
 
 
 def sheet_ledgers(rows: DataFrame) -> DataFrame:

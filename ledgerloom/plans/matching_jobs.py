@@ -44,6 +44,12 @@ def reconcile_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.withColumn("label", rc.label_text(F.col("rule_id")))
 
 
+def audit_rule_ids_fuzzy_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule of every audit row after names are resolved, with the joined lines' row numbers."""
+    return resolved_audit(spark, data_dir).select(
+        "batch_id", "txn_date", "name", "rule_id", "row_cl", "row_ak", "row_tf", "row_to")
+
+
 def batch_workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One spreadsheet workbook per batch holding its labelled audit rows."""
     from ..sources.workbooks import workbook_reports

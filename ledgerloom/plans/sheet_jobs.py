@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as cln
 from ..operators import matching as mt
 from ..operators import reconcile as rc
+from ..operators import refusals
 from ..operators.materialise import materialise
 from ..operators.ordered import dense_number
 from ..sources import sheets as sh
@@ -44,11 +45,26 @@ def check_upload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sheet rows of the batches that have landed rows for all four sources."""
-    rows = tables.sheet_rows(spark, data_dir)
-    complete = (rows.groupBy("batch_id").agg(F.countDistinct("source").alias("n"))
-                .where(F.col("n") == len(SOURCES)).select("batch_id"))
-    return rows.join(complete, "batch_id", "left_semi")
+    """Sheet rows of the batches whose four sheets have landed and can all be cleaned."""
+    return refusals.usable_batches(tables.sheet_rows(spark, data_dir))
+
+
+def refused_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unusable sheets of the batches handed in, with every reason."""
+    return refusals.refused_sheets(spark.read.parquet(f"{data_dir}/intake_rows.parquet"))
+
+
+def cashbook_fraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash books refused because an amount has a fraction, and how many rows have one."""
+    books = refusals.current_sheets(tables.sheet_rows(spark, data_dir).where(F.col("source") == "AK"))
+    return books.where(F.col("fractional_rows") > 0).select("batch_id", "upload_id", "data_rows", "fractional_rows")
+
+
+def resolve_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned cash, transfer and cashier line with the closing name it resolves to."""
+    current = materialise(cln.landed(tables.sheet_rows(spark, data_dir)))
+    lines = mt.resolve_lines(materialise(tables.normalised_lines(cln.sheet_ledgers(current))))
+    return lines.where(F.col("source") != "CL").select("batch_id", "source", "row_no", "name", "resolved_name")
 
 
 def validate_sheet_width(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +163,7 @@ def sheet_audit(rows: DataFrame) -> DataFrame:
 
 
 def reconcile_sheet_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled audit rows of every batch whose four sheets have landed."""
+    """Labelled audit rows of every batch whose four sheets have landed and can be cleaned."""
     audit = sheet_audit(complete_batches(spark, data_dir))
     return audit.withColumn("label", rc.label_text(F.col("rule_id")))
 

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.refusals import usable_batches
 from ..operators.materialise import reliable_copy
 from ..sources import sheets as sh
 
@@ -56,10 +57,8 @@ def upsert_landed(new_rows: DataFrame, table_path: str) -> DataFrame:
 
 
 def complete_batch_ids(landed: DataFrame, batch_ids: DataFrame) -> DataFrame:
-    """Those of ``batch_ids`` whose landed rows cover all four sources."""
-    rows = landed.join(batch_ids, "batch_id", "left_semi")
-    return (rows.groupBy("batch_id").agg(F.countDistinct("source").alias("n"))
-            .where(F.col("n") == 4).select("batch_id"))
+    """Those of ``batch_ids`` whose four sheets have landed and can all be cleaned."""
+    return usable_batches(landed.join(batch_ids, "batch_id", "left_semi")).select("batch_id").distinct()
 
 
 def upsert_audit(landed: DataFrame, batch_ids: DataFrame, audit_path: str) -> None:

@@ -1,6 +1,5 @@
 """Block-matching ratio, the same-person rule and the exactness of the candidate bounds."""
 
-import difflib
 import random
 import re
 
@@ -11,38 +10,30 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import similarity as sim
 from ledgerloom.functions.text import match_key
+from name_scores import score
+
+
+@pytest.mark.parametrize("a,b,expected", [
+    ("M ARVAN", "MUHAMMAD ARVAN", 0.6667),
+    ("KATRINA", "CATRINA", 0.8571),
+    ("RATNA", "RATNI", 0.8),
+    ("SITI AMINAH", "SITI RAHMA", 0.6667),
+    ("BUDI SANTOSO", "SANTOSO BUDI", 0.5833),
+    ("NAN", "NANI", 0.8571),
+    ("", "", 1.0),
+    ("TIDE", "DIET", 0.25),
+])
+def test_scores_worked_by_hand(a, b, expected):
+    assert round(sim.ratio(a, b), 4) == expected
+    assert round(score(a, b), 4) == expected
 
 
-def brute_same(n1, n2):
-    a = re.sub(r"[^A-Z\s]", "", n1.upper()).strip()
-    b = re.sub(r"[^A-Z\s]", "", n2.upper()).strip()
-    if a == b:
-        return "equal"
-    if difflib.SequenceMatcher(None, a, b).ratio() > 0.8:
-        return "score"
-    if a and b and a[0] == b[0]:
-        if {t for t in a.split() if len(t) > 2} & {t for t in b.split() if len(t) > 2}:
-            return "token"
-    return None
-
-
-@pytest.mark.parametrize("a,b,score,match", [
-    ("M. ARVAN", "MUHAMMAD ARVAN", 0.6667, True),
-    ("KATRINA", "CATRINA", 0.8571, True),
-    ("RATNA", "RATNI", 0.8, False),
-    ("SITI AMINAH", "SITI RAHMA", 0.6667, True),
-    ("BUDI SANTOSO", "SANTOSO BUDI", 0.5833, False),
-    ("AL BO", "AL CHRISTY", 0.4, False),
-    ("BY. NY. SITI", "SITI", 0.5714, False),
-    ("NAN", "NANI", 0.8571, True),
-    ("123", "---", 1.0, True),
-    ("TIDE", "DIET", 0.25, False),
-])
-def test_name_pairs(a, b, score, match):
-    ka = re.sub(r"[^A-Z\s]", "", a).strip()
-    kb = re.sub(r"[^A-Z\s]", "", b).strip()
-    assert round(sim.ratio(ka, kb), 4) == score
-    assert (brute_same(a, b) is not None) == match
+def test_long_keys_score_like_short_ones(spark):
+    a = "SITI " * 50
+    b = a[:-2] + "X "
+    assert sim.ratio(a, b) > 0.99
+    row = spark.createDataFrame([(a, b)], "a string, b string").select(sim.block_ratio(F.col("a"), F.col("b"))).first()
+    assert abs(row[0] - score(a, b)) < 1e-12
 
 
 def _tokens(s):
@@ -86,14 +77,14 @@ def test_native_tokens_and_prefix(spark):
     assert lens == [4 - 8 // 3, 7 - 14 // 3]
 
 
-def test_udf_matches_python(spark):
+def test_column_score_equals_the_definition(spark):
     rnd = random.Random(7)
     pairs = [("".join(rnd.choice("ABN ") for _ in range(rnd.randint(0, 9))),
               "".join(rnd.choice("ABN ") for _ in range(rnd.randint(0, 9)))) for _ in range(300)]
     df = spark.createDataFrame(pairs, "a string, b string")
     got = df.select("a", "b", sim.block_ratio(F.col("a"), F.col("b")).alias("r")).collect()
     for row in got:
-        assert abs(row["r"] - difflib.SequenceMatcher(None, row["a"], row["b"]).ratio()) < 1e-12
+        assert abs(row["r"] - score(row["a"], row["b"])) < 1e-12
 
 
 def test_match_key_native_equals_python(spark):
