@@ -90,13 +90,14 @@ class ByteNetwork:
         return self
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        if not self.languages:
+            return [NO_LANGUAGE] * len(texts), np.zeros(len(texts))
         windows, first = cut_windows(texts)
         sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(self.probabilities(windows), 0, dtype=float)])
         mean = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, np.diff(first))[:, None]
-        lettered = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool) & bool(self.languages)
-        best = mean.argmax(1) if self.languages else np.zeros(len(lettered), int)
-        names = [self.languages[at] if known else NO_LANGUAGE for at, known in zip(best, lettered)]
-        return names, np.where(lettered, mean.max(1, initial=0), 0.0).clip(0, 1)
+        lettered = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool)
+        names = [self.languages[at] if known else NO_LANGUAGE for at, known in zip(mean.argmax(1), lettered)]
+        return names, np.where(lettered, mean.max(1), 0.0).clip(0, 1)
 
 
 def fit_languages(documents: DataFrame, most: int = TRAINING_DOCUMENTS) -> ByteNetwork:

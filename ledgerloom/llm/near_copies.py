@@ -111,6 +111,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
+def single_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each value of the column, from sorted batches."""
+    for block in whole_groups(batches, column):
+        keys = block.column(column).to_numpy()
+        bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for begin, end in zip(bounds, bounds[1:]):
+            yield block.slice(begin, end - begin)
+
+
 def _likely_pairs(least: dict[int, int]):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "cell"):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.near_copies import whole_groups
+from ledgerloom.llm.near_copies import single_groups
 
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 4000
 CERTAINTY = 4.0
@@ -57,7 +57,7 @@ class BitCodes:
 
 def _search(count: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "cell"):
+        for block in single_groups(batches, "cell"):
             asks = block.column("asks").to_numpy(zero_copy_only=False)
             ids = block.column("vec_id").to_numpy()
             values = block.column("embedding").flatten().to_numpy().astype(float).reshape(len(ids), -1)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.near_copies import whole_groups
+from ledgerloom.llm.near_copies import single_groups
 from ledgerloom.llm.words import NOT_SPACE, in_blocks, mix, split_words
 from ledgerloom.operators.materialise import materialise
 
@@ -173,7 +173,7 @@ def _ask(shards: int):
 
 def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up what all blocks saw of a shard's words and pairs, and tell each block the totals."""
-    for group in whole_groups(batches, "shard"):
+    for group in single_groups(batches, "shard"):
         def read(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(part, kind) for part in group.column(name).to_pylist()]
 
