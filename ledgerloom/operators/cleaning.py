@@ -7,15 +7,14 @@ each batch and source, and returns ``batch_id, row_no, txn_date, name, amount``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import WS, parse_amount, parse_sheet_date, strip_ws
 from ..sources import sheets as sh
-from .ordered import forward_fill
+from .ordered import forward_fill, last_above
 
 MONEY = "decimal(18,2)"
-PER_UPLOAD = ["batch_id", "upload_id"]
 
 # Closing accounts that are receivables, not money expected now, and the method text
 # of pharmacy sales; reconciliation leaves these closing lines out.
@@ -24,7 +23,6 @@ EXCLUDED_METHOD_TEXT = "Penjualan Apotek"
 PLACEHOLDER_NAME = "x"
 
 # Cash-book descriptions naming a patient contain one of these (any case).
-PATIENT_KEYWORDS = ("a/n", "Rajal Kebidanan", "Rajal IGD", "Poli Anak", "Rajal DVE", "Vaksin")
 _KEYWORD_RE = "(?i)(a/n|Rajal Kebidanan|Rajal IGD|Poli Anak|Rajal DVE|Vaksin)"
 _KEYWORD_CUT_RE = f"(?i)(?:a/n\\.?|Rajal Kebidanan|Rajal IGD|Poli Anak|Rajal DVE|Vaksin)[{WS}]*"
 # Leading service words and titles cut repeatedly from the start of the remaining text.
@@ -52,14 +50,13 @@ class SheetWidthError(ValueError):
 
 def width_problems(rows: DataFrame) -> DataFrame:
     """Current TO and TF uploads whose width differs from the layout."""
-    shaped = sh.with_shape(sh.current_rows(rows.where(F.col("source").isin(*sh.EXPECTED_WIDTH)),
-                                           CLEANING_COLUMNS))
+    rows = rows.where(F.col("source").isin(*sh.EXPECTED_WIDTH))
     expected = F.lit(None).cast("int")
     for src, w in sh.EXPECTED_WIDTH.items():
         expected = F.when(F.col("source") == src, F.lit(w)).otherwise(expected)
-    per_upload = shaped.select("batch_id", "source", "upload_id", "sheet", "width").distinct()
-    return (per_upload.withColumn("expected", expected)
+    return (sh.current_uploads(rows).withColumn("expected", expected)
             .where(F.col("width") != F.col("expected"))
+            .join(rows.select(*sh.UPLOAD, "sheet").distinct(), sh.UPLOAD)
             .select("batch_id", "source", "upload_id", "sheet", "width", "expected"))
 
 
@@ -81,7 +78,7 @@ CLEANING_COLUMNS = ["sheet", "cells"]
 def landed(rows: DataFrame) -> DataFrame:
     """Current rows (the columns cleaning needs) with their sheet shape; the cleaners
     accept these directly, so a job cleaning all four sources can compute them once."""
-    return sh.with_shape(sh.current_rows(rows, CLEANING_COLUMNS))
+    return sh.current_rows(rows, CLEANING_COLUMNS)
 
 
 def _prepared(rows: DataFrame, source: str) -> DataFrame:
@@ -94,11 +91,14 @@ def _data(rows: DataFrame, source: str) -> DataFrame:
     return _data_of(_prepared(rows, source))
 
 
-def _header_positions(prepared: DataFrame, names: dict[str, str]) -> DataFrame:
-    header = prepared.where(F.col("row_no") == 1).select(
-        *sh.UPLOAD, sh.promoted_names(F.col("cells"), F.col("width")).alias("names"))
-    return header.select(*sh.UPLOAD, *[sh.header_position(F.col("names"), h).alias(alias)
-                                       for alias, h in names.items()])
+def _with_positions(prepared: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Add to every row where the sheet's first row names each column. Sheets without a
+    first row are left out."""
+    titles = sh.promoted_names(F.col("cells"), F.col("width"))
+    found = F.when(F.col("row_no") == 1, F.struct(
+        *[sh.header_position(titles, title).alias(alias) for alias, title in names.items()]))
+    placed = prepared.withColumn("positions", last_above(found, sh.UPLOAD, "row_no"))
+    return placed.where(F.col("positions").isNotNull()).select("*", "positions.*")
 
 
 def _data_of(prepared: DataFrame) -> DataFrame:
@@ -113,9 +113,9 @@ def clean_cashier(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
     """
     _check_width(rows, "TO", on_bad_width)
     data = _data(rows, "TO").where(F.col("width") == sh.EXPECTED_WIDTH["TO"])
-    data = data.select(*PER_UPLOAD, "row_no", parse_sheet_date(sh.cell(0)).alias("txn_date"),
+    data = data.select(*sh.UPLOAD, "row_no", parse_sheet_date(sh.cell(0)).alias("txn_date"),
                        sh.cell(2).alias("name"), sh.cell(9).alias("total"))
-    filled = forward_fill(data, PER_UPLOAD, "row_no", ["txn_date"])
+    filled = forward_fill(data, sh.UPLOAD, "row_no", ["txn_date"])
     kept = filled.where(F.col("name").isNotNull() & F.col("total").isNotNull())
     return kept.select("batch_id", "row_no", "txn_date", "name",
                        parse_amount(F.col("total")).alias("amount"))
@@ -127,10 +127,10 @@ def clean_transfers(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
     _check_width(rows, "TF", on_bad_width)
     data = _data(rows, "TF").where(F.col("width") == sh.EXPECTED_WIDTH["TF"])
     total = sum(F.coalesce(parse_amount(sh.cell(i), EXACT), F.lit(0)) for i in range(3, 10))
-    data = data.select(*PER_UPLOAD, "row_no", parse_sheet_date(sh.cell(1)).alias("txn_date"),
+    data = data.select(*sh.UPLOAD, "row_no", parse_sheet_date(sh.cell(1)).alias("txn_date"),
                        sh.cell(2).alias("name"),
                        F.when(total < 0, F.ceil(total)).otherwise(F.floor(total)).cast(MONEY).alias("amount"))
-    filled = forward_fill(data, PER_UPLOAD, "row_no", ["txn_date"])
+    filled = forward_fill(data, sh.UPLOAD, "row_no", ["txn_date"])
     return filled.select("batch_id", "row_no", "txn_date", "name", "amount")
 
 
@@ -143,18 +143,16 @@ def clean_closings(rows: DataFrame) -> DataFrame:
     above, one title cut from the name, then receivables, pharmacy sales and placeholder
     names dropped. The fill runs before the filters, so a blank amount inherits the one
     above even when that row is dropped later."""
-    prepared = _prepared(rows, "CL")
-    headers = _header_positions(prepared, {
+    data = _data_of(_with_positions(_prepared(rows, "CL"), {
         "p_date": "Tanggal", "p_name": "Nama Pasien", "p_method": "Jenis/Cara Bayar",
-        "p_account": "Akun Closing"})
-    data = _data_of(prepared).join(headers, sh.UPLOAD, "inner")
-    data = data.select(*PER_UPLOAD, "row_no",
+        "p_account": "Akun Closing"}))
+    data = data.select(*sh.UPLOAD, "row_no",
                        parse_sheet_date(sh.cell(F.col("p_date"))).alias("txn_date"),
                        sh.cell(F.col("p_name")).alias("name"),
                        sh.cell(F.col("p_method")).alias("pay_method"),
                        sh.cell(F.col("p_account")).alias("account"),
                        sh.cell(6).alias("amount_text"))
-    filled = forward_fill(data, PER_UPLOAD, "row_no",
+    filled = forward_fill(data, sh.UPLOAD, "row_no",
                           ["txn_date", "name", "pay_method", "account", "amount_text"])
     named = filled.withColumn("name", strip_closing_title(F.col("name")))
     keep = F.lit(True)
@@ -172,29 +170,32 @@ def cashbook_name(text: Column) -> Column:
 
 
 def _cashbook_lines(rows: DataFrame) -> DataFrame:
-    prepared = _prepared(rows, "AK")
-    headers = _header_positions(prepared, {"p_date": "Tanggal Transaksi", "p_text": "KETERANGAN"})
-    data = _data_of(prepared).join(headers, sh.UPLOAD, "inner")
-    data = data.select(*PER_UPLOAD, "row_no", sh.cell(F.col("p_date")).alias("date_text"),
+    data = _data_of(_with_positions(_prepared(rows, "AK"), {
+        "p_date": "Tanggal Transaksi", "p_text": "KETERANGAN"}))
+    data = data.select(*sh.UPLOAD, "row_no", sh.cell(F.col("p_date")).alias("date_text"),
                        sh.cell(F.col("p_text")).alias("text"), sh.cell(5).alias("amount_text"))
     data = data.where(F.col("date_text").isNotNull() | F.col("text").isNotNull()
                       | F.col("amount_text").isNotNull())
     return data.withColumn("amount", parse_amount(F.col("amount_text"), EXACT))
 
 
+def _has_fraction() -> Column:
+    return F.col("amount") != F.floor(F.col("amount"))
+
+
 def fractional_cashbook_uploads(rows: DataFrame) -> DataFrame:
     """Cash-book uploads holding an amount with a fraction, which cannot be cleaned."""
     lines = _cashbook_lines(rows)
-    return (lines.where(F.col("amount") != F.floor(F.col("amount")))
-            .groupBy(*PER_UPLOAD).agg(F.count(F.lit(1)).alias("fractional_rows")))
+    return (lines.where(_has_fraction())
+            .groupBy(*sh.UPLOAD).agg(F.count(F.lit(1)).alias("fractional_rows")))
 
 
 def clean_cashbook(rows: DataFrame) -> DataFrame:
     """Cash-book (AK) sheets: patient lines found by keywords, the name cut out of the
     description. Uploads with a fractional amount give no rows (see
     ``fractional_cashbook_uploads``)."""
-    lines = _cashbook_lines(rows)
-    lines = lines.join(fractional_cashbook_uploads(rows), PER_UPLOAD, "left_anti")
+    refused = F.coalesce(F.max(_has_fraction()).over(Window.partitionBy(*sh.UPLOAD)), F.lit(False))
+    lines = _cashbook_lines(rows).withColumn("refused", refused).where(~F.col("refused"))
     patients = lines.where(F.coalesce(F.col("text").rlike(_KEYWORD_RE), F.lit(False)))
     cut = patients.withColumn("text", strip_ws(F.regexp_replace(F.col("text"), _KEYWORD_CUT_RE, "")))
     cut = cut.where(F.col("text") != "")

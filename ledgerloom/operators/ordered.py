@@ -1,50 +1,29 @@
-"""Order-dependent steps (forward fill, dense renumbering) that scale past one task.
+"""Order-dependent steps within a sheet: forward fill and dense renumbering.
 
-Sheet rows carry an explicit row number. Instead of one window over a whole sheet, rows
-are grouped into fixed row-number buckets: the window runs per bucket, and a small table
-with one row per bucket carries values (or counts) from earlier buckets forward.
+Each is one window over the rows of an upload, which a spreadsheet bounds at 1,048,576.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 1 << 16
 
-
-def forward_fill(df: DataFrame, part_cols: list[str], order_col: str, cols: list[str],
-                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Replace nulls in ``cols`` by the last non-null value at an earlier ``order_col``
-    within ``part_cols``; leading nulls stay null."""
-    b = "__bucket"
-    df = df.withColumn(b, F.floor(F.col(order_col) / bucket_rows))
-    within = Window.partitionBy(*part_cols, b).orderBy(order_col).rowsBetween(
+def last_above(value: Column | str, part_cols: list[str], order_col: str) -> Column:
+    """The last non-null value in this row or an earlier one of its part."""
+    rows = Window.partitionBy(*part_cols).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    filled = df.withColumns({f"__in_{c}": F.last(c, ignorenulls=True).over(within) for c in cols})
+    return F.last(value, ignorenulls=True).over(rows)
 
-    last_in_bucket = df.groupBy(*part_cols, b).agg(*[
-        F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order_col).alias("o"), F.col(c).alias("v"))))
-        .getField("v").alias(f"__last_{c}") for c in cols])
-    earlier = Window.partitionBy(*part_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_bucket.select(*part_cols, b, *[
-        F.last(f"__last_{c}", ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols])
 
-    out = filled.join(carry, [*part_cols, b], "left")
-    out = out.withColumns({c: F.coalesce(F.col(f"__in_{c}"), F.col(f"__carry_{c}")) for c in cols})
-    return out.drop(b, *[f"__in_{c}" for c in cols], *[f"__carry_{c}" for c in cols])
+def forward_fill(df: DataFrame, part_cols: list[str], order_col: str, cols: list[str]) -> DataFrame:
+    """Replace nulls in ``cols`` by the last non-null value at an earlier ``order_col``
+    within ``part_cols``; leading nulls stay null."""
+    return df.withColumns({c: last_above(c, part_cols, order_col) for c in cols})
 
 
-def dense_number(df: DataFrame, part_cols: list[str], order_col: str, out_col: str,
-                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def dense_number(df: DataFrame, part_cols: list[str], order_col: str, out_col: str) -> DataFrame:
     """0-based rank of each row by ``order_col`` within ``part_cols`` (``order_col``
     unique within a part)."""
-    b = "__bucket"
-    df = df.withColumn(b, F.floor(F.col(order_col) / bucket_rows))
-    counts = df.groupBy(*part_cols, b).agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.partitionBy(*part_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part_cols, b, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
-    within = Window.partitionBy(*part_cols, b).orderBy(order_col)
-    out = df.join(offsets, [*part_cols, b], "left")
-    return (out.withColumn(out_col, (F.col("__before") + F.row_number().over(within) - 1).cast("int"))
-            .drop(b, "__before"))
+    rank = F.row_number().over(Window.partitionBy(*part_cols).orderBy(order_col))
+    return df.withColumn(out_col, (rank - 1).cast("int"))

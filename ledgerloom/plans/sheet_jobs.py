@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cleaning as cln
@@ -27,7 +27,7 @@ def land_current_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_landed(landed: DataFrame, path: str) -> None:
     """Write landed rows partitioned by batch; a rerun replaces only its batches."""
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (landed.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 
@@ -94,7 +94,7 @@ def sheet_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.sheet_rows(spark, data_dir)
     landed = rows.groupBy("batch_id", "source").agg(
         F.count(F.lit(1)).alias("landed"), F.countDistinct("upload_id").alias("uploads"))
-    current = sh.with_shape(sh.current_rows(rows)).groupBy("batch_id", "source").agg(
+    current = sh.current_rows(rows).groupBy("batch_id", "source").agg(
         F.count(F.lit(1)).alias("current"),
         F.count_if(sh.in_data_range(F.col("source"), F.col("row_no"), F.col("last_row"))).alias("data"))
     return (landed.join(current, ["batch_id", "source"], "left")
@@ -107,11 +107,11 @@ def preview_sheet_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     """The first and last ``n`` data rows of every current sheet."""
     data = sh.data_rows(tables.sheet_rows(spark, data_dir))
     numbered = dense_number(data, sh.UPLOAD, "row_no", "data_no")
-    sizes = data.groupBy(*sh.UPLOAD).agg(F.count(F.lit(1)).alias("n_data"))
-    numbered = numbered.join(sizes, sh.UPLOAD, "inner")
-    head = numbered.where(F.col("data_no") < n).withColumn("part", F.lit("head"))
-    tail = numbered.where(F.col("data_no") >= F.col("n_data") - n).withColumn("part", F.lit("tail"))
-    return head.unionByName(tail).select("batch_id", "source", "part", "row_no", "cells")
+    size = F.count(F.lit(1)).over(Window.partitionBy(*sh.UPLOAD))
+    parts = F.array_compact(F.array(F.when(F.col("data_no") < n, "head"),
+                                    F.when(F.col("data_no") >= F.col("n_data") - n, "tail")))
+    return numbered.withColumn("n_data", size).select(
+        "batch_id", "source", F.explode(parts).alias("part"), "row_no", "cells")
 
 
 def profile_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:

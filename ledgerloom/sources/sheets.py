@@ -20,31 +20,27 @@ UPLOAD = ["batch_id", "source", "upload_id"]
 
 
 def current_uploads(rows: DataFrame) -> DataFrame:
-    """(batch_id, source, upload_id) of the current upload of every batch and source."""
-    per_upload = rows.groupBy(*UPLOAD).agg(F.max("landed_at").alias("landed_at"))
+    """The current upload of every batch and source, with its sheet's last row number
+    ``last_row`` and its ``width`` (most cells)."""
+    per_upload = rows.groupBy(*UPLOAD).agg(
+        F.max("landed_at").alias("landed_at"), F.max("row_no").alias("last_row"),
+        F.max(F.size("cells")).cast("int").alias("width"))
     return (per_upload.groupBy("batch_id", "source")
-            .agg(F.max(F.struct("landed_at", "upload_id")).alias("c"))
-            .select("batch_id", "source", F.col("c.upload_id").alias("upload_id")))
+            .agg(F.max(F.struct("landed_at", "upload_id", "last_row", "width")).alias("c"))
+            .select("batch_id", "source", "c.upload_id", "c.last_row", "c.width"))
 
 
 def current_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Rows of current uploads, each (upload_id, row_no) once.
+    """Rows of current uploads, each (upload_id, row_no) once, with ``last_row`` and ``width``.
 
     Rows equal in (upload_id, row_no) are identical copies, so a distinct (a hash
     aggregate) removes them. With ``columns``, only those (besides the upload and row
-    number) are kept before the distinct, so the scan reads nothing else.
+    number) are read. Rows are dealt out by upload first, and a sheet holds at most
+    1,048,576 rows, so every later step within an upload reuses that one shuffle.
     """
-    current = rows.join(current_uploads(rows), UPLOAD, "left_semi")
-    if columns is not None:
-        current = current.select(*UPLOAD, "row_no", *[c for c in columns if c not in (*UPLOAD, "row_no")])
-    return current.distinct()
-
-
-def with_shape(rows: DataFrame) -> DataFrame:
-    """Add the sheet's last row number ``last_row`` and its ``width`` (most cells)."""
-    shape = rows.groupBy(*UPLOAD).agg(F.max("row_no").alias("last_row"),
-                                       F.max(F.size("cells")).cast("int").alias("width"))
-    return rows.join(shape, UPLOAD, "inner")
+    names = rows.columns if columns is None else columns
+    kept = rows.select(*UPLOAD, "row_no", *[c for c in names if c not in (*UPLOAD, "row_no")])
+    return kept.repartition(*UPLOAD).distinct().join(current_uploads(rows), UPLOAD)
 
 
 def in_data_range(source: Column, row_no: Column, last_row: Column) -> Column:
@@ -60,8 +56,7 @@ def in_data_range(source: Column, row_no: Column, last_row: Column) -> Column:
 
 def data_rows(rows: DataFrame) -> DataFrame:
     """Current data rows with the sheet shape columns."""
-    shaped = with_shape(current_rows(rows))
-    return shaped.where(in_data_range(F.col("source"), F.col("row_no"), F.col("last_row")))
+    return current_rows(rows).where(in_data_range(F.col("source"), F.col("row_no"), F.col("last_row")))
 
 
 def cell(pos: int | Column) -> Column:
@@ -87,8 +82,7 @@ def promoted_names(header_cells: Column, width: Column) -> Column:
 
 def sheet_headers(rows: DataFrame, header_row: int = 1) -> DataFrame:
     """Per current upload: ``names``, the promoted column names of its header row."""
-    shaped = with_shape(current_rows(rows))
-    header = shaped.where(F.col("row_no") == header_row)
+    header = current_rows(rows).where(F.col("row_no") == header_row)
     return header.select(*UPLOAD, "sheet", "width",
                          promoted_names(F.col("cells"), F.col("width")).alias("names"))
 
