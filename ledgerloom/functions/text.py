@@ -29,11 +29,6 @@ def normalise_name(col: Column) -> Column:
     return strip_ws(F.upper(F.coalesce(col, F.lit(MISSING_NAME.lower()))))
 
 
-def normalise_text(col: Column) -> Column:
-    """Upper-case and strip any text column; null becomes ``NAN`` like a name."""
-    return normalise_name(col)
-
-
 def match_key(col: Column) -> Column:
     """Comparison key of a name: upper case, only A-Z and white space, stripped.
 

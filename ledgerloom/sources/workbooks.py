@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-# Largest number of rows one sheet may hold.
-SHEET_ROW_LIMIT = 1_048_576
 
 # Ship this module's functions to Python workers by value: they need only the standard
 # library and pandas there, not an installed copy of the package.

@@ -1,87 +1,82 @@
 """Landing sheet uploads continuously and keeping the audit table current per batch.
 
-Both tables are Parquet folders partitioned by ``batch_id``. An update touches only the
-partitions of the batches it concerns: it reads their current rows, merges the new rows,
-keeps the current upload of every (batch, source), and overwrites just those partitions
-(dynamic partition overwrite). Re-applying the same input gives the same table, so a
-stream restarted from its checkpoint (which may replay the last micro-batch) neither loses
-nor repeats rows.
+Both tables only ever grow, so a crash at any point loses nothing:
+
+* The landed table keeps the rows of every upload (``rows``, partitioned by batch) and which
+  batches each micro-batch touched (``touched``, partitioned by epoch). Reading picks the current
+  upload of every batch and source and drops copies, so a replayed micro-batch changes nothing.
+* The audit table keeps each run's audit rows (``rows``) and the batches that the run covered
+  (``versions``). Reading takes the latest version of a batch. A version without rows, as after an
+  upload that can't be cleaned, withdraws the batch's earlier rows.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.refusals import usable_batches
 from ..operators.materialise import reliable_copy
+from ..operators.refusals import usable_batches
+from ..plans.sheet_jobs import sheet_audit
 from ..sources import sheets as sh
 
-SHEET_COLUMNS = ["batch_id", "upload_id", "clinic_id", "source", "path", "sheet", "row_no",
-                 "cells", "landed_at"]
+SHEET_SCHEMA = ("batch_id string, upload_id bigint, clinic_id bigint, source string, path string, sheet string, "
+                "row_no bigint, cells array<string>, landed_at timestamp")
+SHEET_COLUMNS = [column.split()[0] for column in SHEET_SCHEMA.split(", ")]
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def append_landed(new_rows: DataFrame, table_path: str, epoch: int) -> None:
+    """Add newly landed sheet rows, then note the batches they belong to."""
+    (new_rows.select(*SHEET_COLUMNS).repartition("batch_id")
+     .write.mode("append").partitionBy("batch_id").parquet(f"{table_path}/rows"))
+    note_touched(new_rows, table_path, epoch)
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def note_touched(new_rows: DataFrame, table_path: str, epoch: int) -> None:
+    (new_rows.select("batch_id").distinct().withColumn("epoch", F.lit(epoch).cast("long"))
+     .write.mode("append").partitionBy("epoch").parquet(f"{table_path}/touched"))
 
 
-def upsert_landed(new_rows: DataFrame, table_path: str) -> DataFrame:
-    """Merge newly landed sheet rows into the landed table; returns the batch ids touched.
+def read_landed(spark: SparkSession, table_path: str, epoch: int | None = None) -> DataFrame:
+    """Rows of the current upload of every batch and source, each once.
 
-    For each (batch, source) the upload that landed last wins (ties to the larger id),
-    even when it has fewer rows than the one it replaces.
+    With ``epoch``, only the batches that this micro-batch touched; the filter on the small table
+    lets Spark skip the partitions of all other batches.
     """
-    spark = new_rows.sparkSession
-    new_rows = new_rows.select(*SHEET_COLUMNS)
-    touched = reliable_copy(new_rows.select("batch_id").distinct())
-    merged = new_rows
-    existing = _read_if_present(spark, table_path)
-    if existing is not None:
-        existing = existing.select(*SHEET_COLUMNS)
-        merged = existing.join(touched, "batch_id", "left_semi").unionByName(new_rows)
-    # The merge reads partitions it is about to replace, so it is materialised first.
-    current = reliable_copy(sh.current_rows(merged).select(*SHEET_COLUMNS))
-    _overwrite_partitions(current, table_path)
-    return touched
-
-
-def complete_batch_ids(landed: DataFrame, batch_ids: DataFrame) -> DataFrame:
-    """Those of ``batch_ids`` whose four sheets have landed and can all be cleaned."""
-    return usable_batches(landed.join(batch_ids, "batch_id", "left_semi")).select("batch_id").distinct()
-
-
-def upsert_audit(landed: DataFrame, batch_ids: DataFrame, audit_path: str) -> None:
-    """Recompute the audit rows of ``batch_ids`` from their landed sheets and replace
-    those batches' partitions of the audit table; other batches stay untouched."""
-    from ..plans.sheet_jobs import sheet_audit
-    rows = landed.join(batch_ids, "batch_id", "left_semi")
-    audit = reliable_copy(sheet_audit(rows))
-    _overwrite_partitions(audit, audit_path)
-
-
-def land_and_reconcile_batch(micro_batch: DataFrame, table_path: str, audit_path: str | None) -> None:
-    """One micro-batch: land its rows, then redo the audit of every touched batch that
-    now has all four sheets."""
-    if micro_batch.isEmpty():
-        return
-    touched = upsert_landed(micro_batch, table_path)
+    rows = spark.read.schema(SHEET_SCHEMA).parquet(f"{table_path}/rows")
+    if epoch is not None:
+        touched = spark.read.schema("batch_id string, epoch bigint").parquet(f"{table_path}/touched")
+        rows = rows.join(touched.where(F.col("epoch") == epoch), "batch_id", "left_semi")
+    return sh.current_rows(rows).select(*SHEET_COLUMNS)
+
+
+def update_audit(landed: DataFrame, audit_path: str, epoch: int) -> None:
+    """Add a new version of the audit of all batches in ``landed``. Batches that lack a sheet or
+    have one that can't be cleaned get a version without rows."""
+    landed = reliable_copy(landed)
+    version = F.lit(f"{epoch:020d}-{uuid.uuid4().hex}").alias("version")
+    (sheet_audit(usable_batches(landed)).select("*", version).repartition("batch_id")
+     .write.mode("append").parquet(f"{audit_path}/rows"))
+    (landed.select("batch_id").distinct().select("batch_id", version)
+     .write.mode("append").parquet(f"{audit_path}/versions"))
+
+
+def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
+    """The audit rows of every batch's latest version."""
+    latest = (spark.read.parquet(f"{audit_path}/versions")
+              .groupBy("batch_id").agg(F.max("version").alias("version")))
+    rows = spark.read.parquet(f"{audit_path}/rows")
+    return rows.join(latest, ["batch_id", "version"], "left_semi").drop("version")
+
+
+def land_and_reconcile(new_rows: DataFrame, epoch: int, table_path: str, audit_path: str | None = None) -> None:
+    """One micro-batch: land its rows, then redo the audit of every batch it touched. Epochs
+    count upwards; repeating one with the same rows leaves both tables reading the same."""
+    append_landed(new_rows, table_path, epoch)
     if audit_path:
-        spark = micro_batch.sparkSession
-        landed = spark.read.parquet(table_path)
-        ready = reliable_copy(complete_batch_ids(landed, touched))
-        if not ready.isEmpty():
-            upsert_audit(landed, ready, audit_path)
+        update_audit(read_landed(new_rows.sparkSession, table_path, epoch), audit_path, epoch)
 
 
 def start_landing_stream(spark: SparkSession, incoming_dir: str, table_path: str,
@@ -89,17 +84,10 @@ def start_landing_stream(spark: SparkSession, incoming_dir: str, table_path: str
                          files_per_trigger: int = 1, available_now: bool = True):
     """Stream Parquet files of sheet rows from ``incoming_dir`` into the landed table
     (and, with ``audit_path``, keep the audit table current). Returns the query."""
-    schema = spark.read.parquet(incoming_dir).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    stream = (spark.readStream.schema(SHEET_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(incoming_dir))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, epoch: land_and_reconcile_batch(df, table_path, audit_path))
+              .foreachBatch(lambda rows, epoch: land_and_reconcile(rows, epoch, table_path, audit_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def default_work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's tables under the shared checkpoint folder."""
-    from ..session import checkpoint_dir
-    return os.path.join(checkpoint_dir(spark), name)
