@@ -3,8 +3,7 @@ category codes, with separate fit and apply steps.
 
 Fitting reduces the whole input to a handful of numbers (means, deviations, quartiles) or
 to a vocabulary of category values. The numbers are brought to the driver as one row and
-applied as literals; vocabularies stay DataFrames and are joined back, broadcast only
-after their size is checked.
+applied as literals; vocabularies stay DataFrames and are joined back.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 
 SCALED_COLUMNS = ["amt_cl", "amt_ak", "amt_tf", "amt_to", "total_moved", "difference"]
 CATEGORY_COLUMNS = {"pay_method": "pay_method_code", "account": "account_code"}
-# Vocabularies up to this many values are broadcast when codes are applied.
-BROADCAST_VOCABULARY = 200_000
 
 
 # ------------------------------------------------------------------ calendar
@@ -118,10 +115,7 @@ def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:
 
 def apply_vocabulary(df: DataFrame, column: str, vocabulary: DataFrame, code_col: str) -> DataFrame:
     """Replace a category value by its code; values outside the vocabulary get null."""
-    size = vocabulary.count()
     vocab = vocabulary.select(F.col("value").alias(f"__{column}"), F.col("code").alias(code_col))
-    if size <= BROADCAST_VOCABULARY:
-        vocab = F.broadcast(vocab)
     return df.join(vocab, F.col(column).eqNullSafe(F.col(f"__{column}")), "left").drop(f"__{column}")
 
 

@@ -144,6 +144,23 @@ def same_person_pairs(lines: DataFrame) -> DataFrame:
                        F.col("b.c_first_row").alias("first_row"))
 
 
+def first_native_matches(mv: DataFrame, cl: DataFrame) -> DataFrame:
+    """Per movement name, ``nb``: the first closing row with an equal key, or with the same
+    initial and a shared word. Closings shrink to one row per key and word before the join."""
+    def terms(names):
+        key = F.col("key")
+        whole = F.array(F.struct(F.lit("").alias("initial"), key.alias("word")))
+        words = F.transform(key_words(key), lambda word: F.struct(
+            F.substring(key, 1, 1).alias("initial"), word.alias("word")))
+        return names.withColumn("term", F.explode(F.concat(whole, words)))
+
+    day = ["batch_id", "txn_date"]
+    first = terms(cl).groupBy(*day, "term").agg(F.min(F.struct(
+        F.col("first_row").alias("c_first_row"), F.col("name").alias("c_name"))).alias("nb"))
+    return (terms(mv).select(*day, F.col("name").alias("m_name"), "term").join(first, [*day, "term"])
+            .groupBy(*day, "m_name").agg(F.min("nb").alias("nb")))
+
+
 def resolved_names(lines: DataFrame) -> DataFrame:
     """Per (batch, date, movement name): the first matching closing name, if any.
 
@@ -153,13 +170,10 @@ def resolved_names(lines: DataFrame) -> DataFrame:
     # Distinct names per date feed five branches and two eager steps: computed once.
     mv, cl = materialise(movement_names(lines)), materialise(closing_candidates(lines))
     key = ["batch_id", "txn_date", "m_name"]
-    native = (equal_pairs(mv, cl).select(*key, "c_name", "c_first_row")
-              .unionByName(token_pairs(mv, cl).select(*key, "c_name", "c_first_row")))
-    best_native = native.groupBy(*key).agg(
-        F.min(F.struct("c_first_row", "c_name")).alias("nb"))
+    best_native = first_native_matches(mv, cl)
     cands = score_candidates(mv, cl, best_native)
     by_score = scored(cands).select(*key, "c_name", "c_first_row")
-    best = native.unionByName(by_score).groupBy(*key).agg(
+    best = best_native.select(*key, "nb.c_name", "nb.c_first_row").unionByName(by_score).groupBy(*key).agg(
         F.min(F.struct("c_first_row", "c_name")).alias("b"))
     return best.select(*key, F.col("b.c_name").alias("resolved_name"))
 

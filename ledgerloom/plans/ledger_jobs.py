@@ -169,24 +169,26 @@ def batch_settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinic_monthly_rule_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of audit rows per rule for every clinic and month."""
-    audit = exact_audit(spark, data_dir)
+    per_batch = (exact_audit(spark, data_dir)
+                 .groupBy("batch_id", F.trunc("txn_date", "month").alias("month"), "rule_id")
+                 .agg(F.count(F.lit(1)).alias("rows")))
     clinic = batch_clinic(spark, data_dir).join(
         F.broadcast(tables.clinics(spark, data_dir).select("clinic_id", "clinic_code")), "clinic_id")
-    counts = (audit.join(clinic, "batch_id")
-              .groupBy("clinic_code", F.trunc("txn_date", "month").alias("month"), "rule_id")
-              .agg(F.count(F.lit(1)).alias("rows")))
+    counts = (per_batch.join(clinic, "batch_id")
+              .groupBy("clinic_code", "month", "rule_id").agg(F.sum("rows").alias("rows")))
     w = Window.partitionBy("clinic_code", "month")
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(w))
 
 
 def clinic_underpaid_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortfall of underpaid closings (rules 13 and 14) per clinic."""
-    audit = deduped_audit(spark, data_dir).where(F.col("rule_id").isin(13, 14))
+    per_batch = (deduped_audit(spark, data_dir).where(F.col("rule_id").isin(13, 14)).groupBy("batch_id")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("difference").alias("shortfall")))
     clinic = batch_clinic(spark, data_dir).join(
         F.broadcast(tables.clinics(spark, data_dir).select("clinic_id", "clinic_code")), "clinic_id")
-    return (audit.join(clinic, "batch_id").groupBy("clinic_code")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum("difference").cast("decimal(28,2)").alias("shortfall")))
+    return (per_batch.join(clinic, "batch_id").groupBy("clinic_code")
+            .agg(F.sum("rows").alias("rows"),
+                 F.sum("shortfall").cast("decimal(28,2)").alias("shortfall")))
 
 
 def channel_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,20 +215,20 @@ def approx_amount_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier flag of total moved amount against fences fitted over all audit rows."""
-    audit = deduped_audit(spark, data_dir)
+    audit = materialise(deduped_audit(spark, data_dir))
     return feat.with_outlier_flag(audit, feat.fit_fences(audit)).select(*AUDIT_KEY, "is_outlier")
 
 
 def standardise_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six amounts standardised with mean and population deviation of all rows."""
-    audit = deduped_audit(spark, data_dir)
+    audit = materialise(deduped_audit(spark, data_dir))
     scaled = feat.apply_scaler(audit, feat.fit_scaler(audit))
     return scaled.select(*AUDIT_KEY, *[f"{c}_scaled" for c in feat.SCALED_COLUMNS])
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment method and account as 0-based codes in sorted order."""
-    audit = deduped_audit(spark, data_dir)
+    audit = materialise(deduped_audit(spark, data_dir))
     out = audit
     for c, code_col in feat.CATEGORY_COLUMNS.items():
         out = feat.apply_vocabulary(out, c, feat.fit_vocabulary(audit, c), code_col)
@@ -235,12 +237,12 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted scaler and encoders as one reloadable table."""
-    return feat.fit_state(deduped_audit(spark, data_dir))
+    return feat.fit_state(materialise(deduped_audit(spark, data_dir)))
 
 
 def apply_feature_state(spark: SparkSession, data_dir: str, cutoff: str = "202604") -> DataFrame:
     """Fit on batches before ``cutoff`` (yyyyMM) and apply unchanged to the later ones."""
-    audit = deduped_audit(spark, data_dir)
+    audit = materialise(deduped_audit(spark, data_dir))
     period = feat.period_of(F.col("batch_id"))
     state = feat.fit_state(audit.where(period < cutoff))
     later = feat.apply_state(audit.where(period >= cutoff), state)
