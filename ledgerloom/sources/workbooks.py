@@ -2,10 +2,9 @@
 
 A workbook is a zip of XML parts; it cannot be split, so parallelism comes from having
 many of them. Reading covers what ledger exports hold: shared and inline strings,
-numbers, booleans and cached formula values. Error cells read as null. Date-styled
-numbers keep their serial number, because styles are not interpreted. Rows come out
-numbered from 1 and padded to the sheet's width; interior blank rows are kept.
-Writing produces one sheet of inline strings and numbers per workbook.
+numbers, booleans and cached formula values. Numbers that a cell style shows as dates come
+out as ISO text. Error cells read as null. Rows come out numbered from 1 and padded to the
+sheet's width; interior blank rows are kept.
 """
 
 from __future__ import annotations
@@ -14,10 +13,15 @@ import io
 import re
 import sys
 import zipfile
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date, datetime, time, timedelta
+from decimal import Decimal
+from itertools import groupby
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +29,8 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-# Ship this module's functions to Python workers by value: they need only the standard
-# library and pandas there, not an installed copy of the package.
+# Ship this module's functions to Python workers by value: they need only pandas and pyarrow
+# there, not an installed copy of the package.
 try:
     from pyspark import cloudpickle as _cloudpickle
     _cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +38,17 @@ except (ImportError, AttributeError, ValueError):
     pass
 
 RAW_SCHEMA = "path string, sheet string, row_no long, cells array<string>, error string"
-REPORT_SCHEMA = "batch_id string, part int, rows long, content binary"
+REPORT_SCHEMA = "batch_id string, sheets int, rows long, content binary"
+
+SHEET_ROWS = 1_048_576  # the most rows that the format allows on a sheet
+FIRST_DAY = datetime(1899, 12, 30)
+# Numbers of the built-in formats that show dates or times.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a number format that stand for themselves, and brackets other than elapsed time.
+_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]', re.IGNORECASE)
+# Characters that XML can't hold are written as _xHHHH_; so is an underscore that would begin one.
+_UNSAFE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 # ---------------------------------------------------------------- decoding
@@ -48,11 +62,39 @@ def _col_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    text = "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
+
+
+def date_styles(archive: zipfile.ZipFile) -> list[bool]:
+    """For each cell style of a workbook, whether it shows numbers as dates or times."""
+    if "xl/styles.xml" not in archive.namelist():
+        return []
+    styles = ET.fromstring(archive.read("xl/styles.xml"))
+    own = {f.get("numFmtId"): _LITERAL.sub("", f.get("formatCode", "")) for f in styles.iterfind("m:numFmts/m:numFmt", NS)}
+    used = [style.get("numFmtId", "0") for style in styles.iterfind("m:cellXfs/m:xf", NS)]
+    return [bool(re.search("[dmyhs]", own[n], re.IGNORECASE)) and own[n].lower() != "standard" if n in own
+            else int(n) in DATE_FORMATS for n in used]
+
+
+def date_text(serial: str, from_1904: bool = False) -> str:
+    """ISO text of a date stored as a number of days; below one day it is a time.
+    Numbers outside the format's calendar stay as they are."""
+    days = float(serial)
+    if not 0 <= days < 2_958_466:
+        return serial
+    moment = FIRST_DAY + timedelta(seconds=round(days * 86_400))
+    if days < 1:
+        return moment.time().isoformat()
+    # Days count from 1904 in some workbooks; in the others a 29 February 1900 is counted that never was.
+    moment += timedelta(days=1462 if from_1904 else int(days < 60))
+    return moment.date().isoformat() if moment.time() == time() else moment.isoformat(" ")
 
 
 def sheet_names(content: bytes) -> list[tuple[str, str]]:
     """(sheet name, part path) of every sheet, in workbook order."""
+    if content[:4] == b"\xd0\xcf\x11\xe0":
+        raise ValueError("not an .xlsx workbook but one of the older .xls kind, or locked by a password")
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
@@ -79,6 +121,9 @@ def read_sheet(content: bytes, sheet: str | None = None):
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iter(f"{{{NS['m']}}}si")]
+        dated = date_styles(z)
+        properties = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", NS)
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
         root = ET.fromstring(z.read(part))
     rows, width = {}, 0
     for row in root.iter(f"{{{NS['m']}}}row"):
@@ -97,6 +142,9 @@ def read_sheet(content: bytes, sheet: str | None = None):
                 value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
             else:
                 value = v.text if v is not None else None
+                style = int(c.get("s", 0))
+                if value and kind == "n" and style < len(dated) and dated[style]:
+                    value = date_text(value, from_1904)
             if value is not None:
                 idx = _col_index(c.get("r"))
                 cells[idx] = value
@@ -133,25 +181,27 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return files.select(*cols).mapInPandas(_decode_partitions, RAW_SCHEMA)
 
 
-def read_workbook_folder(spark, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """First sheet of every workbook in a folder; unreadable files are reported in
-    ``error`` and contribute no rows."""
+def read_workbook_folder(spark, folder: str, pattern: str = "*.[xX][lL][sS]*") -> DataFrame:
+    """First sheet of every workbook in a folder; unreadable files (.xls ones too) are
+    reported in ``error`` and contribute no rows."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder))
     return decode_workbooks(files.select("path", "content"))
 
 
-def ingest_workbooks(spark, manifest: DataFrame) -> DataFrame:
+def ingest_workbooks(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Named sheets of many workbooks as raw sheet rows.
 
+    ``files`` has ``path`` and ``content``, as Spark's binaryFile source gives them.
     ``manifest`` lists ``batch_id, source, path, sheet`` (plus any columns to carry, such
-    as ``upload_id``). Paths must be absolute file URIs, as Spark reports them.
+    as ``upload_id``). A listed path without a file gives one row with ``error``.
     """
-    paths = [r.path for r in manifest.select("path").distinct().collect()]
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    wanted = files.join(manifest.select("path", "sheet").distinct(), "path")
-    decoded = decode_workbooks(wanted)
-    return decoded.join(manifest, ["path", "sheet"], "inner")
+    wanted = manifest.select("path", "sheet").distinct()
+    absent = wanted.join(files.select("path"), "path", "left_anti").select(
+        "path", "sheet", F.lit(None).cast("long").alias("row_no"), F.lit(None).cast("array<string>").alias("cells"),
+        F.lit("no such file").alias("error"))
+    decoded = decode_workbooks(files.select("path", "content").join(wanted, "path"))
+    return manifest.join(decoded.unionByName(absent), ["path", "sheet"])
 
 
 # ---------------------------------------------------------------- encoding
@@ -170,69 +220,105 @@ def _cell_xml(ref: str, value) -> str:
         return ""
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
+    if isinstance(value, (int, float, Decimal)):
         return f'<c r="{ref}"><v>{value}</v></c>'
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
-
-
-def write_workbook(rows, sheet: str = "Sheet1") -> bytes:
-    """An .xlsx holding ``rows`` (sequences of cell values) on one sheet."""
-    body = []
-    for r, cells in enumerate(rows, start=1):
-        xml = "".join(_cell_xml(f"{_col_letters(i)}{r}", v) for i, v in enumerate(cells))
-        body.append(f'<row r="{r}">{xml}</row>')
-    sheet_xml = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                 f'<worksheet xmlns="{NS["m"]}"><sheetData>{"".join(body)}</sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml",
-                   '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                   '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-                   '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-                   '<Default Extension="xml" ContentType="application/xml"/>'
-                   '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-                   '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-                   '</Types>')
-        z.writestr("_rels/.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{REL_NS}">'
-                   '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
-                   '</Relationships>')
-        z.writestr("xl/workbook.xml",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{NS["m"]}" xmlns:r="{NS["r"]}">'
-                   f'<sheets><sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{REL_NS}">'
-                   '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
-                   '</Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
-    return buf.getvalue()
-
-
-def _report_cell(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    if isinstance(v, (int, float)):
-        return v
-    return str(v) if not hasattr(v, "as_tuple") else float(v)
-
-
-def workbook_reports(audit: DataFrame, rows_per_workbook: int = 500_000,
-                     sheet: str = "Audit") -> DataFrame:
-    """One workbook per batch (more when a batch exceeds ``rows_per_workbook``) holding
-    its audit rows under a header row: ``batch_id, part, rows, content``."""
+    if isinstance(value, date):
+        moment = value if isinstance(value, datetime) else datetime(value.year, value.month, value.day)
+        days = (moment.replace(tzinfo=None) - FIRST_DAY) / timedelta(days=1)
+        if days >= 61:  # earlier days are counted differently by different programs
+            return f'<c r="{ref}" s="{1 + isinstance(value, datetime)}"><v>{days:.10g}</v></c>'
+    text = _UNSAFE.sub(lambda found: f"_x{ord(found[0]):04X}_", str(value))
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+
+
+class WorkbookWriter:
+    """Writes an .xlsx row by row. When a sheet is full, a further one begins with the header."""
+
+    def __init__(self, sheet: str = "Sheet1", header: Sequence | None = None, most_rows: int = SHEET_ROWS):
+        self.sheet, self.header, self.most_rows = sheet, header, most_rows
+        self.sheets, self.content = 0, io.BytesIO()
+        self.archive = zipfile.ZipFile(self.content, "w", zipfile.ZIP_DEFLATED)
+        self._begin_sheet()
+
+    def _begin_sheet(self) -> None:
+        self.sheets, self.rows = self.sheets + 1, 0
+        self.part = self.archive.open(f"xl/worksheets/sheet{self.sheets}.xml", "w")
+        self.part.write(f'<worksheet xmlns="{NS["m"]}"><sheetData>'.encode())
+        if self.header is not None:
+            self.add(self.header)
+
+    def _end_sheet(self) -> None:
+        self.part.write(b"</sheetData></worksheet>")
+        self.part.close()
+
+    def add(self, cells: Iterable) -> None:
+        if self.rows == self.most_rows:
+            self._end_sheet()
+            self._begin_sheet()
+        self.rows += 1
+        xml = "".join(_cell_xml(f"{_col_letters(i)}{self.rows}", v) for i, v in enumerate(cells))
+        self.part.write(f'<row r="{self.rows}">{xml}</row>'.encode())
+
+    def close(self) -> bytes:
+        """Finish the workbook and return it."""
+        self._end_sheet()
+        kinds, links = "application/vnd.openxmlformats-officedocument.spreadsheetml", NS["r"]
+        numbers = range(1, self.sheets + 1)
+        names = [self.sheet if n == 1 else f"{self.sheet} {n}" for n in numbers]
+        parts = {
+            "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            f'<Default Extension="xml" ContentType="{kinds}.worksheet+xml"/>'
+            f'<Override PartName="/xl/workbook.xml" ContentType="{kinds}.sheet.main+xml"/>'
+            f'<Override PartName="/xl/styles.xml" ContentType="{kinds}.styles+xml"/></Types>',
+            "_rels/.rels": f'<Relationships xmlns="{REL_NS}"><Relationship Id="r0" Type="{links}/officeDocument" '
+            'Target="xl/workbook.xml"/></Relationships>',
+            "xl/workbook.xml": f'<workbook xmlns="{NS["m"]}" xmlns:r="{links}"><sheets>' + "".join(
+                f'<sheet name="{escape(name, {chr(34): "&quot;"})}" sheetId="{n}" r:id="r{n}"/>' for n, name in zip(numbers, names))
+            + "</sheets></workbook>",
+            "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{REL_NS}"><Relationship Id="r0" Type="{links}/styles" '
+            'Target="styles.xml"/>' + "".join(
+                f'<Relationship Id="r{n}" Type="{links}/worksheet" Target="worksheets/sheet{n}.xml"/>' for n in numbers)
+            + "</Relationships>",
+            # Style 1 shows a date, style 2 a date with its time.
+            "xl/styles.xml": f'<styleSheet xmlns="{NS["m"]}"><fonts count="1"><font/></fonts><fills count="1"><fill/></fills>'
+            '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3">'
+            '<xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/>'
+            "</cellXfs></styleSheet>",
+        }
+        for name, xml in parts.items():
+            self.archive.writestr(name, f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>{xml}')
+        self.archive.close()
+        return self.content.getvalue()
+
+
+def write_workbook(rows: Iterable[Iterable], sheet: str = "Sheet1") -> bytes:
+    """An .xlsx holding ``rows`` (sequences of cell values)."""
+    writer = WorkbookWriter(sheet)
+    for cells in rows:
+        writer.add(cells)
+    return writer.close()
+
+
+def workbook_reports(audit: DataFrame, sheet: str = "Audit", rows_per_sheet: int = SHEET_ROWS) -> DataFrame:
+    """One workbook per batch with its audit rows in column order under a header row.
+
+    Rows arrive sorted and are written as they stream past, so only the compressed workbook
+    is held in memory.
+    """
     columns = audit.columns
-    sizes = audit.groupBy("batch_id").agg(F.count(F.lit(1)).alias("__n"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_workbook))).cast("int")
-    keyed = audit.join(sizes, "batch_id").withColumn(
-        "part", F.pmod(F.xxhash64(*columns), parts).cast("int")).drop("__n")
-
-    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([c for c in columns if c != "batch_id"][:3], na_position="last")
-        body = [[_report_cell(v) for v in row] for row in pdf[columns].itertuples(index=False)]
-        content = write_workbook([columns] + body, sheet)
-        return pd.DataFrame({"batch_id": [pdf["batch_id"].iloc[0]], "part": [int(pdf["part"].iloc[0])],
-                             "rows": [len(pdf)], "content": [content]})
-
-    return keyed.groupBy("batch_id", "part").applyInPandas(encode, REPORT_SCHEMA)
+    at = columns.index("batch_id")
+
+    def write(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for block in blocks for row in zip(*(column.to_pylist() for column in block.columns)))
+        for batch, lines in groupby(rows, key=lambda row: row[at]):
+            writer, count = WorkbookWriter(sheet, columns, rows_per_sheet), 0
+            for count, line in enumerate(lines, 1):
+                writer.add(line)
+            content = writer.close()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([batch], pa.string()), pa.array([writer.sheets], pa.int32()), pa.array([count], pa.int64()),
+                 pa.array([content], pa.binary())], ["batch_id", "sheets", "rows", "content"])
+
+    ordered = audit.repartition("batch_id").sortWithinPartitions("batch_id", *[c for c in columns if c != "batch_id"])
+    return ordered.mapInArrow(write, REPORT_SCHEMA)
