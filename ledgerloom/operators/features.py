@@ -8,6 +8,9 @@ applied as literals; vocabularies stay DataFrames and are joined back.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,19 +31,39 @@ def with_calendar(df: DataFrame, date_col: str = "txn_date") -> DataFrame:
 # ------------------------------------------------------------------ quartiles
 
 def quartile_fences(df: DataFrame, value_col: str, group_cols: list[str] | None = None,
-                    k: float = 1.5) -> DataFrame:
+                    k: float = 1.5, accuracy: int = 10_000) -> DataFrame:
     """Exact, linearly interpolated quartiles and the k * IQR fences of a column,
     over non-null values, per group when ``group_cols`` is given.
 
-    ``percentile`` keeps a count per distinct value and merges those maps partially on
-    the map side, so its memory follows the number of distinct amounts, not of rows.
+    Approximate quantiles first bracket each quartile within a few ``accuracy``-ths of the
+    rows. Rows outside a bracket are only counted; the distinct values inside it are ranked.
     """
-    v = F.col(value_col).cast("double")
-    agg = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q")
-    grouped = df.groupBy(*group_cols).agg(agg) if group_cols else df.agg(agg)
-    q1, q3 = F.col("q")[0], F.col("q")[1]
-    return grouped.select(*(group_cols or []), q1.alias("q1"), q3.alias("q3"),
-                          (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
+    groups = group_cols or []
+    values = df.select(*groups, F.col(value_col).cast("double").alias("v")).where("v is not null")
+    near, shares = 2 / accuracy, (0.25, 0.75)
+    bounds = F.percentile_approx("v", [edge for share in shares for edge in (share - near, share + near)], accuracy)
+    brackets = values.groupBy(*groups).agg(F.count("*").alias("n"), bounds.alias("b")).select(
+        *[F.col(c).alias(f"__{c}") for c in groups], "n", F.array(*[
+            F.struct(F.lit(share).alias("share"), F.col("b")[2 * i].alias("low"), F.col("b")[2 * i + 1].alias("high"))
+            for i, share in enumerate(shares)]).alias("brackets"))
+    same_group = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in groups] or [F.lit(True)]
+    placed = (values.join(F.broadcast(brackets) if not groups else brackets, reduce(and_, same_group))
+              .select(*groups, "n", "v", F.explode("brackets").alias("q")).select(
+                  *groups, "n", "v", "q.share",
+                  F.when(F.col("v") < F.col("q.low"), -1).when(F.col("v") > F.col("q.high"), 1).otherwise(0).alias("side")))
+    # The greatest value below a bracket and the least above it are its neighbours in rank.
+    counted = placed.groupBy(*groups, "n", "share", "side", F.when(F.col("side") == 0, F.col("v")).alias("inside")).agg(
+        F.count("*").alias("rows"), F.max("v").alias("last"), F.min("v").alias("first"))
+    upto = F.sum("rows").over(Window.partitionBy(*groups, "share").orderBy("side", "inside"))
+    place = F.col("share") * (F.col("n") - 1)
+    lower = F.min(F.when(F.col("upto") > F.floor(place), F.struct("upto", "last")))["last"]
+    upper = F.min(F.when(F.col("upto") > F.ceil(place), F.struct("upto", "first")))["first"]
+    quartile = lower + (upper - lower) * F.first(place - F.floor(place))
+    ranked = counted.withColumn("upto", upto).groupBy(*groups, "share").agg(quartile.alias("quartile"))
+    q1, q3 = (F.max(F.when(F.col("share") == share, F.col("quartile"))) for share in shares)
+    return ranked.groupBy(*groups).agg(q1.alias("q1"), q3.alias("q3")).select(
+        *groups, "q1", "q3", (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
+        (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper"))
 
 
 def approx_quartile_fences(df: DataFrame, value_col: str, group_cols: list[str],

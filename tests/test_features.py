@@ -62,3 +62,15 @@ def test_calendar(spark):
     df = spark.createDataFrame([(datetime.date(2026, 5, 4),), (datetime.date(2026, 5, 10),), (None,)], "txn_date date")
     got = [tuple(r[1:]) for r in feat.with_calendar(df).collect()]
     assert got == [(4, 0, 0), (10, 6, 1), (None, None, 0)]
+
+
+def test_fences_equal_sorted_values(spark):
+    import numpy as np
+    rng = np.random.default_rng(4)
+    groups = {"many": rng.integers(0, 10**9, 60_000), "ties": rng.integers(0, 9, 5000), None: rng.integers(0, 99, 37)}
+    groups |= {str(n): rng.integers(0, 99, n) for n in range(1, 30)}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [("blank", None)], "g string, v double")
+    got = {r.g: (r.q1, r.q3) for r in feat.quartile_fences(df, "v", ["g"]).collect()}
+    assert got.keys() == groups.keys()
+    for g, vs in groups.items():
+        assert got[g] == pytest.approx(np.percentile(vs, [25, 75])), g
