@@ -31,6 +31,8 @@ from pyspark.sql.types import DoubleType
 
 # Separator between a character and its occurrence number in a prefix token.
 _SEP = "\u0001"
+# Letters of Indonesian names by how common they are; any order gives the same matches.
+RARE_TO_COMMON = "XQZVFCJWOPBGYKLHMDSTUERIN A"
 
 
 def ratio(a: str, b: str) -> float:
@@ -81,18 +83,14 @@ def prefix_length(length: Column) -> Column:
     return (length - F.floor(length * 2 / 3)).cast("int")
 
 
-def prefix_tokens(key: Column, rank_of: Column | None = None, toks: Column | None = None) -> Column:
-    """The first ``prefix_length`` tokens of a key in the global token order.
-
-    ``rank_of`` maps a token to its rank (rarer first); without it tokens are ordered
-    by their text, which is also a valid global order. ``toks`` passes the key's
-    tokens when they are already computed.
+def prefix_tokens(key: Column, toks: Column | None = None) -> Column:
+    """The first ``prefix_length`` tokens of a key in one fixed order, the likely rarest first:
+    rare letters, and the later occurrences of common ones. ``toks`` passes the key's tokens
+    when they are already computed.
     """
     toks = char_tokens(key) if toks is None else toks
-    if rank_of is None:
-        ordered = F.array_sort(toks)
-    else:
-        ranked = F.transform(toks, lambda t: F.struct(
-            F.coalesce(F.element_at(rank_of, t), F.lit(2**31 - 1)).alias("r"), t.alias("t")))
-        ordered = F.transform(F.array_sort(ranked), lambda s: s["t"])
+    ranked = F.transform(toks, lambda t: F.struct(
+        (F.position(F.substring(t, 1, 1), F.lit(RARE_TO_COMMON)) / F.substring(t, 3, 9).cast("int")).alias("r"),
+        t.alias("t")))
+    ordered = F.transform(F.array_sort(ranked), lambda s: s["t"])
     return F.slice(ordered, 1, F.greatest(prefix_length(F.length(key)), F.lit(1)))

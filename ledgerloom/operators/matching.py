@@ -14,16 +14,13 @@ bounds, and only then scored in Python (see ``functions.similarity``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import similarity as sim
 from ..functions.text import key_words, match_key
 from .materialise import materialise
 
-# Largest token vocabulary turned into a literal rank map; beyond it tokens are ordered
-# by their text (still exact, only less selective).
-MAX_TOKEN_VOCABULARY = 50_000
 THRESHOLD = 0.8
 
 RULE_ORDER = {"equal": 1, "score": 2, "token": 3}
@@ -57,15 +54,9 @@ def _side(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*cols, *[F.col(c).alias(f"{prefix}_{c}") for c in rest])
 
 
-def _token_rank_map(spark, keys: DataFrame):
-    """Literal map from prefix token to its rank by rising frequency, or None."""
-    vocab = (keys.select(F.explode(sim.char_tokens(F.col("key"))).alias("t"))
-             .groupBy("t").count())
-    n = vocab.count()
-    if n == 0 or n > MAX_TOKEN_VOCABULARY:
-        return None
-    rows = vocab.orderBy("count", "t").collect()
-    return F.create_map(*[x for i, r in enumerate(rows) for x in (F.lit(r["t"]), F.lit(i))])
+def _at_first_shared(term: str, terms: str) -> Column:
+    """True at the first term that both sides hold, so that a pair is kept once."""
+    return F.col(term) == F.array_intersect(f"m_{terms}", f"c_{terms}")[0]
 
 
 def equal_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
@@ -81,12 +72,12 @@ def token_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
     def words(df, p):
         return (_side(df, p).where(F.length(F.col(f"{p}_key")) > 0)
                 .withColumn("initial", F.substring(F.col(f"{p}_key"), 1, 1))
-                .withColumn("word", F.explode(key_words(F.col(f"{p}_key")))))
+                .withColumn(f"{p}_words", key_words(F.col(f"{p}_key")))
+                .withColumn("word", F.explode(f"{p}_words")))
     m, c = words(mv, "m"), words(cl, "c")
     pairs = (m.join(c, ["batch_id", "txn_date", "initial", "word"], "inner")
-             .where(F.col("m_key") != F.col("c_key")).drop("initial", "word"))
-    # Every column is a function of the two names, so distinct keeps one row per pair.
-    return pairs.distinct().withColumn("rule", F.lit("token"))
+             .where((F.col("m_key") != F.col("c_key")) & _at_first_shared("word", "words")))
+    return pairs.drop("initial", "word", "m_words", "c_words").withColumn("rule", F.lit("token"))
 
 
 def score_candidates(mv: DataFrame, cl: DataFrame, best_native: DataFrame | None = None) -> DataFrame:
@@ -95,23 +86,19 @@ def score_candidates(mv: DataFrame, cl: DataFrame, best_native: DataFrame | None
     With ``best_native`` (per movement name, the first closing row already matched by a
     native rule), closing names at or after that row are not candidates.
     """
-    spark = mv.sparkSession
-    rank_of = _token_rank_map(spark, mv.select("key").unionByName(cl.select("key")))
-
     def prefixed(df, p):
         # Tokens are built once per distinct name, not once per pair.
         key = F.col(f"{p}_key")
         return (_side(df, p).where(F.length(key) > 0)
                 .withColumn(f"{p}_toks", sim.char_tokens(key))
-                .withColumn("tok", F.explode(sim.prefix_tokens(key, rank_of, F.col(f"{p}_toks")))))
+                .withColumn(f"{p}_prefix", sim.prefix_tokens(key, F.col(f"{p}_toks")))
+                .withColumn("tok", F.explode(f"{p}_prefix")))
     m, c = prefixed(mv, "m"), prefixed(cl, "c")
     a, b = F.col("m_key"), F.col("c_key")
     la, lb = F.length(a), F.length(b)
-    pairs = (m.join(c, ["batch_id", "txn_date", "tok"], "inner").drop("tok")
-             .where((a != b) & sim.length_bound(la, lb, THRESHOLD)))
-    # Every column is a function of the two names: distinct keeps one row per pair.
-    pairs = pairs.select("batch_id", "txn_date", "m_name", "c_name", "m_key", "c_key",
-                         "c_first_row", "m_toks", "c_toks").distinct()
+    pairs = (m.join(c, ["batch_id", "txn_date", "tok"], "inner")
+             .where((a != b) & sim.length_bound(la, lb, THRESHOLD) & _at_first_shared("tok", "prefix"))
+             .drop("tok", "m_prefix", "c_prefix"))
     pairs = pairs.where(sim.overlap_bound(F.col("m_toks"), F.col("c_toks"), la, lb, THRESHOLD)) \
         .drop("m_toks", "c_toks")
     if best_native is not None:
