@@ -62,8 +62,7 @@ def cashbook_fraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned cash, transfer and cashier line with the closing name it resolves to."""
-    current = materialise(cln.landed(tables.sheet_rows(spark, data_dir)))
-    lines = mt.resolve_lines(materialise(tables.normalised_lines(cln.sheet_ledgers(current))))
+    lines = sheet_lines(tables.sheet_rows(spark, data_dir))
     return lines.where(F.col("source") != "CL").select("batch_id", "source", "row_no", "name", "resolved_name")
 
 
@@ -154,14 +153,22 @@ def clean_cashbook_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reconciliation
 
-def sheet_audit(rows: DataFrame) -> DataFrame:
-    """Labelled audit rows from raw sheet rows: clean, resolve names, fan out, label."""
+def sheet_lines(rows: DataFrame) -> DataFrame:
+    """Cleaned ledger lines of raw sheet rows, with the names that they resolve to."""
     current = materialise(cln.landed(rows))
-    ledgers = materialise(tables.normalised_lines(cln.sheet_ledgers(current)))
-    resolved = materialise(mt.resolve_lines(ledgers))
+    return materialise(mt.resolve_lines(materialise(tables.normalised_lines(cln.sheet_ledgers(current)))))
+
+
+def label_lines(resolved: DataFrame) -> DataFrame:
+    """Labelled audit rows of ledger lines, joined by their resolved names."""
     return rc.reconcile(resolved.withColumn("name", F.col("resolved_name")).drop("resolved_name"))
 
 
+def sheet_audit(rows: DataFrame) -> DataFrame:
+    """Labelled audit rows from raw sheet rows: clean, resolve names, fan out, label."""
+    return label_lines(sheet_lines(rows))
+
+
 def reconcile_sheet_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled audit rows of every batch whose four sheets have landed and can be cleaned."""
     audit = sheet_audit(complete_batches(spark, data_dir))

@@ -52,15 +52,22 @@ def read_landed(spark: SparkSession, table_path: str, epoch: int | None = None)
     return sh.current_rows(rows).select(*SHEET_COLUMNS)
 
 
-def update_audit(landed: DataFrame, audit_path: str, epoch: int) -> None:
-    """Add a new version of the audit of all batches in ``landed``. Batches that lack a sheet or
-    have one that can't be cleaned get a version without rows."""
-    landed = reliable_copy(landed)
-    version = F.lit(f"{epoch:020d}-{uuid.uuid4().hex}").alias("version")
-    (sheet_audit(usable_batches(landed)).select("*", version).repartition("batch_id")
+def write_audit(audit: DataFrame, batches: DataFrame, audit_path: str, epoch: int) -> str:
+    """Add a new version of the audit of all ``batches``, and return its name. A batch without
+    audit rows is withdrawn by it."""
+    version = f"{epoch:020d}-{uuid.uuid4().hex}"
+    (audit.withColumn("version", F.lit(version)).repartition("batch_id")
      .write.mode("append").parquet(f"{audit_path}/rows"))
-    (landed.select("batch_id").distinct().select("batch_id", version)
+    (batches.select("batch_id").distinct().withColumn("version", F.lit(version))
      .write.mode("append").parquet(f"{audit_path}/versions"))
+    return version
+
+
+def update_audit(landed: DataFrame, audit_path: str, epoch: int) -> None:
+    """Audit all batches in ``landed`` anew. Those that lack a sheet or have one that can't be
+    cleaned get a version without rows."""
+    landed = reliable_copy(landed)
+    write_audit(sheet_audit(usable_batches(landed)), landed, audit_path, epoch)
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
