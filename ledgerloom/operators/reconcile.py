@@ -110,21 +110,20 @@ def key_flags(lines: DataFrame) -> DataFrame:
                     "closed_elsewhere", "paid_elsewhere"))
 
 
-def _salting(keys: DataFrame, split_rows: int, max_salt: int) -> DataFrame:
+def _salting(keys: DataFrame, split_rows: int) -> DataFrame:
     """Add n_salt and split_src to the key table."""
     c = [F.col(f"c_{s.lower()}") for s in SOURCES]
     fan = reduce(lambda a, b: a * b, [F.greatest(x, F.lit(1)).cast("long") for x in c])
     biggest = F.greatest(*c)
     n_salt = F.when(fan > split_rows, F.least(
-        biggest.cast("long"), F.ceil(fan / F.lit(split_rows)), F.lit(max_salt))).otherwise(1)
+        biggest.cast("long"), F.ceil(fan / F.lit(split_rows)))).otherwise(1)
     split_src = F.lit(None).cast("string")
     for s, x in reversed(list(zip(SOURCES, c))):
         split_src = F.when(x == biggest, F.lit(s)).otherwise(split_src)
     return keys.withColumn("n_salt", n_salt.cast("int")).withColumn("split_src", split_src)
 
 
-def fan_out(lines: DataFrame, split_rows: int = 2_000_000, max_salt: int = 4096,
-            broadcast_hot_keys: int = 100_000) -> DataFrame:
+def fan_out(lines: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
     """Audit rows: every way of picking one row (or none, when the source has none)
     from each source of a (batch_id, txn_date, name) key.
 
@@ -134,18 +133,16 @@ def fan_out(lines: DataFrame, split_rows: int = 2_000_000, max_salt: int = 4096,
     lines = lines.withColumn("d_key", date_key(F.col("txn_date")))
     # One narrow row per key, read by the hot-key check and by every branch below.
     keys = materialise(_salting(key_flags(lines).withColumn("d_key", date_key(F.col("txn_date"))),
-                                split_rows, max_salt))
+                                split_rows))
     hot = keys.where(F.col("n_salt") > 1).select(*KEY, "n_salt", "split_src")
-    n_hot = hot.count()
 
     rows = lines.select(*KEY, "source", "row_no", "amount", "pay_method", "account")
-    if n_hot == 0:
+    if hot.isEmpty():
         rows = rows.withColumn("salt", F.lit(0))
         key_side = keys.withColumn("salt", F.lit(0))
         keys_for_fill = keys.withColumn("salt", F.lit(0))
     else:
-        hot_side = F.broadcast(hot) if n_hot <= broadcast_hot_keys else hot
-        rows = (rows.join(hot_side, KEY, "left")
+        rows = (rows.join(hot, KEY, "left")
                 .withColumn("salt", F.explode(
                     F.when(F.col("n_salt").isNull(), F.array(F.lit(0)))
                     .when(F.col("source") == F.col("split_src"),

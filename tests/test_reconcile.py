@@ -41,7 +41,7 @@ def test_salted_fanout_gives_the_same_rows(spark):
     rows += [("B", "TF", 200 + i, None, "NAN", "0") for i in range(5)]
     df = ledger(spark, rows)
     plain = {tuple(r) for r in rc.fan_out(df).collect()}
-    salted = {tuple(r) for r in rc.fan_out(df, split_rows=10, max_salt=64).collect()}
+    salted = {tuple(r) for r in rc.fan_out(df, split_rows=10).collect()}
     assert len(plain) == 30 * 20 + 5 and plain == salted
 
 
