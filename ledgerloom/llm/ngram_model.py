@@ -58,8 +58,8 @@ class EliasFano:
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
-    """One byte for a count: exact up to 64, then in sixteen steps for each doubling."""
-    return np.where(counts <= 64, counts, np.minimum(255, 64 + np.rint(16 * np.log2(np.maximum(counts, 64) / 64)))).astype(np.uint8)
+    """Two bytes for a count of any size: exact up to 64, then in sixteen steps for each doubling."""
+    return np.where(counts <= 64, counts, 64 + np.rint(16 * np.log2(np.maximum(counts, 64) / 64))).astype(np.uint16)
 
 
 def restore(codes: np.ndarray) -> np.ndarray:
@@ -67,6 +67,16 @@ def restore(codes: np.ndarray) -> np.ndarray:
     return np.where(codes <= 64, codes, 64 * 2 ** ((codes - 64) / 16))
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """All lower bytes, then all upper ones, which are nearly always zero and take no room."""
+    return _pack(codes.view(np.uint8).reshape(-1, 2).T)
+
+
+def unpack_codes(packed: bytes, size: int) -> np.ndarray:
+    lower, upper = _unpack(packed, np.uint8, 2 * size).reshape(2, size)
+    return lower + upper.astype(np.uint16) * np.uint16(256)
+
+
 class PairTrie:
     """Contexts, rising pointers to their followers, the followers and their quantised counts.
 
@@ -98,7 +108,7 @@ class PairTrie:
     def look_up(self, contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
         """Quantised counts of many pairs at once; zero for pairs that it hasn't."""
         if not len(self.contexts):
-            return np.zeros(len(contexts), np.uint8)
+            return np.zeros(len(contexts), np.uint16)
         bounds, rising = self.pointers.decode().astype(np.int64), self.followers.decode()
         at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
         lasts = rising[bounds[1:] - 1]
@@ -106,7 +116,7 @@ class PairTrie:
         wanted = base + followers
         successor = np.minimum(np.searchsorted(rising, wanted), len(rising) - 1)
         found = (self.contexts[at] == contexts) & (rising[successor] == wanted) & (successor < bounds[at + 1])
-        return np.where(found, self.counts[successor], 0).astype(np.uint8)
+        return np.where(found, self.counts[successor], 0).astype(np.uint16)
 
 
 def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +208,7 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, pairs = np.add.reduceat(sums, new) if len(new) else sums, pairs[new]
         trie = PairTrie((pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32), sums)
         del pairs, order, sums, seen
-        codes = [_pack(part) for part in np.split(trie.look_up(contexts, followers), ends)]
+        codes = [pack_codes(part) for part in np.split(trie.look_up(contexts, followers), ends)]
         first = np.zeros(group.num_rows, np.int64)
         first[0] = np.count_nonzero(totals)
         yield pa.RecordBatch.from_arrays(
@@ -213,10 +223,10 @@ def _score(shards: int, training: int, known: int):
             block = _Block(row, shards)
             answers = sorted(row["answers"], key=lambda answer: answer["shard"])
             counts, pairs = np.zeros(len(block.vocabulary)), np.zeros(len(block.context))
-            for name, kind, bounds, order, into in (
-                ("word_counts", np.int64, block.word_bounds, block.word_order, counts), ("pair_codes", np.uint8, block.pair_bounds, block.pair_order, pairs)
-            ):
-                into[order] = np.concatenate([_unpack(answer[name], kind, size) for answer, size in zip(answers, np.diff(bounds).tolist())])
+            sizes = np.diff(block.word_bounds).tolist()
+            counts[block.word_order] = np.concatenate([_unpack(answer["word_counts"], np.int64, size) for answer, size in zip(answers, sizes)])
+            sizes = np.diff(block.pair_bounds).tolist()
+            pairs[block.pair_order] = np.concatenate([unpack_codes(answer["pair_codes"], size) for answer, size in zip(answers, sizes)])
             pairs = restore(pairs)
             alone = (counts + 1) / (training + known + 1)
             chance = alone[block.tokens]

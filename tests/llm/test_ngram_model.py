@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import ngram_model
-from ledgerloom.llm.ngram_model import PRIOR, EliasFano, PairTrie, quantise, restore, score_texts
+from ledgerloom.llm.ngram_model import PRIOR, EliasFano, PairTrie, pack_codes, quantise, restore, score_texts, unpack_codes
 
 
 def test_rising_sequences_come_back():
@@ -23,6 +23,13 @@ def test_counts_are_kept_within_a_few_percent():
     assert np.allclose(restore(quantise(counts)), counts, rtol=0.03)
 
 
+def test_counts_of_many_millions_are_not_cut():
+    counts = np.array([3, 251_030, 600_000, 14_000_000, 5_000_000_000, 1 << 62])
+    trie = PairTrie(np.full(6, 7, np.uint32), np.arange(6, dtype=np.uint32), counts)
+    codes = trie.look_up(np.full(7, 7, np.uint32), np.arange(7, dtype=np.uint32))
+    assert np.allclose(restore(unpack_codes(pack_codes(codes), 7)), [*counts, 0], rtol=0.03)
+
+
 def test_trie_finds_each_pair_and_no_other():
     rng = np.random.default_rng(4)
     pairs = sorted({(int(a), int(b)) for a, b in rng.integers(0, 60, (700, 2))})
@@ -40,7 +47,7 @@ def brute_force(rows):
             words.update(cut(text))
             pairs.update(zip(cut(text), cut(text)[1:]))
     total, result = sum(words.values()), {}
-    kept = {pair: float(restore(quantise(np.array([count])))[0]) for pair, count in pairs.items()}  # a byte for each
+    kept = {pair: float(restore(quantise(np.array([count])))[0]) for pair, count in pairs.items()}  # as codes
     alone = lambda w: (words[w] + 1) / (total + len(words) + 1)
     for doc_id, text, _ in rows:
         tokens = cut(text)
