@@ -96,11 +96,12 @@ class Field:
                 looks.append(_looks(token))
                 self.document.append(number)
                 self.place.append(match.span())
-                if match.start() - last_end == 1:
+                beside = match.start() - last_end == 1
+                if beside:
                     chain.append((node - 1, node))
                 last_end = match.end()
                 shape = re.sub("[A-Za-z]+", "a", re.sub("[0-9]+", "9", token))
-                before = {same.get(("token", token)), same.get(("shape", shape))} - {None, node - 1}
+                before = {same.get(("token", token)), same.get(("shape", shape))} - {None, node - 1 if beside else None}
                 skip += [(other, node) for other in before]
                 same["token", token] = same["shape", shape] = node
         self.looks = np.array(looks, float).reshape(len(looks), len(_looks("1")))

@@ -60,6 +60,12 @@ def test_field_adds_what_patterns_miss_and_nothing_to_clean_text():
     assert found[1:] == [[], []]
 
 
+def test_distant_mentions_share_an_edge_with_only_words_between():
+    field = Field([f"pay {CARD} and later, once more, {CARD} again", f"{CARD} {CARD}", f"{CARD} or", CARD])
+    assert field.edges[field.is_skip].tolist() == [[0, 1]]
+    assert field.edges[~field.is_skip].tolist() == [[2, 3]]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "write to a.1@b.example.com, or 10.0.0.1!", 40), (2, None, None), (3, "", 0), (4, "clean", 5)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars int").selectExpr("*", "1 spans")
