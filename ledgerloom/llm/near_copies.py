@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerloom.llm.words import in_blocks, join_words, mix, split_words
+from ledgerloom.llm.words import Words, in_blocks, join_words, mix, split_words
 from ledgerloom.operators.materialise import materialise
 
 BANDS, ROWS = 32, 4
 STEP = 32
 CHUNK = 1024
+TEXT_ID = "near_copy_text_id"
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(19).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 
@@ -44,6 +46,28 @@ def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
     return least
 
 
+def _sum_words(words: Words, full: np.ndarray, seed: int) -> np.ndarray:
+    """A sum over the words in order of each document that has any."""
+    place = (np.arange(len(words.hashes)) - words.first[words.documents()]).astype(np.uint64)
+    placed = mix(words.hashes + (place * np.uint64(2) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F + 2 * seed))
+    return np.add.reduceat(placed, words.first[full]).view(np.int64)
+
+
+def with_text_id(documents: DataFrame) -> DataFrame:
+    """The documents with the first sum over their words as TEXT_ID, null if the text has none."""
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            words = split_words(block.column("text"))
+            full = np.flatnonzero(np.diff(words.first))
+            ids, empty = np.zeros(block.num_rows, np.int64), np.ones(block.num_rows, bool)
+            if len(full):
+                ids[full], empty[full] = _sum_words(words, full, 1), False
+            yield block.append_column(TEXT_ID, pa.array(ids, mask=empty))
+
+    return documents.mapInArrow(number, StructType([*documents.schema.fields, StructField(TEXT_ID, LongType())]))
+
+
 def sketch_texts(documents: DataFrame, length: int) -> DataFrame:
     """For each document two sums over its words in order, equal for equal texts, and its MinHash
     values; all null if the text has no words."""
@@ -55,10 +79,7 @@ def sketch_texts(documents: DataFrame, length: int) -> DataFrame:
             full = np.flatnonzero(np.diff(first))
             sums, values = [], np.empty((len(full), BANDS * ROWS), np.uint16)
             if len(full):
-                place = (np.arange(len(words.hashes)) - words.first[words.documents()]).astype(np.uint64)
-                for seed in (1, 2):
-                    placed = mix(words.hashes + (place * np.uint64(2) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F + 2 * seed))
-                    sums.append(np.add.reduceat(placed, words.first[full]).view(np.int64))
+                sums = [_sum_words(words, full, seed) for seed in (1, 2)]
                 short = grams.astype(np.uint32)
                 for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
                     values[:, k] = np.minimum.reduceat((short ^ shift) * factor, first[full]) >> np.uint32(3)
@@ -224,17 +245,21 @@ def connect(edges: DataFrame) -> DataFrame:
         stars = materialise(smaller.union(lowest.select("node", F.col("low").alias("other"))).distinct())
 
 
-def join_near_copies(documents: DataFrame, threshold: float = 0.8, length: int = 5, tolerance: float = 1e-6) -> DataFrame:
-    """One row for each document: class_id, the smallest doc_id that it reaches over links, and
-    n_links, how many other documents share at least the threshold of their word n-grams with it.
+def _classed_rows(documents: DataFrame, threshold: float, length: int, tolerance: float) -> DataFrame:
+    """For each row doc_id, text_id, class_id, n_links and stays, which is true for rows without
+    words and for one pair of doc_id and text_id in each class.
 
-    Case A-Z and punctuation don't count. A text of fewer words than an n-gram is one n-gram. Null
-    texts and texts without words have no links and are classes of their own. doc_id must be unique.
+    Texts are told apart by their words, so that rows may share a doc_id or have none.
     """
     sketches = materialise(sketch_texts(documents, length))
     same = ["sum_1", "sum_2"]
-    classes = materialise(sketches.where("sketch is not null").groupBy(same).agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies")))
-    texts = sketches.join(classes.select("text_id", "copies"), F.col("doc_id") == F.col("text_id")).select("text_id", "copies", "sketch")
+    classes = materialise(
+        sketches.where("sketch is not null")
+        .groupBy(same)
+        .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+        .withColumn("text_id", F.col("sum_1"))
+    )
+    texts = classes.select("text_id", "copies", "sketch")
 
     bands = texts.select("text_id", "sketch").mapInArrow(_band_keys, "band_key long, band int, text_id long")
     crowded = bands.groupBy("band_key").count().where("count > 1")
@@ -254,25 +279,57 @@ def join_near_copies(documents: DataFrame, threshold: float = 0.8, length: int =
         .sortWithinPartitions("cell", "text_id")
         .mapInArrow(_likely_pairs(least_matches(threshold, tolerance)), "cell long, text_id long, partners array<long>, copies long")
     )
+    one_of_each = with_text_id(documents.select(F.col("text").cast("string"))).withColumnRenamed(TEXT_ID, "text_id").where("text_id is not null").dropDuplicates(["text_id"])
     links = materialise(
-        likely.join(documents.select(F.col("doc_id").cast("long").alias("text_id"), F.col("text").cast("string")), "text_id")
+        likely.join(one_of_each, "text_id")
         .repartition("cell")
         .sortWithinPartitions("cell", "text_id")
         .mapInArrow(_verified_links(threshold, length), "text_id long, links long, root long")
     )
     groups = connect(links.where("text_id <> root").select(F.col("text_id").alias("node"), F.col("root").alias("other")))
-    linked = (
-        classes.join(links.groupBy("text_id").agg(F.sum("links").alias("links")), "text_id", "left")
+    linked = materialise(
+        classes.drop("sketch").join(links.groupBy("text_id").agg(F.sum("links").alias("links")), "text_id", "left")
         .join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-        .select(*same, F.coalesce("group", "text_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select(*same, "text_id", "least_id", F.coalesce("group", "text_id").alias("group"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
+    first = linked.groupBy("group").agg(F.min(F.struct(F.col("least_id").isNull(), "least_id", "text_id")).alias("first"))
+    linked = linked.join(first, "group").select(*same, "text_id", "first", "n_links")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.least_id")) & (F.col("text_id") == F.col("first.text_id"))
     return (
         sketches.select("doc_id", *same).join(linked, same, "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
+        .select(
+            "doc_id", "text_id", F.coalesce("first.least_id", "doc_id").alias("class_id"),
+            F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), (F.col("text_id").isNull() | is_first).alias("stays"),
+        )
     )
 
 
+def join_near_copies(documents: DataFrame, threshold: float = 0.8, length: int = 5, tolerance: float = 1e-6) -> DataFrame:
+    """One row for each document: class_id, the smallest doc_id that it reaches over links, and
+    n_links, how many other documents share at least the threshold of their word n-grams with it.
+
+    Case A-Z and punctuation don't count. A text of fewer words than an n-gram is one n-gram. Null
+    texts and texts without words have no links and are classes of their own. Repeated rows are
+    copies of each other. class_id is null if no document of the class has an id.
+    """
+    return _classed_rows(documents, threshold, length, tolerance).select("doc_id", "class_id", "n_links")
+
+
 def keep_one_of_each(documents: DataFrame, threshold: float = 0.8, length: int = 5) -> DataFrame:
-    """The documents without near copies of a document with a smaller id; every column stays."""
-    extra = join_near_copies(documents, threshold, length).where("class_id <> doc_id").select(F.col("doc_id").alias("copy_id"))
-    return documents.join(extra, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """One document of each class, with the smallest id that there is; every column stays.
+
+    An id that only one row has says whether the row stays. Rows that share an id or have none are
+    looked up by id and text, and one of equal ones stays.
+    """
+    rows = materialise(_classed_rows(documents, threshold, length, tolerance=1e-6))
+    shared = rows.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("copy_id"))
+    extra = rows.where("not stays").select(F.col("doc_id").alias("copy_id"))
+    is_copy = F.col("doc_id") == F.col("copy_id")
+    if shared.isEmpty():
+        return documents.join(extra, is_copy, "left_anti")
+    alone = documents.where("doc_id is not null").join(extra.union(shared), is_copy, "left_anti")
+    unclear = with_text_id(documents.where("doc_id is null").union(documents.join(shared, is_copy, "left_semi")))
+    first = rows.where("stays and text_id is not null").select(F.col("doc_id").alias("first_id"), F.col("text_id").alias("first_text"))
+    is_first = (F.col(TEXT_ID) == F.col("first_text")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    chosen = unclear.where(F.col(TEXT_ID).isNotNull()).dropDuplicates(["doc_id", TEXT_ID]).join(first.distinct(), is_first, "left_semi")
+    return alone.union(chosen.drop(TEXT_ID)).union(unclear.where(F.col(TEXT_ID).isNull()).drop(TEXT_ID))

@@ -63,6 +63,17 @@ def test_one_of_each_stays_with_all_columns(spark):
     assert keep_one_of_each(documents.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_rows_without_id_are_copies_too(spark):
+    text, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(9))
+    rows = [(7, text)] * 3 + [(None, text), (9, text + " end"), (None, other), (None, other.upper()), (7, "else"), (5, None), (5, None), (8, "alone")]
+    documents = spark.createDataFrame(rows, ROW).repartition(3)
+    by_text = lambda found: sorted(map(tuple, found), key=repr)
+    classes = [(7, 7, 4)] * 3 + [(None, 7, 4), (9, 7, 4), (None, None, 1), (None, None, 1), (7, 7, 0), (5, 5, 0), (5, 5, 0), (8, 8, 0)]
+    assert by_text(join_near_copies(documents).collect()) == by_text(classes)
+    kept = [(i, t and t.lower()) for i, t in keep_one_of_each(documents).collect()]
+    assert by_text(kept) == by_text([(7, text), (None, other), (7, "else"), (5, None), (5, None), (8, "alone")])
+
+
 def test_chains_are_followed_to_the_smallest_id(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101)]
     groups = {r[0]: r[1] for r in connect(spark.createDataFrame(edges, "node long, other long")).collect()}
