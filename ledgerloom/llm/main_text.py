@@ -23,6 +23,8 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*(?:>|\Z))", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# What follows the name in a tag that ends in a slash; a slash at the end of a value without quotes belongs to the value.
+_SELF_CLOSED = re.compile(r"""(?:"[^"]*"|'[^']*'|=\s*[^\s"'>][^\s>]*|/(?!>)|[^"'>/=]|=)*+/>""")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset("script style noscript template svg iframe textarea select object canvas".split())
 _BLOCKS = frozenset(
@@ -73,6 +75,8 @@ def read_blocks(page: str) -> list[tuple[str, int, int]]:
             elif any(name == tag for tag, _ in stack):
                 while stack.pop()[0] != name:
                     pass
+        elif name == "svg" and _SELF_CLOSED.match(mark[3]):
+            continue  # only tags of HTML itself stay open in spite of the slash
         elif name in _UNREAD:
             end = re.compile(f"</{name}", re.I).search(page, at)
             at = end.start() if end else len(page)

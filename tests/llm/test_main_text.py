@@ -26,6 +26,12 @@ def test_only_the_article_is_left(field):
     assert main_text(page, field) == "Tea & cake\nBoil the water. Wait a little while, then pour it over the leaves.\nDrinking it is <easy>."
 
 
+def test_self_closed_icons_hide_no_text(field):
+    article = "<article><h1>Tea</h1><p>Boil the water, then pour it over the leaves.</p></article>"
+    for icon in ("<svg/>", '<svg class="icon" data-x="a=b"/>', "<svg class=icon />", "<SVG hidden/>", "<svg width=9/><path/></svg>", "<svg><text>no</text></svg>"):
+        assert main_text(f"<body>{icon}{article}{icon}", field) == "Tea\nBoil the water, then pour it over the leaves.", icon
+
+
 def test_odd_pages_have_defined_results(spark, field):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "<article><p>Só, this is one sentence.</article>"), (4, "u", "<script>x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 text"), field).collect()
