@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import language, main_text, near_copies, neighbours, ngram_model, personal_data, phrase_index, quality, token_automaton, toxicity
+from ledgerloom.llm import language, main_text, near_copies, neighbours, ngram_model, periodic_runs, personal_data, phrase_index, quality, source_audit, token_automaton, toxicity
 from ledgerloom.llm.samples import fold
 
 
@@ -91,3 +91,21 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, with digests of all its runs and of the text without repetition."""
+    found = periodic_runs.find_periodic_runs(documents)
+    best = [F.col(f"strongest.{name}").alias(name) for name in ("start", "length", "period")]
+    line = lambda run: F.concat(F.concat_ws(",", *[run[name].cast("string") for name in ("start", "length", "period")]), F.lit("\n"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *best,
+        F.call_function("div", F.col("strongest.length") * 1000, F.col("strongest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source's word use departs from its language's other sources, and by which terms."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"))

@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 4 << 20
 HASH_BYTES = 1 << 20
 LETTERS_AND_DIGITS = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in range(256)])
+LETTERS = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
 NOT_SPACE = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
+_SMALL = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -95,9 +97,8 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = LETTERS_AND_DIGITS) -> Words:
-    """The runs of word bytes in every text, with A-Z taken as a-z in their hashes."""
-    data, offsets = text_bytes(texts)
+def word_edges(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of word bytes begin and end; the edge of a text ends a run."""
     inside = word_bytes[data]
     begins, finishes = inside.copy(), inside.copy()
     if len(data):
@@ -106,10 +107,31 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = LETTERS_AND_DIGITS) ->
         edges = offsets[(offsets > 0) & (offsets < len(data))]
         begins[edges] = inside[edges]
         finishes[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+    return np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray = LETTERS_AND_DIGITS) -> Words:
+    """The runs of word bytes in every text, with A-Z taken as a-z in their hashes."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_edges(data, offsets, word_bytes)
     return Words(hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
+def number_words(
+    texts: pa.Array, word_bytes: np.ndarray, lower: bool = False
+) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """A number for each word, the same for equal words; the distinct words by number; and where
+    each text's words begin. Words are compared as they are, or with A-Z as a-z if ``lower``."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_edges(data, offsets, word_bytes)
+    letters = data[word_bytes[data]]
+    if lower:
+        letters = _SMALL[letters]
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters)).dictionary_encode()
+    return words.indices.to_numpy(), words.dictionary, np.searchsorted(starts, offsets)
+
+
 def join_words(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of so many words, and where each document's runs begin.
     A text of fewer words, but not none, is one run."""
