@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import language, main_text, near_copies, neighbours, ngram_model, periodic_runs, personal_data, phrase_index, quality, source_audit, token_automaton, toxicity
+from ledgerloom.llm import language, main_text, near_copies, neighbours, ngram_model, periodic_runs, personal_data, phrase_index, quality, source_audit, suffix_merge, token_automaton, toxicity
 from ledgerloom.llm.samples import fold
 
 
@@ -109,3 +109,11 @@ def periodic_run_digests(documents: DataFrame) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far every source's word use departs from its language's other sources, and by which terms."""
     return source_audit.audit_sources(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere: sizes and digest."""
+    cut = suffix_merge.remove_repeated_passages(_table(spark, folder, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
