@@ -68,6 +68,31 @@ def parse_amount(col: Column, scale: str = "decimal(18,2)") -> Column:
     return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast(scale))
 
 
+def is_fraction(col: Column) -> Column:
+    """Plain signed decimal text that isn't a whole number, however small the fraction."""
+    return F.coalesce(strip_ws(col).rlike(r"^[+-]?[0-9]*\.[0-9]*[1-9][0-9]*$"), F.lit(False))
+
+
+def truncated_sum(cells: list[Column], scale: str = "decimal(18,2)") -> Column:
+    """The sum of cells with plain decimal text, cut toward zero to a whole number; other cells count as 0.
+
+    Whole numbers and the first 18 decimals are added up apart from each other, so nothing is
+    rounded. Spreadsheets keep 17 digits at most.
+    """
+    whole, parts, unit = F.lit(0).cast("long"), F.lit(0).cast("long"), 10**18
+    for cell in cells:
+        number = F.when(strip_ws(cell).rlike(_PLAIN_NUMBER), strip_ws(cell))
+        digits = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
+        decimals = F.rpad(F.regexp_extract(number, r"\.([0-9]{0,18})", 1), 18, "0").cast("long")
+        before = F.when(digits == "", 0).otherwise(digits.try_cast("decimal(17,0)").cast("long"))
+        sign = F.when(number.startswith("-"), -1).otherwise(1)
+        whole += F.coalesce(sign * before, F.lit(0))
+        parts += F.when(before.isNotNull(), sign * decimals).otherwise(0)
+    whole, parts = whole + F.call_function("div", parts, F.lit(unit)), parts % unit
+    cut = F.when((whole > 0) & (parts < 0), whole - 1).when((whole < 0) & (parts > 0), whole + 1).otherwise(whole)
+    return cut.try_cast(scale)
+
+
 def is_blank_method(col: Column) -> Column:
     """A normalised payment method that carries no information."""
     return col.isNull() | col.isin("", "NAN", "NONE", "NULL")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import WS, parse_amount, parse_sheet_date, strip_ws
+from ..functions.text import WS, is_fraction, parse_amount, parse_sheet_date, strip_ws, truncated_sum
 from ..sources import sheets as sh
 from .ordered import forward_fill, last_above
 
@@ -44,10 +44,6 @@ _CL_BABY_RE = f"(?i)^by\\.[{WS}]+"
 _CL_TITLE_RE = f"(?i)^(ny\\.|an\\.|tn\\.|nn\\.)[{WS}]*"
 
 
-class SheetWidthError(ValueError):
-    """A positional sheet has the wrong number of columns."""
-
-
 def width_problems(rows: DataFrame) -> DataFrame:
     """Current TO and TF uploads whose width differs from the layout."""
     rows = rows.where(F.col("source").isin(*sh.EXPECTED_WIDTH))
@@ -60,18 +56,18 @@ def width_problems(rows: DataFrame) -> DataFrame:
             .select("batch_id", "source", "upload_id", "sheet", "width", "expected"))
 
 
-def _check_width(rows: DataFrame, source: str, on_bad_width: str) -> None:
+def _right_width(source: str, on_bad_width: str) -> Column:
+    """True for rows of sheets with the layout's width. With 'raise', any other sheet stops the job
+    that reads it, with the sheet's name."""
+    right = F.col("width") == sh.EXPECTED_WIDTH[source]
     if on_bad_width != "raise":
-        return
-    bad = width_problems(rows.where(F.col("source") == source).drop("last_row", "width")).collect()
-    if bad:
-        listed = ", ".join(f"{r['batch_id']}/{r['sheet']} (width {r['width']}, expected {r['expected']})"
-                           for r in bad)
-        raise SheetWidthError(f"{source} sheets with the wrong number of columns: {listed}")
+        return right
+    return F.when(right, True).otherwise(F.raise_error(F.format_string(
+        f"{source} sheet %s/%s has %d columns, not {sh.EXPECTED_WIDTH[source]}", "batch_id", "sheet", "width")).cast("boolean"))
 
 
-# Amounts before they are truncated or tested for a fraction.
-EXACT = "decimal(30,10)"
+# The account of closings whose sheet has no account column.
+NO_ACCOUNT = "UNKNOWN"
 CLEANING_COLUMNS = ["sheet", "cells"]
 
 
@@ -87,10 +83,6 @@ def _prepared(rows: DataFrame, source: str) -> DataFrame:
     return rows if "last_row" in rows.columns else landed(rows)
 
 
-def _data(rows: DataFrame, source: str) -> DataFrame:
-    return _data_of(_prepared(rows, source))
-
-
 def _with_positions(prepared: DataFrame, names: dict[str, str]) -> DataFrame:
     """Add to every row where the sheet's first row names each column. Sheets without a
     first row are left out."""
@@ -109,10 +101,9 @@ def clean_cashier(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
     """Cashier (TO) sheets: date in column 0 carried down, name in 2, total in 9.
 
     Rows without a name or total are dropped after the date fill. Sheets that are not
-    10 columns wide give no rows (``on_bad_width='raise'`` raises instead).
+    10 columns wide give no rows; with ``on_bad_width='raise'`` they stop the job.
     """
-    _check_width(rows, "TO", on_bad_width)
-    data = _data(rows, "TO").where(F.col("width") == sh.EXPECTED_WIDTH["TO"])
+    data = _data_of(_prepared(rows, "TO").where(_right_width("TO", on_bad_width)))
     data = data.select(*sh.UPLOAD, "row_no", parse_sheet_date(sh.cell(0)).alias("txn_date"),
                        sh.cell(2).alias("name"), sh.cell(9).alias("total"))
     filled = forward_fill(data, sh.UPLOAD, "row_no", ["txn_date"])
@@ -124,12 +115,10 @@ def clean_cashier(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
 def clean_transfers(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
     """Transfer (TF) sheets: seven department amounts summed and truncated, date in
     column 1 carried down, name in 2. Blank rows stay, with amount 0."""
-    _check_width(rows, "TF", on_bad_width)
-    data = _data(rows, "TF").where(F.col("width") == sh.EXPECTED_WIDTH["TF"])
-    total = sum(F.coalesce(parse_amount(sh.cell(i), EXACT), F.lit(0)) for i in range(3, 10))
+    data = _data_of(_prepared(rows, "TF").where(_right_width("TF", on_bad_width)))
     data = data.select(*sh.UPLOAD, "row_no", parse_sheet_date(sh.cell(1)).alias("txn_date"),
                        sh.cell(2).alias("name"),
-                       F.when(total < 0, F.ceil(total)).otherwise(F.floor(total)).cast(MONEY).alias("amount"))
+                       truncated_sum([sh.cell(i) for i in range(3, 10)], MONEY).alias("amount"))
     filled = forward_fill(data, sh.UPLOAD, "row_no", ["txn_date"])
     return filled.select("batch_id", "row_no", "txn_date", "name", "amount")
 
@@ -142,7 +131,7 @@ def clean_closings(rows: DataFrame) -> DataFrame:
     """Closing (CL) sheets: columns found by header name, every blank cell filled from
     above, one title cut from the name, then receivables, pharmacy sales and placeholder
     names dropped. The fill runs before the filters, so a blank amount inherits the one
-    above even when that row is dropped later."""
+    above even when that row is dropped later. Sheets without an account column get ``UNKNOWN``."""
     data = _data_of(_with_positions(_prepared(rows, "CL"), {
         "p_date": "Tanggal", "p_name": "Nama Pasien", "p_method": "Jenis/Cara Bayar",
         "p_account": "Akun Closing"}))
@@ -150,7 +139,7 @@ def clean_closings(rows: DataFrame) -> DataFrame:
                        parse_sheet_date(sh.cell(F.col("p_date"))).alias("txn_date"),
                        sh.cell(F.col("p_name")).alias("name"),
                        sh.cell(F.col("p_method")).alias("pay_method"),
-                       sh.cell(F.col("p_account")).alias("account"),
+                       F.when(F.col("p_account") < 0, NO_ACCOUNT).otherwise(sh.cell(F.col("p_account"))).alias("account"),
                        sh.cell(6).alias("amount_text"))
     filled = forward_fill(data, sh.UPLOAD, "row_no",
                           ["txn_date", "name", "pay_method", "account", "amount_text"])
@@ -176,17 +165,13 @@ def _cashbook_lines(rows: DataFrame) -> DataFrame:
                        sh.cell(F.col("p_text")).alias("text"), sh.cell(5).alias("amount_text"))
     data = data.where(F.col("date_text").isNotNull() | F.col("text").isNotNull()
                       | F.col("amount_text").isNotNull())
-    return data.withColumn("amount", parse_amount(F.col("amount_text"), EXACT))
-
-
-def _has_fraction() -> Column:
-    return F.col("amount") != F.floor(F.col("amount"))
+    return data.withColumn("fractional", is_fraction(F.col("amount_text")))
 
 
 def fractional_cashbook_uploads(rows: DataFrame) -> DataFrame:
     """Cash-book uploads holding an amount with a fraction, which cannot be cleaned."""
     lines = _cashbook_lines(rows)
-    return (lines.where(_has_fraction())
+    return (lines.where("fractional")
             .groupBy(*sh.UPLOAD).agg(F.count(F.lit(1)).alias("fractional_rows")))
 
 
@@ -194,13 +179,13 @@ def clean_cashbook(rows: DataFrame) -> DataFrame:
     """Cash-book (AK) sheets: patient lines found by keywords, the name cut out of the
     description. Uploads with a fractional amount give no rows (see
     ``fractional_cashbook_uploads``)."""
-    refused = F.coalesce(F.max(_has_fraction()).over(Window.partitionBy(*sh.UPLOAD)), F.lit(False))
+    refused = F.max("fractional").over(Window.partitionBy(*sh.UPLOAD))
     lines = _cashbook_lines(rows).withColumn("refused", refused).where(~F.col("refused"))
     patients = lines.where(F.coalesce(F.col("text").rlike(_KEYWORD_RE), F.lit(False)))
     cut = patients.withColumn("text", strip_ws(F.regexp_replace(F.col("text"), _KEYWORD_CUT_RE, "")))
     cut = cut.where(F.col("text") != "")
     return cut.select("batch_id", "row_no", parse_sheet_date(F.col("date_text")).alias("txn_date"),
-                      cashbook_name(F.col("text")).alias("name"), F.col("amount").cast(MONEY).alias("amount"))
+                      cashbook_name(F.col("text")).alias("name"), parse_amount(F.col("amount_text"), MONEY).alias("amount"))
 
 
 def sheet_ledgers(rows: DataFrame) -> DataFrame:

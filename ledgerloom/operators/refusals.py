@@ -5,11 +5,12 @@ A batch reconciled without one of its sheets would look as if that money had nev
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_ws
-from ..sources.sheets import EXPECTED_WIDTH, UPLOAD
+from ..functions.text import is_fraction
+from ..sources.sheets import EXPECTED_WIDTH, UPLOAD, rows_of_uploads
+from .materialise import materialise
 
 REQUIRED_HEADERS = {
     "CL": ("No.", "No.Rawat/No.Nota", "Tanggal", "Nama Pasien", "Jenis/Cara Bayar"),
@@ -19,28 +20,26 @@ CASHBOOK_AMOUNT = 5
 SOURCES = ("CL", "AK", "TF", "TO")
 
 
-def is_fraction(cell: Column) -> Column:
-    """Plain signed decimal text that isn't a whole number, however small the fraction."""
-    return F.coalesce(strip_ws(cell).rlike(r"^[+-]?[0-9]*\.[0-9]*[1-9][0-9]*$"), F.lit(False))
-
-
 def current_sheets(rows: DataFrame) -> DataFrame:
-    """One row for the current upload of each batch and source: its width, its first row's cells,
-    its data rows and those of them whose cash-book amount has a fraction. Reads the rows once."""
+    """One row for the current upload of each batch and source: its last row and width, its first row's
+    cells, its data rows and those of them whose cash-book amount has a fraction. Reads the rows once."""
     fraction = (F.col("row_no") >= 2) & is_fraction(F.try_element_at("cells", F.lit(CASHBOOK_AMOUNT + 1)))
     uploads = rows.groupBy(*UPLOAD).agg(
-        F.max("landed_at").alias("landed_at"),
+        F.max("landed_at").alias("landed_at"), F.max("row_no").alias("last_row"),
         F.max(F.size("cells")).alias("width"),
         F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("header"),
         F.countDistinct(F.when(F.col("row_no") >= 2, F.col("row_no"))).alias("data_rows"),
         F.countDistinct(F.when(fraction, F.col("row_no"))).alias("fractional_rows"))
-    facts = F.struct("landed_at", "upload_id", "width", "header", "data_rows", "fractional_rows")
+    facts = F.struct("landed_at", "upload_id", "last_row", "width", "header", "data_rows", "fractional_rows")
     return uploads.groupBy("batch_id", "source").agg(F.max(facts).alias("sheet")).select("batch_id", "source", "sheet.*")
 
 
 def refused_sheets(rows: DataFrame) -> DataFrame:
     """Every reason against a sheet: missing, width, header or fraction; sound sheets give no row."""
-    sheets = current_sheets(rows)
+    return reasons_against(current_sheets(rows))
+
+
+def reasons_against(sheets: DataFrame) -> DataFrame:
     wrong_width, no_header = F.lit(False), F.lit(False)
     for source, width in EXPECTED_WIDTH.items():
         wrong_width = wrong_width | ((F.col("source") == source) & (F.col("width") != width))
@@ -60,3 +59,14 @@ def refused_sheets(rows: DataFrame) -> DataFrame:
 def usable_batches(rows: DataFrame) -> DataFrame:
     """The rows of batches whose four sheets are all there and sound."""
     return rows.join(refused_sheets(rows).select("batch_id").distinct(), "batch_id", "left_anti")
+
+
+def usable_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Current rows of usable batches, each once, with ``columns`` and the shape of their sheet.
+
+    The facts about each sheet decide both which uploads are current and which batches are set
+    aside, so the rows are read twice in all: for the facts, and for themselves.
+    """
+    sheets = materialise(current_sheets(rows))
+    refused = reasons_against(sheets).select("batch_id").distinct()
+    return rows_of_uploads(rows, sheets.join(refused, "batch_id", "left_anti").select(*UPLOAD, "last_row", "width"), columns)

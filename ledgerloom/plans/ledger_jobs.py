@@ -173,7 +173,7 @@ def clinic_monthly_rule_share(spark: SparkSession, data_dir: str) -> DataFrame:
                  .groupBy("batch_id", F.trunc("txn_date", "month").alias("month"), "rule_id")
                  .agg(F.count(F.lit(1)).alias("rows")))
     clinic = batch_clinic(spark, data_dir).join(
-        F.broadcast(tables.clinics(spark, data_dir).select("clinic_id", "clinic_code")), "clinic_id")
+        tables.clinics(spark, data_dir).select("clinic_id", "clinic_code"), "clinic_id")
     counts = (per_batch.join(clinic, "batch_id")
               .groupBy("clinic_code", "month", "rule_id").agg(F.sum("rows").alias("rows")))
     w = Window.partitionBy("clinic_code", "month")
@@ -185,7 +185,7 @@ def clinic_underpaid_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     per_batch = (deduped_audit(spark, data_dir).where(F.col("rule_id").isin(13, 14)).groupBy("batch_id")
                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("difference").alias("shortfall")))
     clinic = batch_clinic(spark, data_dir).join(
-        F.broadcast(tables.clinics(spark, data_dir).select("clinic_id", "clinic_code")), "clinic_id")
+        tables.clinics(spark, data_dir).select("clinic_id", "clinic_code"), "clinic_id")
     return (per_batch.join(clinic, "batch_id").groupBy("clinic_code")
             .agg(F.sum("rows").alias("rows"),
                  F.sum("shortfall").cast("decimal(28,2)").alias("shortfall")))
@@ -340,13 +340,19 @@ def write_json_document(doc: DataFrame, path: str) -> None:
     doc.coalesce(1).write.mode("overwrite").text(path)
 
 
-def training_table(labelled: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """From labelled audit rows: dedupe, target codes, features and the split."""
-    labelled = materialise(labelled)
+def training_table(labelled: DataFrame, test_size: float = 0.2, seed: int = 42,
+                   counts: dict[str, int] | None = None) -> DataFrame:
+    """From labelled audit rows: dedupe, target codes, features and the split. ``counts`` gets the
+    number of audit rows, distinct ones, outliers, and rows in each part of the split."""
+    rows = F.count(F.lit(1))
+    labelled = materialise(labelled, counts, audit=rows)
     codes = rc.target_codes(labelled)
-    with_target = materialise(rc.dedupe_audit(labelled).join(F.broadcast(codes), "rule_id"))
-    table = materialise(feature_table(with_target))
-    return split_rows(table, AUDIT_KEY, "target", test_size, seed)
+    with_target = materialise(rc.dedupe_audit(labelled).join(F.broadcast(codes), "rule_id"), counts, distinct=rows)
+    table = materialise(feature_table(with_target), counts, outliers=F.count_if(F.col("is_outlier") == 1))
+    split = split_rows(table, AUDIT_KEY, "target", test_size, seed)
+    if counts is None:
+        return split
+    return materialise(split, counts, **{part: F.count_if(F.col("split") == part) for part in ("train", "test")})
 
 
 def write_model_outputs(table: DataFrame, labelled: DataFrame, out_dir: str) -> dict[str, str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +52,7 @@ def close_month(rows: DataFrame, out_dir: str) -> DataFrame:
     batches = rows.select("batch_id").distinct().join(
         refused.select("batch_id", F.lit(True).alias("refused")).distinct(), "batch_id", "left").fillna(False, ["refused"])
     lines = sheet_lines(rows.join(refused.select("batch_id").distinct(), "batch_id", "left_anti"))
-    version = write_audit(label_lines(lines), batches, f"{out_dir}/audit", time.time_ns() // 1000)
+    version = write_audit(label_lines(lines), batches, f"{out_dir}/audit")
     refused.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{out_dir}/refused")
 
     audit = rows.sparkSession.read.parquet(f"{out_dir}/audit/rows").where(F.col("version") == version)

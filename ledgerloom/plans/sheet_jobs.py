@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from ..operators.materialise import materialise
 from ..operators.ordered import dense_number
 from ..sources import sheets as sh
 from ..sources import tables
+from .ledger_jobs import training_table
 
 SOURCES = list(tables.SOURCES)
+logger = logging.getLogger(__name__)
 
 
 # ------------------------------------------------------------------ landing
@@ -153,10 +157,13 @@ def clean_cashbook_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reconciliation
 
-def sheet_lines(rows: DataFrame) -> DataFrame:
-    """Cleaned ledger lines of raw sheet rows, with the names that they resolve to."""
-    current = materialise(cln.landed(rows))
-    return materialise(mt.resolve_lines(materialise(tables.normalised_lines(cln.sheet_ledgers(current)))))
+def sheet_lines(rows: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
+    """Cleaned ledger lines of raw sheet rows, or of current rows with their sheet's shape, with the
+    names that they resolve to. ``counts`` gets the number of lines by source."""
+    current = materialise(rows if "last_row" in rows.columns else cln.landed(rows))
+    by_source = {source: F.count_if(F.col("source") == source) for source in SOURCES}
+    lines = materialise(tables.normalised_lines(cln.sheet_ledgers(current)), counts, **by_source)
+    return materialise(mt.resolve_lines(lines))
 
 
 def label_lines(resolved: DataFrame) -> DataFrame:
@@ -164,20 +171,40 @@ def label_lines(resolved: DataFrame) -> DataFrame:
     return rc.reconcile(resolved.withColumn("name", F.col("resolved_name")).drop("resolved_name"))
 
 
-def sheet_audit(rows: DataFrame) -> DataFrame:
-    """Labelled audit rows from raw sheet rows: clean, resolve names, fan out, label."""
-    return label_lines(sheet_lines(rows))
+def sheet_audit(rows: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
+    """Labelled audit rows from raw sheet rows: clean, resolve names, fan out, label. Batches with a
+    missing or unusable sheet have none."""
+    return label_lines(sheet_lines(refusals.usable_rows(rows, cln.CLEANING_COLUMNS), counts))
 
 
 def reconcile_sheet_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled audit rows of every batch whose four sheets have landed and can be cleaned."""
-    audit = sheet_audit(complete_batches(spark, data_dir))
+    audit = sheet_audit(tables.sheet_rows(spark, data_dir))
     return audit.withColumn("label", rc.label_text(F.col("rule_id")))
 
 
 # ------------------------------------------------------------------ whole job
 
+STEPS = [*SOURCES, "audit", "duplicates", "outliers", "train", "test"]
+
+
+def training_run(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The model table of raw sheet rows, and how many rows each step of making it gave, dropped
+    or flagged. The counts are taken while the steps run and cost no pass of their own."""
+    counts: dict[str, int] = {}
+    table = training_table(sheet_audit(rows, counts), counts=counts)
+    counts["duplicates"] = counts["audit"] - counts["distinct"]
+    counts = {step: counts[step] for step in STEPS}
+    logger.info("Rows by step: %s", counts)
+    return table, counts
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sheets to the model table: every audit row's features, target and split."""
-    from .ledger_jobs import training_table
-    return training_table(sheet_audit(complete_batches(spark, data_dir)))
+    return training_run(tables.sheet_rows(spark, data_dir))[0]
+
+
+def training_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each step of the training job gave, dropped or flagged."""
+    _, counts = training_run(tables.sheet_rows(spark, data_dir))
+    return spark.createDataFrame(list(counts.items()), "step string, rows long")

@@ -38,9 +38,13 @@ def current_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame
     number) are read. Rows are dealt out by upload first, and a sheet holds at most
     1,048,576 rows, so every later step within an upload reuses that one shuffle.
     """
-    names = rows.columns if columns is None else columns
-    kept = rows.select(*UPLOAD, "row_no", *[c for c in names if c not in (*UPLOAD, "row_no")])
-    return kept.repartition(*UPLOAD).distinct().join(current_uploads(rows), UPLOAD)
+    return rows_of_uploads(rows, current_uploads(rows), rows.columns if columns is None else columns)
+
+
+def rows_of_uploads(rows: DataFrame, uploads: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct rows of the given uploads, with ``columns`` and those of ``uploads``."""
+    kept = rows.select(*UPLOAD, "row_no", *[c for c in columns if c not in (*UPLOAD, "row_no")])
+    return kept.repartition(*UPLOAD).distinct().join(uploads, UPLOAD)
 
 
 def in_data_range(source: Column, row_no: Column, last_row: Column) -> Column:

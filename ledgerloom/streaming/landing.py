@@ -7,18 +7,22 @@ Both tables only ever grow, so a crash at any point loses nothing:
   upload of every batch and source and drops copies, so a replayed micro-batch changes nothing.
 * The audit table keeps each run's audit rows (``rows``) and the batches that the run covered
   (``versions``). Reading takes the latest version of a batch. A version without rows, as after an
-  upload that can't be cleaned, withdraws the batch's earlier rows.
+  upload that can't be cleaned, withdraws the batch's earlier rows. Versions count on from what
+  the table holds, so a stream that starts anew goes on where the last one ended.
+
+Compaction writes what readers still see to new tables. The old ones stay as they are until their
+owner removes them, so an interrupted run costs nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.materialise import reliable_copy
-from ..operators.refusals import usable_batches
 from ..plans.sheet_jobs import sheet_audit
 from ..sources import sheets as sh
 
@@ -52,10 +56,24 @@ def read_landed(spark: SparkSession, table_path: str, epoch: int | None = None)
     return sh.current_rows(rows).select(*SHEET_COLUMNS)
 
 
-def write_audit(audit: DataFrame, batches: DataFrame, audit_path: str, epoch: int) -> str:
+def next_version(spark: SparkSession, audit_path: str) -> str:
+    """A name that sorts after every version in the table."""
+    try:
+        versions = spark.read.schema("batch_id string, version string").parquet(f"{audit_path}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    else:
+        last = versions.agg(F.max("version")).first()[0]
+    number = int(last.split("-")[0]) + 1 if last else 0
+    return f"{number:020d}-{uuid.uuid4().hex}"
+
+
+def write_audit(audit: DataFrame, batches: DataFrame, audit_path: str) -> str:
     """Add a new version of the audit of all ``batches``, and return its name. A batch without
     audit rows is withdrawn by it."""
-    version = f"{epoch:020d}-{uuid.uuid4().hex}"
+    version = next_version(audit.sparkSession, audit_path)
     (audit.withColumn("version", F.lit(version)).repartition("batch_id")
      .write.mode("append").parquet(f"{audit_path}/rows"))
     (batches.select("batch_id").distinct().withColumn("version", F.lit(version))
@@ -63,17 +81,20 @@ def write_audit(audit: DataFrame, batches: DataFrame, audit_path: str, epoch: in
     return version
 
 
-def update_audit(landed: DataFrame, audit_path: str, epoch: int) -> None:
+def update_audit(landed: DataFrame, audit_path: str) -> None:
     """Audit all batches in ``landed`` anew. Those that lack a sheet or have one that can't be
     cleaned get a version without rows."""
     landed = reliable_copy(landed)
-    write_audit(sheet_audit(usable_batches(landed)), landed, audit_path, epoch)
+    write_audit(sheet_audit(landed), landed, audit_path)
+
+
+def _latest_versions(spark: SparkSession, audit_path: str) -> DataFrame:
+    return spark.read.parquet(f"{audit_path}/versions").groupBy("batch_id").agg(F.max("version").alias("version"))
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     """The audit rows of every batch's latest version."""
-    latest = (spark.read.parquet(f"{audit_path}/versions")
-              .groupBy("batch_id").agg(F.max("version").alias("version")))
+    latest = _latest_versions(spark, audit_path)
     rows = spark.read.parquet(f"{audit_path}/rows")
     return rows.join(latest, ["batch_id", "version"], "left_semi").drop("version")
 
@@ -83,7 +104,34 @@ def land_and_reconcile(new_rows: DataFrame, epoch: int, table_path: str, audit_p
     count upwards; repeating one with the same rows leaves both tables reading the same."""
     append_landed(new_rows, table_path, epoch)
     if audit_path:
-        update_audit(read_landed(new_rows.sparkSession, table_path, epoch), audit_path, epoch)
+        update_audit(read_landed(new_rows.sparkSession, table_path, epoch), audit_path)
+
+
+def compact_landed(spark: SparkSession, table_path: str, new_path: str) -> DataFrame:
+    """Write the current uploads of the landed table to a new one that reads the same.
+
+    Gives for every batch and source the upload that was kept, its rows, and how many replaced
+    uploads and superfluous rows the new table does without. Later uploads can be added to it.
+    """
+    rows = spark.read.schema(SHEET_SCHEMA).parquet(f"{table_path}/rows")
+    (read_landed(spark, table_path).repartition("batch_id")
+     .write.mode("append").partitionBy("batch_id").parquet(f"{new_path}/rows"))
+    uploads = rows.groupBy(*sh.UPLOAD).agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("landed"), F.countDistinct("row_no").alias("distinct"))
+    current = F.max(F.struct("landed_at", "upload_id", "distinct"))
+    return (uploads.groupBy("batch_id", "source")
+            .agg(current.alias("current"), F.count(F.lit(1)).alias("uploads"), F.sum("landed").alias("landed"))
+            .select("batch_id", "source", "current.upload_id", F.col("current.distinct").alias("kept_rows"),
+                    (F.col("uploads") - 1).alias("removed_uploads"), (F.col("landed") - F.col("current.distinct")).alias("removed_rows")))
+
+
+def compact_audit(spark: SparkSession, audit_path: str, new_path: str) -> None:
+    """Write the latest version of every batch's audit to a new table that reads the same and
+    whose versions go on from the old ones."""
+    latest = reliable_copy(_latest_versions(spark, audit_path))
+    rows = spark.read.parquet(f"{audit_path}/rows").join(latest, ["batch_id", "version"], "left_semi")
+    rows.repartition("batch_id").write.mode("append").parquet(f"{new_path}/rows")
+    latest.write.mode("append").parquet(f"{new_path}/versions")
 
 
 def start_landing_stream(spark: SparkSession, incoming_dir: str, table_path: str,

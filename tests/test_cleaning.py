@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning as cln
@@ -40,8 +41,9 @@ def test_cashier_fill_then_drop_and_width(spark):
         (6, d(2026, 5, 4), "SARI", 100), (7, d(2026, 5, 4), "BUDI", 200), (9, d(2026, 5, 6), "DEWI", None)]
     problems = cln.width_problems(df).collect()
     assert [(p.batch_id, p.width, p.expected) for p in problems] == [("B2", 9, 10)]
-    with pytest.raises(cln.SheetWidthError, match="B2/S"):
-        cln.clean_cashier(df, on_bad_width="raise")
+    with pytest.raises(SparkRuntimeException, match="TO sheet B2/S has 9 columns, not 10"):
+        cln.clean_cashier(df, on_bad_width="raise").collect()
+    assert cln.clean_cashier(df.where("batch_id = 'B1'"), on_bad_width="raise").count() == 3
 
 
 def test_later_upload_replaces_earlier(spark):
@@ -80,6 +82,13 @@ def test_closings_fill_before_filter(spark):
     assert got == [(3, "Budi", "TUNAI", "4.1 Rawat Jalan", 70)]
 
 
+def test_closings_without_an_account_column(spark):
+    grid = [["No.", "No.Rawat/No.Nota", "Tanggal", "Nama Pasien", "Jenis/Cara Bayar", "Poli", None],
+            ["1", "RJ/1", "2026-05-04", "Ny. Sari", "TUNAI", "4.1", "70"]] + [[None] * 7] * 10
+    df = spark.createDataFrame(sheet("B", 4, "CL", grid), SCHEMA)
+    assert [(r.name, r.account) for r in cln.clean_closings(df).collect()] == [("Sari", "UNKNOWN")]
+
+
 def test_cashbook_keywords_and_fractions(spark):
     header = ["No.", "Tanggal Buku", "Tanggal Transaksi", "Kode Akun", "KETERANGAN", None, "CASH", None,
               "Saldo", "GIRO", None, "Saldo", "Tanggal Transaksi", "BISNIS UMUM", None, "SALDO"]

@@ -57,3 +57,32 @@ def test_refused_upload_withdraws_the_old_audit(spark, data_root, sheets, tmp_pa
     assert rows_of(after) == kept
     plan = landing.read_landed(spark, table, 1)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan
+
+
+def test_a_new_stream_goes_on_from_the_last_version(spark, data_root, tmp_path):
+    audit = str(tmp_path / "audit")
+    batches = spark.createDataFrame([("b",)], "batch_id string")
+    for number in range(12):  # versions sort as numbers, whatever writes them
+        landing.write_audit(batches.withColumn("number", F.lit(number)), batches, audit)
+    assert [r.number for r in landing.read_audit(spark, audit).collect()] == [11]
+    landing.compact_audit(spark, audit, f"{audit}-small")
+    assert [r.number for r in landing.read_audit(spark, f"{audit}-small").collect()] == [11]
+    assert spark.read.parquet(f"{audit}-small/rows").count() == 1
+    landing.write_audit(batches.withColumn("number", F.lit(12)), batches, f"{audit}-small")
+    assert [r.number for r in landing.read_audit(spark, f"{audit}-small").collect()] == [12]
+
+
+def test_compaction_keeps_what_readers_see(spark, sheets, tmp_path):
+    old, new, newest = (str(tmp_path / name) for name in ("old", "new", "newest"))
+    landing.append_landed(sheets, old, 0)
+    report = landing.compact_landed(spark, old, new).collect()
+    assert sum(r.kept_rows + r.removed_rows for r in report) == sheets.count()
+    assert sum(r.removed_uploads for r in report) == sheets.select("upload_id").distinct().count() - len(report) > 0
+    seen = rows_of(landing.read_landed(spark, old))
+    assert rows_of(spark.read.schema(landing.SHEET_SCHEMA).parquet(f"{new}/rows")) == seen == rows_of(landing.read_landed(spark, new))
+    again = landing.compact_landed(spark, new, newest)
+    assert again.where("removed_uploads > 0 or removed_rows > 0").count() == 0
+    later = sheets.where(F.col("batch_id") == report[0].batch_id).withColumns(
+        {"upload_id": F.col("upload_id") + 1_000_000, "landed_at": F.col("landed_at") + F.expr("interval 400 days")})
+    landing.append_landed(later, new, 1)
+    assert landing.read_landed(spark, new).where("upload_id >= 1000000").count() > 0

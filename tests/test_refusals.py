@@ -2,8 +2,8 @@
 
 import datetime
 
-from ledgerloom.operators.cleaning import clean_cashbook, clean_transfers
-from ledgerloom.operators.refusals import REQUIRED_HEADERS, refused_sheets, usable_batches
+from ledgerloom.operators.cleaning import CLEANING_COLUMNS, clean_cashbook, clean_transfers, fractional_cashbook_uploads
+from ledgerloom.operators.refusals import REQUIRED_HEADERS, current_sheets, refused_sheets, usable_batches, usable_rows
 
 ROW = "batch_id string, upload_id long, clinic_id long, source string, path string, sheet string, row_no long, cells array<string>, landed_at timestamp"
 
@@ -25,6 +25,19 @@ def test_every_reason_and_the_current_upload_alone(spark):
         ("poor", "AK", "fraction", 11), ("poor", "CL", "header", 10), ("poor", "TF", "width", 12)]
     assert [tuple(r) for r in refused_sheets(rows).where("upload_id is null").collect()] == [("poor", "TO", "missing", None)]
     assert {r.batch_id for r in usable_batches(rows).collect()} == {"sound", "mended"}
+    current = usable_rows(rows, CLEANING_COLUMNS)
+    assert {(r.batch_id, r.source, r.upload_id, r.last_row, r.width) for r in current.where("source = 'AK'").collect()} == {
+        ("sound", "AK", 1, 3, 16), ("mended", "AK", 31, 3, 16)}
+    assert current.count() == 24
+
+
+def test_the_smallest_fraction_refuses_a_cash_book(spark):
+    rows = [r for n, text in enumerate(["100.00000000001", "100.00000000000", "-.5", "7."]) for r in sheet(text, "AK", n, header=["Tanggal Transaksi", "a", "b", "c", "KETERANGAN"], amount=text)]
+    rows = spark.createDataFrame(rows, ROW)
+    refused = {"100.00000000001", "-.5"}
+    assert {r.batch_id for r in fractional_cashbook_uploads(rows).collect()} == refused
+    assert {r.batch_id for r in current_sheets(rows).where("fractional_rows > 0").collect()} == refused
+    assert {r.batch_id: int(r.amount) for r in clean_cashbook(rows).collect()} == {"100.00000000000": 100, "7.": 7}
 
 
 def test_amounts_are_cut_not_rounded(spark):

@@ -63,3 +63,11 @@ def test_amounts(spark):
     got = one(spark, text.parse_amount, ["449500", "114000.0", "-20", "1.234.567", "Rp 5", "", None, " 7 "])
     assert [None if g is None else float(g) for g in got] == [449500.0, 114000.0, -20.0, None, None,
                                                               None, None, 7.0]
+
+
+def test_sums_are_cut_toward_zero_without_rounding(spark):
+    sums = {("99.99999999999",): 99, ("-99.999999999999999",): -99, ("0.6", "0.4"): 1, ("0.6", "0.39999999999999999"): 0,
+            ("100", "-0.00000000000000001"): 99, ("-1", "0.5"): 0, ("x", "5", None, "1.000.000", "9" * 30): 5, (".5", "7.", "+1.5"): 9}
+    for cells, want in sums.items():
+        got = spark.range(1).select(text.truncated_sum([F.lit(cell).cast("string") for cell in cells]).alias("n")).first().n
+        assert got == want, cells
