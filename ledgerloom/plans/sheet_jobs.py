@@ -15,6 +15,7 @@ from ..operators.materialise import materialise
 from ..operators.ordered import dense_number
 from ..sources import sheets as sh
 from ..sources import tables
+from ..sources.workbooks import ingest_workbooks
 from .ledger_jobs import training_table
 
 SOURCES = list(tables.SOURCES)
@@ -155,6 +156,17 @@ def clean_cashbook_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return cln.clean_cashbook(tables.sheet_rows(spark, data_dir))
 
 
+def workbook_ledgers(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The cleaned lines of all four sources, straight from workbooks.
+
+    ``files`` has ``path`` and ``content``; ``manifest`` names the sheets as for ``ingest_workbooks``
+    and has ``upload_id`` and ``landed_at``. Files that can't be read give no lines;
+    ``ingest_workbooks`` reports them.
+    """
+    rows = ingest_workbooks(files, manifest).where(F.col("error").isNull())
+    return cln.sheet_ledgers(materialise(cln.landed(rows)))
+
+
 # ------------------------------------------------------------------ reconciliation
 
 def sheet_lines(rows: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:

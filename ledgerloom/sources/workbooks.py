@@ -4,7 +4,7 @@ A workbook is a zip of XML parts; it cannot be split, so parallelism comes from
 many of them. Reading covers what ledger exports hold: shared and inline strings,
 numbers, booleans and cached formula values. Numbers that a cell style shows as dates come
 out as ISO text. Error cells read as null. Rows come out numbered from 1 and padded to the
-sheet's width; interior blank rows are kept.
+sheet's width; interior blank rows are kept, blank last rows and columns are not.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from itertools import groupby
+from typing import IO
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -41,6 +43,7 @@ RAW_SCHEMA = "path string, sheet string, row_no long, cells array<string>, error
 REPORT_SCHEMA = "batch_id string, sheets int, rows long, content binary"
 
 SHEET_ROWS = 1_048_576  # the most rows that the format allows on a sheet
+HELD_ROWS = 20_000
 FIRST_DAY = datetime(1899, 12, 30)
 # Numbers of the built-in formats that show dates or times.
 DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -61,11 +64,6 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _text(el) -> str:
-    text = "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
-    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
-
-
 def date_styles(archive: zipfile.ZipFile) -> list[bool]:
     """For each cell style of a workbook, whether it shows numbers as dates or times."""
     if "xl/styles.xml" not in archive.namelist():
@@ -106,57 +104,138 @@ def sheet_names(content: bytes) -> list[tuple[str, str]]:
         return out
 
 
-def read_sheet(content: bytes, sheet: str | None = None):
-    """Yield (row_no, cells) of one sheet (the first when ``sheet`` is None)."""
-    names = sheet_names(content)
-    if sheet is None:
-        part = names[0][1]
-    else:
-        matches = [p for n, p in names if n == sheet]
-        if not matches:
-            raise KeyError(f"no sheet named {sheet!r}")
-        part = matches[0]
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.iter(f"{{{NS['m']}}}si")]
-        dated = date_styles(z)
-        properties = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", NS)
-        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
-        root = ET.fromstring(z.read(part))
-    rows, width = {}, 0
-    for row in root.iter(f"{{{NS['m']}}}row"):
-        r = int(row.get("r"))
-        cells = {}
-        for c in row.iter(f"{{{NS['m']}}}c"):
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            if kind == "inlineStr":
-                value = _text(c)
-            elif kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "e":
-                value = None
-            elif kind == "b":
-                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            else:
-                value = v.text if v is not None else None
-                style = int(c.get("s", 0))
-                if value and kind == "n" and style < len(dated) and dated[style]:
-                    value = date_text(value, from_1904)
-            if value is not None:
-                idx = _col_index(c.get("r"))
-                cells[idx] = value
-                width = max(width, idx + 1)
-        rows[r] = cells
-    last = max((r for r, c in rows.items() if c), default=0)
-    for r in range(1, last + 1):
-        cells = rows.get(r, {})
-        yield r, [cells.get(i) for i in range(width)]
-
-
-def _decode_partitions(batches, sheet_of=None, chunk: int = 50_000):
+def _events(part: IO[bytes], wanted: set[str]) -> Iterator[tuple[str, dict[str, str] | None, str]]:
+    """Stream an XML part: (tag, attributes, "") as a wanted element begins, and (tag, None, text) as
+    it ends. Text is that of the element itself. Names come without their namespace."""
+    found: list[tuple[str, dict[str, str] | None, str]] = []
+    text: list[str] = []
+
+    def begin(name: str, attributes: dict[str, str]) -> None:
+        name = name.rpartition(" ")[2]
+        if name in wanted:
+            found.append((name, attributes, ""))
+            text.clear()
+
+    def end(name: str) -> None:
+        name = name.rpartition(" ")[2]
+        if name in wanted:
+            found.append((name, None, "".join(text)))
+            text.clear()
+
+    parser = expat.ParserCreate(namespace_separator=" ")
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = begin, end, text.append
+    while block := part.read(1 << 16):
+        parser.Parse(block)
+        yield from found
+        found.clear()
+    parser.Parse(b"", True)
+    yield from found
+
+
+def _unescape(text: str) -> str:
+    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
+
+
+def shared_strings(archive: zipfile.ZipFile) -> list[str]:
+    """The texts that cells refer to by number. Phonetic hints are left out."""
+    if "xl/sharedStrings.xml" not in archive.namelist():
+        return []
+    strings, parts, hint = [], [], False
+    with archive.open("xl/sharedStrings.xml") as part:
+        for name, attributes, text in _events(part, {"si", "t", "rPh"}):
+            if name == "rPh":
+                hint = attributes is not None
+            elif name == "si" and attributes is None:
+                strings.append(_unescape("".join(parts)))
+                parts = []
+            elif name == "t" and attributes is None and not hint:
+                parts.append(text)
+    return strings
+
+
+def plain_number(text: str) -> str:
+    """A stored number without an exponent, digit for digit."""
+    return format(Decimal(text), "f") if "e" in text.lower() else text
+
+
+class Workbook:
+    """An .xlsx file whose sheets are read row by row, so that memory doesn't grow with a sheet."""
+
+    def __init__(self, content: bytes):
+        self.sheets = dict(sheet_names(content))
+        self.archive = zipfile.ZipFile(io.BytesIO(content))
+        self.shared, self.dated = shared_strings(self.archive), date_styles(self.archive)
+        properties = ET.fromstring(self.archive.read("xl/workbook.xml")).find("m:workbookPr", NS)
+        self.from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+
+    def _value(self, kind: str, style: int, value: str | None, inline: list[str]) -> str | None:
+        if kind == "inlineStr":
+            return _unescape("".join(inline))
+        if value is None or kind == "e":
+            return None
+        if kind == "s":
+            return self.shared[int(value)]
+        if kind == "b":
+            return "TRUE" if value == "1" else "FALSE"
+        if kind == "n" and value:
+            return date_text(value, self.from_1904) if style < len(self.dated) and self.dated[style] else plain_number(value)
+        return value
+
+    def filled_cells(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
+        """Row number and filled cells by position, for each stored row. Rows and cells without a
+        number follow the one before them."""
+        row, column, cells, cell, value, inline, hint = 0, -1, {}, {}, None, [], False
+        with self.archive.open(self.sheets[sheet]) as part:
+            for name, attributes, text in _events(part, {"row", "c", "v", "t", "rPh"}):
+                if name == "rPh":
+                    hint = attributes is not None
+                elif name == "row":
+                    if attributes is None:
+                        yield row, cells
+                    else:
+                        row, column, cells = int(attributes.get("r", row + 1)), -1, {}
+                elif name == "c":
+                    if attributes is not None:
+                        cell, value, inline = attributes, None, []
+                        column = _col_index(cell["r"]) if "r" in cell else column + 1
+                    else:
+                        found = self._value(cell.get("t", "n"), int(cell.get("s", 0)), value, inline)
+                        if found is not None:
+                            cells[column] = found
+                elif attributes is None and name == "v":
+                    value = text
+                elif attributes is None and not hint:
+                    inline.append(text)
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
+        """(row_no, cells) up to the last filled row, all as wide as the sheet. Where the filled cells
+        end is known only after a first pass; a sheet that is too long to be held is read again."""
+        last, width, held, stored = 0, 0, [], 0
+        for stored, (row, cells) in enumerate(self.filled_cells(sheet), 1):
+            if cells:
+                last, width = max(last, row), max(width, max(cells) + 1)
+            if len(held) < HELD_ROWS:
+                held.append((row, cells))
+        expected = 1
+        for row, cells in held if stored == len(held) else self.filled_cells(sheet):
+            if expected <= row <= last:
+                for blank in range(expected, row):
+                    yield blank, [None] * width
+                yield row, [cells.get(i) for i in range(width)]
+                expected = row + 1
+
+
+def read_sheet(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | None]]]:
+    """(row_no, cells) of one sheet (the first when ``sheet`` is None)."""
+    workbook = Workbook(content)
+    name = next(iter(workbook.sheets)) if sheet is None else sheet
+    if name not in workbook.sheets:
+        raise KeyError(f"no sheet named {sheet!r}")
+    yield from workbook.rows(name)
+
+
+def _decode_partitions(batches, sheet_of=None, chunk: int = 20_000):
     for pdf in batches:
         for rec in pdf.itertuples(index=False):
             out = []
@@ -221,7 +300,7 @@ def _cell_xml(ref: str, value) -> str:
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float, Decimal)):
-        return f'<c r="{ref}"><v>{value}</v></c>'
+        return f'<c r="{ref}"><v>{plain_number(str(value))}</v></c>'
     if isinstance(value, date):
         moment = value if isinstance(value, datetime) else datetime(value.year, value.month, value.day)
         days = (moment.replace(tzinfo=None) - FIRST_DAY) / timedelta(days=1)

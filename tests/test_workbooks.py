@@ -1,6 +1,7 @@
 """Workbooks: cell values there and back, dates by style, folders, manifests and reports."""
 
 import io
+import tracemalloc
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -62,3 +63,34 @@ def test_one_report_per_batch(spark):
     header = ["batch_id", "txn_date", "name", "amount"]
     assert sheets == [[header, ["b1", "2026-05-01", "N1", "1.00"], ["b1", "2026-05-02", "N2", "2.00"]],
                       [header, ["b1", "2026-05-03", "N3", "3.00"]]]
+
+
+def made_up_sheet(sheet_xml, strings=""):
+    """A small workbook put together by hand, as other programs write them."""
+    content = io.BytesIO(wb.write_workbook([[1]]))
+    with zipfile.ZipFile(content) as old:
+        parts = {name: old.read(name) for name in old.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = f'<x:worksheet xmlns:x="{wb.NS["m"]}"><x:sheetData>{sheet_xml}</x:sheetData></x:worksheet>'
+    parts["xl/sharedStrings.xml"] = f'<sst xmlns="{wb.NS["m"]}">{strings}</sst>'
+    with zipfile.ZipFile(content, "w") as new:
+        for name, part in parts.items():
+            new.writestr(name, part)
+    return content.getvalue()
+
+
+def test_rows_and_cells_without_a_number_follow_the_one_before():
+    sheet = ('<x:row><x:c><x:v>1E-3</x:v></x:c><x:c t="s"><x:v>0</x:v></x:c></x:row><x:row r="4"><x:c r="C4"><x:v>1.5E2</x:v></x:c>'
+             '<x:c t="e"><x:v>#N/A</x:v></x:c></x:row><x:row><x:c t="b"><x:v>0</x:v></x:c></x:row><x:row r="9"><x:c r="Z9" s="1"/></x:row>')
+    strings = "<si><r><t>A</t></r><r><t>na</t></r><rPh><t>hint</t></rPh></si>"
+    assert list(wb.read_sheet(made_up_sheet(sheet, strings))) == [
+        (1, ["0.001", "Ana", None]), (2, [None] * 3), (3, [None] * 3), (4, [None, None, "150"]), (5, ["FALSE", None, None])]
+
+
+def test_long_sheets_are_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(wb, "HELD_ROWS", 100)
+    content = wb.write_workbook([i, f"name {i}"] + [None] * 5 + [i % 7 or None] for i in range(30_000))
+    tracemalloc.start()
+    for row, cells in wb.read_sheet(content):
+        assert len(cells) == 8 and cells[0] == str(row - 1)
+    assert row == 30_000 and tracemalloc.get_traced_memory()[1] < 8 << 20
+    tracemalloc.stop()
