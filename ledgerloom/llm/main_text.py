@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import in_blocks
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*(?:>|\Z))", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*(?:>|\Z))", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # What follows the name in a tag that ends in a slash; a slash at the end of a value without quotes belongs to the value.
@@ -40,22 +41,47 @@ NAMES = {
     "foot": r"footer|copyright|legal", "head": r"header|masthead|topbar|logo", "share": r"share|social|author-bio|byline|meta|tags?\b", "content": r"content|article|post|entry|story|body|main",
 }
 _NAMED = [re.compile(pattern, re.I) for pattern in NAMES.values()]
-WIDTH = len(TAGS) + len(NAMES) + 9
+HINTS = len(TAGS) + len(NAMES)
+# Hints of whole sections: some tags, and all names.
+SECTIONS = sum(1 << TAGS.index(tag) for tag in ("article", "main", "nav", "header", "footer", "aside", "dialog", "menu")) | (1 << HINTS) - (1 << len(TAGS))
+WIDTH = 2 * HINTS + 9
+
+
+def _own_hints(name: str, attributes: str) -> int:
+    """What a tag's name, class, id and role say, as bits."""
+    bits = 1 << TAGS.index(name) if name in TAGS else 0
+    named = " ".join(m[1] for m in _NAMES.finditer(attributes))
+    if named:
+        for number, pattern in enumerate(_NAMED):
+            bits |= bool(pattern.search(named)) << len(TAGS) + number
+    return bits
 
 
 def read_blocks(page: str) -> list[tuple[str, int, int]]:
-    """Every block that has text: the text, its ancestors as bits, and how many characters are links."""
-    stack: list[tuple[str, int]] = []
+    """Every block that has text: the text, its ancestors' hints as bits, and how many characters are links.
+
+    Hints of ancestors that hold other sections have bits of their own: such an element is rather a
+    frame than what its name says.
+    """
+    parents, hints = [0], [0]  # by element; the first stands for the page
+    stack: list[tuple[str, int]] = [("", 0)]
+    open_tags: Counter[str] = Counter()
     blocks, pieces, linked, at, in_link = [], [], 0, 0, 0
 
     def finish() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append((text, stack[-1][1] if stack else 0, linked))
+            blocks.append((text, stack[-1][1], linked))
         pieces.clear()
         linked = 0
 
+    def enter(name: str, bits: int) -> None:
+        parents.append(stack[-1][1])
+        hints.append(bits)
+        stack.append((name, len(hints) - 1))
+        open_tags[name] += 1
+
     while at < len(page):
         mark = _MARKUP.search(page, at)
         text = html.unescape(page[at : mark.start() if mark else len(page)])
@@ -72,39 +98,39 @@ def read_blocks(page: str) -> list[tuple[str, int, int]]:
         if mark[1]:
             if name == "a":
                 in_link = 0
-            elif any(name == tag for tag, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while open_tags[name]:
+                last = stack.pop()[0]
+                open_tags[last] -= 1
+                if last == name:
+                    break
         elif name == "svg" and _SELF_CLOSED.match(mark[3]):
             continue  # only tags of HTML itself stay open in spite of the slash
         elif name in _UNREAD:
             end = re.compile(f"</{name}", re.I).search(page, at)
             at = end.start() if end else len(page)
-            stack.append((name, stack[-1][1] if stack else 0))
+            enter(name, 0)
         elif name == "a":
             in_link = 1
         elif name == "br":
             pieces.append(" ")
-        elif name not in _VOID:
-            if stack and stack[-1][0] == "p" and name in _CLOSES_PARAGRAPH:
-                stack.pop()
-            bits = stack[-1][1] if stack else 0
-            bits |= 1 << TAGS.index(name) if name in TAGS else 0
-            named = " ".join(m[1] for m in _NAMES.finditer(mark[3]))
-            if named:
-                for number, pattern in enumerate(_NAMED):
-                    bits |= bool(pattern.search(named)) << len(TAGS) + number
-            if name in _BLOCKS:
-                stack.append((name, bits))
+        elif name in _BLOCKS and name not in _VOID:
+            if stack[-1][0] == "p" and name in _CLOSES_PARAGRAPH:
+                open_tags[stack.pop()[0]] -= 1
+            enter(name, _own_hints(name, mark[3]))
     finish()
-    return blocks
+    is_frame = [False] * len(hints)
+    for element in range(len(hints) - 1, 0, -1):
+        is_frame[parents[element]] |= is_frame[element] or bool(hints[element] & SECTIONS)
+    for element in range(1, len(hints)):
+        hints[element] = hints[element] << HINTS * is_frame[element] | hints[parents[element]]
+    return [(text, hints[element], linked) for text, element, linked in blocks]
 
 
 def describe(blocks: list[tuple[str, int, int]]) -> np.ndarray:
     features = np.zeros((len(blocks), WIDTH))
     for row, (text, bits, linked) in zip(features, blocks):
         size = len(text)
-        row[: len(TAGS) + len(NAMES)] = [(bits >> n) & 1 for n in range(len(TAGS) + len(NAMES))]
+        row[: 2 * HINTS] = [(bits >> n) & 1 for n in range(2 * HINTS)]
         row[-9:] = [1, size < 25, 25 <= size < 100, size >= 100, linked > 0.5 * size, text[-1] in ".!?", "©" in text or "ights reserved" in text, text.isupper(), bits == 0]
     return features
 
@@ -145,16 +171,17 @@ class BlockField:
     def decode(self, features: np.ndarray) -> list[int]:
         """The likeliest labels of all blocks together, by Viterbi's algorithm."""
         (stay0, rise), (fall, stay1) = self.pair.tolist()
-        score0 = score1 = 0.0
+        if not len(features):
+            return []
+        (score0, score1), *looks = (features @ self.look).tolist()
         came = []
-        for look0, look1 in (features @ self.look).tolist():
+        for look0, look1 in looks:
             from0, from1 = score0 + rise > score1 + stay1, score0 + stay0 >= score1 + fall
             score0, score1 = look0 + max(score0 + stay0, score1 + fall), look1 + max(score0 + rise, score1 + stay1)
             came.append((0 if from1 else 1, 0 if from0 else 1))
-        labels, label = [], int(score1 > score0)
+        labels = [int(score1 > score0)]
         for before in reversed(came):
-            labels.append(label)
-            label = before[label]
+            labels.append(before[labels[-1]])
         return labels[::-1]
 
 
@@ -164,6 +191,9 @@ OUTSIDE = (
     ("div", 'id="sponsor"'), ("div", 'class="cookie-notice"'), ("div", 'class="sidebar"'), ("div", 'class="comments"'), ("section", 'id="comments"'), ("div", 'role="navigation"'),
     ("div", 'class="footer"'), ("div", 'class="share"'), ("div", 'class="newsletter popup"'), ("dialog", ""), ("div", 'class="breadcrumbs"'), ("ul", 'class="menu"'), ("div", 'class="header"'), ("menu", ""),
 )
+# Frames around a whole page or around the article and its neighbours, with names that say nothing about the text.
+FRAMES = ("html", "body", "div", "div", "form", "section")
+FRAME_NAMES = ("cookie-accepted", "has-menu", "with-header", "aspnetForm", "with-sidebar", "no-ads", "share-enabled", "page", "sticky-footer", "comments-open", "popup-closed", "nav-up", "content-wrap")
 ARTICLES = (("article", ""), ("main", ""), ("div", 'class="content"'), ("div", 'id="story"'), ("article", 'class="post"'), ("section", 'class="entry"'), ("div", ""))
 
 
@@ -183,6 +213,11 @@ def labelled_pages(count: int = 400, seed: int = 9) -> list[tuple[str, list[int]
         body = "".join(f"<{inner}>{f'<a href=x>{line}</a>' if linked else line}</{inner}>" for line in lines)
         return f"<{tag} {names}>{body}</{tag}>", [0] * len(lines)
 
+    def framed(parts: list[tuple[str, list[int]]]) -> list[tuple[str, list[int]]]:
+        tag = rng.choice(FRAMES)
+        names = " ".join(rng.sample(FRAME_NAMES, rng.randint(1, 2)))
+        return [(f'<{tag} {rng.choice(["class", "id"])}="{names}">', []), *parts, (f"</{tag}>", [])]
+
     for _ in range(count):
         parts = [(f"<title>{prose(2, 9)}</title>", [0]), *(aside() for _ in range(rng.randint(0, 4)))]
         tag, names = rng.choice(ARTICLES)
@@ -193,7 +228,10 @@ def labelled_pages(count: int = 400, seed: int = 9) -> list[tuple[str, list[int]
                 body, labels = body + markup, labels + zeros
             inner = "h1" if not number and rng.random() < 0.8 else rng.choice(["p", "p", "p", "p", "li", "h2", "blockquote", "td", "pre"])
             body, labels = body + f"<{inner}>{prose(1, rng.choice([4, 40, 120]))}</{inner}>", labels + [1]
-        parts += [(body + f"</{tag}>", labels), *(aside() for _ in range(rng.randint(0, 4)))]
+        middle = [(body + f"</{tag}>", labels), *(aside() for _ in range(rng.randint(0, 2)))]
+        parts += [*(framed(middle) if rng.random() < 0.3 else middle), *(aside() for _ in range(rng.randint(0, 2)))]
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            parts = framed(parts)
         pages.append(("".join(markup for markup, _ in parts), [label for _, part in parts for label in part]))
     return pages
 
@@ -209,7 +247,8 @@ def main_text(page: str, field: BlockField) -> str:
 
 
 def extract_main_text(pages: DataFrame, field: BlockField) -> DataFrame:
-    """page_id, url, text and n_chars for every page. A null or empty page has an empty text."""
+    """page_id, url, text and n_chars for every page. A null or empty page has an empty text; repeated
+    rows are read each."""
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "html"):

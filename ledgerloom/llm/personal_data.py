@@ -11,6 +11,7 @@ patterns missed (two card numbers side by side, say) are added when the field is
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -60,7 +61,7 @@ def plain_spans(text: str) -> list[Span]:
     if not _DIGIT.search(text):
         return list(_emails(text)) if "@" in text else []
     spans = list(_emails(text))
-    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0") or "0") <= 3 and int(p) <= 255 for part in m[0].split("."))]
     for kind, pattern, least, most in (("card", _CARD, 16, 19), ("phone", _PHONE, 8, 15)):
         for match in pattern.finditer(text):
             digits = re.sub("[^0-9]", "", match[0]) if len(match[0]) >= least else ""
@@ -163,11 +164,15 @@ class SkipChainField:
 
 def plain_labels(field: Field, spans: list[list[Span]]) -> np.ndarray:
     """For each token the kind of the plain span that touches it, or 0."""
-    labels = np.zeros(len(field.place), int)
+    labels, last, by_kind = np.zeros(len(field.place), int), None, {}
     for node, (number, (start, end)) in enumerate(zip(field.document, field.place)):
-        for kind, begin, finish in spans[number]:
-            if begin < end and start < finish:
-                labels[node] = KINDS.index(kind) + 1
+        if number != last:
+            last, by_kind = number, {kind: [span[1:] for span in spans[number] if span[0] == kind] for kind in KINDS}
+        for label, kind in enumerate(KINDS, 1):
+            # Spans of a kind are in order and don't overlap, so only the last one that begins before the token's end can touch it.
+            before = bisect_left(by_kind[kind], (end,))
+            if before and by_kind[kind][before - 1][1] > start:
+                labels[node] = label
                 break
     return labels
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import in_blocks, split_words
+from ledgerloom.llm.words import in_blocks, join_words, split_words
+from ledgerloom.operators.materialise import materialise
 
 SEPARATOR = 1
 SAMPLED = 8
@@ -28,10 +29,11 @@ FINDINGS = (
 
 
 class Phrases(NamedTuple):
-    """vocabulary: sorted word hashes; windows: by length, the symbols of each window and its item."""
+    """vocabulary: sorted word hashes; windows: by length, the symbols of each distinct window, and
+    the items of window i from first[i] to first[i + 1]."""
 
     vocabulary: np.ndarray
-    windows: dict[int, tuple[np.ndarray, np.ndarray]]
+    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -112,53 +114,73 @@ class FMIndex:
 
 
 def cut_phrases(item_ids: list[int | None], texts: list[str | None], length: int) -> Phrases:
-    """Every window of so many consecutive words; an item of fewer words is one window."""
+    """Every window of so many consecutive words, each once; an item of fewer words is one window."""
     words = split_words(pa.array(texts, pa.string()))
     vocabulary, symbols = np.unique(words.hashes, return_inverse=True)
-    found: dict[int, list[tuple[np.ndarray, int]]] = {}
-    for item, begin, end in zip(item_ids, words.first, words.first[1:]):
-        width = min(length, int(end - begin))
-        if width:
-            windows = np.lib.stride_tricks.sliding_window_view(symbols[begin:end] + SEPARATOR + 1, width)
-            found.setdefault(width, []).extend((window, -1 if item is None else item) for window in windows)
-    return Phrases(
-        vocabulary,
-        {width: (np.array([w for w, _ in rows]), np.array([i for _, i in rows])) for width, rows in found.items()},
-    )
+    hashes, first = join_words(words, length)
+    item = np.repeat(np.arange(len(texts)), np.diff(first))
+    begin = words.first[item] + np.arange(len(hashes)) - first[item]
+    width = np.minimum(np.diff(words.first), length)[item]
+    ids = np.array([-1 if i is None else i for i in item_ids], np.int64)
+    windows = {}
+    for size in np.unique(width).tolist():
+        rows = np.flatnonzero(width == size)
+        _, one, window = np.unique(hashes[rows], return_index=True, return_inverse=True)
+        pairs = np.unique(np.stack([window, ids[item[rows]]], 1), axis=0)
+        spelled = symbols[begin[rows[one]][:, None] + np.arange(size)] + SEPARATOR + 1
+        windows[size] = spelled, np.searchsorted(pairs[:, 0], np.arange(len(one) + 1)), pairs[:, 1]
+    return Phrases(vocabulary, windows)
+
+
+def spread(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges from begin to end, one range after the other."""
+    many = end - begin
+    return np.repeat(begin - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
 class Findings(NamedTuple):
-    """Words by document; for each hit run of words its document and byte range; (document, item) pairs."""
+    """Words by document; for each hit run of words its document, first and last word, and byte range;
+    (document, item) pairs."""
 
     n_words: np.ndarray
     n_hit: np.ndarray
     run_document: np.ndarray
+    run_first: np.ndarray
+    run_last: np.ndarray
     run_start: np.ndarray
     run_end: np.ndarray
     pairs: np.ndarray
 
 
-def search_texts(texts: pa.Array, phrases: Phrases) -> Findings:
-    """Index the texts as one shard and look up all phrases."""
+def search_texts(texts: pa.Array, phrases: Phrases, earlier: pa.Array | None = None) -> Findings:
+    """Index the texts as one shard and look up all phrases. ``earlier`` has, for each text, what
+    other phrases have hit; both are put together."""
     words = split_words(texts)
     counts = np.diff(words.first)
-    hit = np.zeros(len(words.hashes), bool)
+    depth = np.zeros(len(words.hashes) + 1, np.int64)
     pairs = np.empty((0, 2), np.int64)
     document = words.documents()
+    if earlier is not None:
+        for number, known in enumerate(earlier.to_pylist()):
+            for run in known["runs"]:
+                depth[words.first[number] + run["first"]] += 1
+                depth[words.first[number] + run["last"] + 1] -= 1
+            pairs = np.concatenate([pairs, np.array([(number, item) for item in known["items"]], np.int64).reshape(-1, 2)])
+    hit = np.cumsum(depth[:-1]) > 0
     if phrases.windows and len(hit):
         places, symbols = _worth_indexing(words.hashes, document, phrases)
         if len(places):
-            index, found = FMIndex(symbols), []
-            for width, (windows, items) in phrases.windows.items():
+            index, found = FMIndex(symbols), [pairs]
+            for width, (windows, first, items) in phrases.windows.items():
                 low, high = index.search(windows)
-                many = high - low
-                rows = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-                at = places[index.locate(rows)]
+                at = places[index.locate(spread(low, high))]
                 depth = np.zeros(len(hit) + 1, np.int64)
                 np.add.at(depth, at, 1)
                 np.add.at(depth, at + width, -1)
                 hit |= np.cumsum(depth[:-1]) > 0
-                found.append(np.stack([document[at], np.repeat(items, many)], 1))
+                here = np.unique(np.stack([document[at], np.repeat(np.arange(len(windows)), high - low)], 1), axis=0)
+                begin, end = first[here[:, 1]], first[here[:, 1] + 1]
+                found.append(np.stack([np.repeat(here[:, 0], end - begin), items[spread(begin, end)]], 1))
             pairs = np.unique(np.concatenate(found), axis=0)
     edge = np.diff(np.where(hit, document + 1, 0), prepend=0, append=0) != 0
     begins = np.flatnonzero(edge[:-1] & hit)
@@ -167,6 +189,8 @@ def search_texts(texts: pa.Array, phrases: Phrases) -> Findings:
         counts,
         np.bincount(document[hit], minlength=len(counts)),
         document[begins],
+        begins - words.first[document[begins]],
+        ends - words.first[document[begins]],
         words.starts[begins] - words.offsets[document[begins]],
         words.ends[ends] - words.offsets[document[begins]],
         pairs,
@@ -193,34 +217,66 @@ def _worth_indexing(hashes: np.ndarray, document: np.ndarray, phrases: Phrases)
     return np.insert(places, gaps, -1), np.insert(symbols, gaps, SEPARATOR)
 
 
-def load_phrases(benchmark: DataFrame, length: int, most_bytes: int) -> Phrases:
-    """Bring the benchmark to the driver after checking its size: it is a stated, small phrase set."""
-    size = benchmark.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > most_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than {most_bytes}; search it in parts")
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").collect()
-    return cut_phrases([row[0] for row in rows], [row[1] for row in rows], length)
+def _listed(found: Findings, documents: int, begins: np.ndarray, ends: np.ndarray, names: tuple[str, str]) -> tuple[list, list]:
+    """The items and the hit runs of each document."""
+    items: list[list[int]] = [[] for _ in range(documents)]
+    for document, item in found.pairs[found.pairs[:, 1] >= 0].tolist():
+        items[document].append(item)
+    runs: list[list[dict]] = [[] for _ in range(documents)]
+    for document, *run in zip(found.run_document.tolist(), begins.tolist(), ends.tolist()):
+        runs[document].append(dict(zip(names, run)))
+    return items, runs
+
+
+def search_in_parts(documents: DataFrame, benchmark: DataFrame, length: int, part_bytes: int) -> tuple[DataFrame, Phrases, str | None]:
+    """Bring the benchmark to the tasks in parts of about so many bytes of text, chosen by a hash of the item.
+
+    Documents are searched for all parts but the last, and get a column with what was found. Returns
+    them with the last part's phrases and the column's name; with a single part there is none.
+    """
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, column = max(1, -(-size // part_bytes)), None
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        phrases = cut_phrases([row[0] for row in rows], [row[1] for row in rows], length)
+        if part == parts - 1:
+            return documents, phrases, column
+        if column is None:
+            column = "earlier_hits"
+            while column in documents.columns:
+                column += "_"
+            documents = documents.withColumn(column, F.expr(
+                "struct(cast(array() as array<struct<first: long, last: long>>) as runs, cast(array() as array<long>) as items)"))
+
+        def search(batches: Iterable[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
+            for block in in_blocks(batches):
+                at = block.schema.get_field_index(column)
+                found = search_texts(block.column("text").cast(pa.string()), phrases, block.column(at))
+                items, runs = _listed(found, block.num_rows, found.run_first, found.run_last, ("first", "last"))
+                known = pa.array([{"runs": r, "items": i} for r, i in zip(runs, items)], block.schema.field(at).type)
+                yield block.set_column(at, block.schema.field(at), known)
+
+        documents = materialise(documents.mapInArrow(search, documents.schema))
+    raise AssertionError("there is always a last part")
 
 
 def find_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, length: int = 10, most_bytes: int = 64 << 20
+    documents: DataFrame, benchmark: DataFrame, length: int = 10, part_bytes: int = 64 << 20
 ) -> DataFrame:
     """One row for each document: its words, the words inside any benchmark window, the items found.
 
     Null or empty texts have no words and no hits. An item without an id still marks words, but
-    isn't listed. removal_spans are merged runs of hit words as byte offsets into the UTF-8 text.
+    isn't listed. Repeated rows are searched each. removal_spans are merged runs of hit words as byte
+    offsets into the UTF-8 text. A benchmark of more than ``part_bytes`` is searched part by part.
     """
-    phrases = load_phrases(benchmark, length, most_bytes)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts, phrases, earlier = search_in_parts(texts, benchmark, length, part_bytes)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            found = search_texts(block.column("text"), phrases)
-            items: list[list[int]] = [[] for _ in range(block.num_rows)]
-            for document, item in found.pairs[found.pairs[:, 1] >= 0].tolist():
-                items[document].append(item)
-            spans: list[list[dict]] = [[] for _ in range(block.num_rows)]
-            for document, start, end in zip(found.run_document.tolist(), found.run_start.tolist(), found.run_end.tolist()):
-                spans[document].append({"start": start, "end": end})
+            found = search_texts(block.column("text"), phrases, block.column(earlier) if earlier else None)
+            items, spans = _listed(found, block.num_rows, found.run_start, found.run_end, ("start", "end"))
             digests = [hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest() for ids in items]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -236,27 +292,31 @@ def find_benchmark_passages(
                 ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "item_ids", "removal_spans"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, FINDINGS)
+    return texts.mapInArrow(search, FINDINGS)
 
 
 def cut_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, length: int = 10, most_bytes: int = 64 << 20
+    documents: DataFrame, benchmark: DataFrame, length: int = 10, part_bytes: int = 64 << 20
 ) -> DataFrame:
     """The documents without the runs of words that stand in benchmark windows.
 
     A document left without any word goes; all others keep every column, with n_chars counted anew
-    where it exists. Documents without hits come back unchanged, empty ones too.
+    where it exists. Documents without hits come back unchanged, empty and repeated ones too.
     """
-    phrases = load_phrases(benchmark, length, most_bytes)
+    schema = documents.schema
+    documents, phrases, earlier = search_in_parts(documents, benchmark, length, part_bytes)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            found = search_texts(block.column("text"), phrases)
+            found = search_texts(block.column("text"), phrases, block.column(earlier) if earlier else None)
+            block = block.drop_columns([earlier]) if earlier else block
             if len(found.run_document):
                 texts = block.column("text").to_pylist()
-                for document in np.unique(found.run_document):
+                begins = np.flatnonzero(np.diff(found.run_document, prepend=-1))
+                for begin, end in zip(begins, np.append(begins[1:], len(found.run_document))):
+                    document = found.run_document[begin]
                     text, kept, at = texts[document].encode(), [], 0
-                    for run in np.flatnonzero(found.run_document == document):
+                    for run in range(begin, end):
                         kept.append(text[at : found.run_start[run]])
                         at = found.run_end[run]
                     texts[document] = b"".join([*kept, text[at:]]).decode()
@@ -264,7 +324,7 @@ def cut_benchmark_passages(
                 block = block.filter(pa.array((found.n_hit == 0) | (found.n_hit < found.n_words)))
             yield block
 
-    return documents.mapInArrow(cut, documents.schema)
+    return documents.mapInArrow(cut, schema)
 
 
 def replace_texts(block: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:

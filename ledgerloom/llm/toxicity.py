@@ -9,6 +9,7 @@ hits inside exception phrases don't count, and the sum is set against the text's
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect
 from collections.abc import Iterable, Iterator, Mapping
 
 import ahocorasick
@@ -48,6 +49,18 @@ def fold_text(text: str) -> str:
     return f" {' '.join(text.lower().translate(_FOLDING).split())} "
 
 
+def _joined(ranges: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the ranges cover, in order."""
+    starts, ends = [], []
+    for start, end in sorted(ranges):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 class Lexicon:
     """Entries as folded text with their weights, and the curve from weight and length to a score."""
 
@@ -84,7 +97,8 @@ class Lexicon:
                 excepted.append((start, end))
         if not heaviest:
             return 0.0
-        total = sum(w for at, w in heaviest.items() if not any(a <= at < b for a, b in excepted))
+        starts, ends = _joined(excepted)
+        total = sum(w for at, w in heaviest.items() if not (before := bisect(starts, at)) or ends[before - 1] <= at)
         return total / (1 + np.log10(1 + folded.count(" ") / 100))
 
     def calibrate(self, burdens: np.ndarray, labels: np.ndarray) -> Lexicon:
@@ -109,16 +123,17 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries, labels = [], []
         for text, label in zip(block.column("text").to_pylist(), block.column("label").to_pylist()):
             words = set(fold_text(text or "").split())
-            found = [f" {w} " for w in words if len(w) <= 40] + list({f" {w[:n]}" for w in words for n in STEMS if len(w) > n})
+            found = [f" {w} " for w in words] + list({f" {w[:n]}" for w in words for n in STEMS if len(w) > n})
             entries += found
             labels += [int(label > 0)] * len(found)
         yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array(labels, pa.int32())], ["entry", "label"])
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, most_entries: int = 20_000) -> Lexicon:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexicon:
     """Weigh entries by how much likelier they are in toxic documents, among at most so many labelled ones.
 
-    An entry needs enough evidence (a likelihood ratio) not to be there by chance.
+    An entry needs enough evidence (a likelihood ratio) not to be there by chance, so the toxic
+    documents of the sample bound their number.
     """
     sample = labelled_sample(documents, labels, "toxic", most)
     totals = {int(row[0]): row[1] for row in sample.groupBy((F.col("label") > 0).cast("int")).count().collect()}
@@ -134,7 +149,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
             counted.where(bad >= LEAST_DOCUMENTS)
             .select("entry", odds.alias("odds"), evidence.alias("evidence"))
             .where((F.col("odds") >= LEAST_ODDS) & (F.col("evidence") >= LEAST_EVIDENCE))
-            .orderBy(F.desc("evidence"), "entry").limit(most_entries)
+            .orderBy("entry")
         )
         weights |= {row.entry: row.odds for row in chosen.collect()}
     lexicon = Lexicon(weights)
@@ -149,7 +164,8 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Every document's toxicity from 0 to 1; null and empty texts score as texts without hits."""
+    """Every document's toxicity from 0 to 1; null and empty texts score as texts without hits.
+    Repeated rows are scored each."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):

@@ -1,6 +1,10 @@
+import itertools
+import time
+
+import numpy as np
 import pytest
 
-from ledgerloom.llm.main_text import extract_main_text, fit_blocks, labelled_pages, main_text, read_blocks
+from ledgerloom.llm.main_text import BlockField, extract_main_text, fit_blocks, labelled_pages, main_text, read_blocks
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +40,26 @@ def test_odd_pages_have_defined_results(spark, field):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "<article><p>Só, this is one sentence.</article>"), (4, "u", "<script>x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 text"), field).collect()
     assert sorted((r.page_id, r.text, r.n_chars) for r in found) == [(1, "", 0), (2, "", 0), (3, "", 0), (4, "", 0), (4, "Só, this is one sentence.", 25)]
+
+
+@pytest.mark.parametrize("frame", ['html class="cookie-accepted"', 'body class="has-menu"', 'div id="with-header"', 'form id="aspnetForm"'])
+def test_the_article_stays_whatever_its_frame_is_called(field, frame):
+    article = "<article><h1>Tea</h1><p>Boil the water, then pour it over the leaves.</p><p>Drink it.</p></article>"
+    page = f"<{frame}><nav><a href=x>Home</a></nav>{article}<div class='comments'><p>First!</p></div><footer>Us</footer></{frame.split()[0]}>"
+    assert main_text(page, field) == "Tea\nBoil the water, then pour it over the leaves.\nDrink it."
+
+
+def test_decoding_finds_the_best_of_all_labellings():
+    model, random = BlockField(), np.random.default_rng(4)
+    for _ in range(30):
+        model.look, model.pair = random.normal(size=model.look.shape), random.normal(size=(2, 2))
+        features = random.integers(0, 2, (7, len(model.look)))
+        power = features @ model.look
+        worth = lambda labels: sum(power[i, label] for i, label in enumerate(labels)) + sum(model.pair[a, b] for a, b in zip(labels, labels[1:]))
+        assert model.decode(features) == list(max(itertools.product((0, 1), repeat=7), key=worth))
+
+
+def test_stray_tags_take_seconds():
+    began = time.monotonic()
+    assert len(read_blocks("<div>" * 100_000 + "x" + "</p></span>" * 100_000 + "<!" * 100_000)) == 1
+    assert time.monotonic() - began < 20

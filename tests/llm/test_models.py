@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,22 @@ def test_insults_are_found_through_disguise(spark):
     assert score_toxicity(documents, learn_lexicon(documents, labels.limit(0))).count() == 244
 
 
+def test_burden_equals_searching_for_every_entry():
+    rng = random.Random(5)
+    lexicon = Lexicon({" aba ": 2.0, " ab": 1.0, " ba ": 3.0}, exceptions=["ab ba", "ba aba", "b ab"])
+    for _ in range(300):
+        folded = fold_text(" ".join("".join(rng.choices("ab", k=rng.randint(1, 4))) for _ in range(rng.randint(0, 30))))
+        excepted = {i for phrase in lexicon.exceptions for at in range(len(folded)) if folded.startswith(phrase, at) for i in range(at, at + len(phrase) - 1)}
+        heaviest = [max([0.0, *(w for entry, w in lexicon.weights.items() if folded.startswith(entry, at))]) for at in range(len(folded)) if at not in excepted]
+        assert np.isclose(lexicon.burden(folded), sum(heaviest) / (1 + np.log10(1 + folded.count(" ") / 100)))
+
+
+def test_very_many_exception_phrases_take_seconds():
+    began = time.monotonic()
+    assert Lexicon({fold_text("trash"): 5.0}).burden("trash can " * 100_000 + "trash") > 0
+    assert time.monotonic() - began < 20
+
+
 def test_languages_are_told_apart_by_their_bytes(spark):
     write = lambda letters: lambda rng: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
     documents, _ = made_up_documents(spark, [write("abcdeéè"), write("wxyzкло")])

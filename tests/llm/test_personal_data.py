@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from ledgerloom.llm.personal_data import Field, SkipChainField, all_spans, find_personal_data, fit_field, passes_luhn, plain_spans, redact_documents, training_labels
 
@@ -74,3 +75,11 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert redacted.columns == documents.columns
     assert sorted(tuple(r)[:3] for r in redacted.collect()) == [(1, "write to [email], or [ip]!", 26), *rows[1:]]
     assert find_personal_data(documents.limit(0), fit_field(documents.limit(0))).count() == 0
+
+
+def test_very_long_texts_take_seconds():
+    texts = ["a.1@b.example.com " * 100_000, "0" * 100_000 + "7.1.1.1", f"{CARD} or 10.0.0.1, " * 30_000]  # invented addresses
+    model, began = SkipChainField(), time.monotonic()
+    addresses, zeros, mixed = all_spans(texts, model)
+    assert len(addresses) == 100_000 and zeros == [("ip", 0, 100_007, True)] and len(mixed) == 60_000
+    assert time.monotonic() - began < 60

@@ -1,11 +1,12 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 
-from ledgerloom.llm.phrase_index import FMIndex, cut_benchmark_passages, find_benchmark_passages
+from ledgerloom.llm.phrase_index import FMIndex, cut_benchmark_passages, cut_phrases, find_benchmark_passages, search_texts
 from ledgerloom.llm.words import split_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -67,6 +68,22 @@ def test_findings_equal_a_plain_search(spark):
     )
     got = {r[0]: tuple(r[1:6]) for r in found.collect()}
     assert got == brute_force(documents, items)
+    texts = spark.createDataFrame(documents, "doc_id long, text string").selectExpr("*", "1 earlier_hits")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    in_parts = find_benchmark_passages(texts, benchmark, part_bytes=300)
+    assert sorted(map(tuple, in_parts.collect())) == sorted(map(tuple, found.collect()))
+    whole, parted = (cut_benchmark_passages(texts, benchmark, part_bytes=size) for size in (1 << 20, 300))
+    assert parted.columns == texts.columns and sorted(map(repr, parted.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_a_word_repeated_very_often_takes_seconds():
+    item = "again " * 100_000
+    phrases = cut_phrases([1, 2, 3], [item, item, "again"], 10)
+    began = time.monotonic()
+    found = search_texts(pa.array([item, "other", item + "end"]), phrases)
+    assert found.n_hit.tolist() == [100_000, 0, 100_000]
+    assert found.pairs.tolist() == [[d, i] for d in (0, 2) for i in (1, 2, 3)]
+    assert time.monotonic() - began < 30
 
 
 def test_cutting_leaves_clean_text_alone(spark):
