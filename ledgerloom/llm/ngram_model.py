@@ -25,6 +25,9 @@ BLOCK_TEXT = 12 << 20
 SHARD_TOKENS = 4_000_000
 END = np.uint64(1)
 PRIOR = 20.0
+STRETCH = 4096
+OPEN_CONTEXTS = 1 << 16
+NO_ID = np.iinfo(np.int64).min
 BLOCK = "block long, doc_ids binary, lengths binary, trains binary, vocabulary binary, tokens binary, n_tokens long, n_training long"
 
 
@@ -48,13 +51,21 @@ class EliasFano:
         steps = np.zeros((top >> self.shift if self.shift else 0) + len(values) + 1, bool)
         steps[self._high(values) + np.arange(len(values))] = True
         self.high = np.packbits(steps)
+        # How many values begin before each stretch of the upper bits.
+        self.before = np.append(0, np.cumsum(np.add.reduceat(np.bitwise_count(self.high), np.arange(0, len(self.high), STRETCH), dtype=np.int64)))
 
     def _high(self, values: np.ndarray) -> np.ndarray:
         return (values >> np.uint64(self.shift)).astype(np.int64) if self.shift else np.zeros(len(values), np.int64)
 
-    def decode(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(self.high)) - np.arange(self.size)
-        return (ones.astype(np.uint64) << np.uint64(self.shift)) | self.low
+    def decode(self, begin: int = 0, end: int | None = None) -> np.ndarray:
+        """The values from one number to another; only their stretch of bits is unpacked."""
+        end = self.size if end is None else end
+        if begin == end:
+            return np.empty(0, np.uint64)
+        first, last = np.searchsorted(self.before, [begin, end - 1], "right") - 1
+        ones = np.flatnonzero(np.unpackbits(self.high[first * STRETCH : (last + 1) * STRETCH])) + first * STRETCH * 8
+        ones = ones[begin - self.before[first] : end - self.before[first]] - np.arange(begin, end)
+        return (ones.astype(np.uint64) << np.uint64(self.shift)) | self.low[begin:end]
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -106,17 +117,30 @@ class PairTrie:
         self.contexts, self.pointers.low, self.pointers.high, self.followers.low, self.followers.high, self.counts = levels
 
     def look_up(self, contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
-        """Quantised counts of many pairs at once; zero for pairs that it hasn't."""
+        """Quantised counts of many pairs at once; zero for pairs that it hasn't. The levels stay
+        packed: they are opened for some contexts at a time."""
+        codes = np.zeros(len(contexts), np.uint16)
         if not len(self.contexts):
-            return np.zeros(len(contexts), np.uint16)
-        bounds, rising = self.pointers.decode().astype(np.int64), self.followers.decode()
+            return codes
         at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
-        lasts = rising[bounds[1:] - 1]
-        base = np.concatenate([[0], lasts[:-1] + np.uint64(1)]).astype(np.uint64)[at]
-        wanted = base + followers
-        successor = np.minimum(np.searchsorted(rising, wanted), len(rising) - 1)
-        found = (self.contexts[at] == contexts) & (rising[successor] == wanted) & (successor < bounds[at + 1])
-        return np.where(found, self.counts[successor], 0).astype(np.uint16)
+        order = np.argsort(at, kind="stable")
+        order = order[self.contexts[at[order]] == contexts[order]]
+        for low in range(0, len(self.contexts), OPEN_CONTEXTS):
+            high = min(low + OPEN_CONTEXTS, len(self.contexts))
+            asked = order[slice(*np.searchsorted(at[order], [low, high]))]
+            if not len(asked):
+                continue
+            bounds = self.pointers.decode(low, high + 1).astype(np.int64)
+            begin = bounds[0] - (low > 0)  # the value before tells where the first context's followers start
+            rising = self.followers.decode(begin, bounds[-1])
+            base = np.zeros(high - low, np.uint64)
+            base[low == 0 :] = rising[bounds[low == 0 : -1] - 1 - begin] + np.uint64(1)
+            context = at[asked] - low
+            wanted = base[context] + followers[asked]
+            successor = np.minimum(np.searchsorted(rising, wanted), len(rising) - 1)
+            found = (rising[successor] == wanted) & (successor + begin < bounds[context + 1])
+            codes[asked[found]] = self.counts[successor[found] + begin]
+        return codes
 
 
 def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +152,7 @@ def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.insert(words.hashes, words.first[1:], END)
         vocabulary, tokens = np.unique(hashes, return_inverse=True)
         trains = block.column("trains").to_numpy(zero_copy_only=False).astype(bool)
-        columns = [block.column("doc_id").to_numpy().tobytes(), lengths.tobytes(), trains.tobytes(), vocabulary.tobytes(), _pack(tokens.astype(np.uint32))]
+        columns = [block.column("doc_id").fill_null(NO_ID).to_numpy().tobytes(), lengths.tobytes(), trains.tobytes(), vocabulary.tobytes(), _pack(tokens.astype(np.uint32))]
         yield pa.RecordBatch.from_arrays(
             [pa.array([number]), *(pa.array([column], pa.binary()) for column in columns), pa.array([len(tokens)]), pa.array([int(lengths[trains].sum())])],
             [name.split()[0] for name in BLOCK.split(", ")],
@@ -236,7 +260,7 @@ def _score(shards: int, training: int, known: int):
             starts = np.cumsum(block.lengths) - block.lengths
             sums = [np.add.reduceat(part, starts) for part in ((counts[block.tokens] > 0).astype(np.int64), base, np.log10(chance))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block.doc_ids), pa.array(block.lengths), pa.array(sums[0]), pa.array(np.full(len(starts), training)), pa.array(sums[1]), pa.array(sums[2])],
+                [pa.array(block.doc_ids, mask=block.doc_ids == NO_ID), pa.array(block.lengths), pa.array(sums[0]), pa.array(np.full(len(starts), training)), pa.array(sums[1]), pa.array(sums[2])],
                 ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
@@ -249,6 +273,7 @@ def score_texts(documents: DataFrame, trains: Column) -> DataFrame:
     Words are runs without white space, A-Z taken as a-z, and each text has an end token more; null
     counts as empty. The base is add-one smoothed word frequency. The model mixes a pair's frequency
     with the base as a prior of PRIOR tokens. With no training documents all words are unknown.
+    Repeated rows and rows without an id are scored each, and count in training like any other.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(trains, F.lit(False)).alias("trains"))
     blocks = materialise(texts.mapInArrow(_read_blocks, BLOCK))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.language import fit_languages, identify_languages
-from ledgerloom.llm.neighbours import nearest_vectors
+from ledgerloom.llm.neighbours import BitCodes, nearest_vectors
 from ledgerloom.llm.quality import fit_quality, measure_passages, score_quality
 from ledgerloom.llm.toxicity import Lexicon, fold_text, learn_lexicon, score_toxicity
 
@@ -72,6 +72,20 @@ def test_languages_are_told_apart_by_their_bytes(spark):
     assert {r.lang_pred for r in identify_languages(documents, fit_languages(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_codes_spare_most_comparisons():
+    vectors = np.random.default_rng(7).normal(size=(3000, 64))
+    vectors[0] = vectors[1]
+    codes, units = BitCodes(vectors), vectors / np.sqrt((vectors**2).sum(1))[:, None]
+    compared = found = 0
+    for query, estimate in enumerate(codes.estimate(units[:60])):
+        chosen = codes.worth_comparing(estimate, np.arange(3000) != query, 5)
+        cosines = units @ units[query]
+        cosines[query] = -2
+        compared += len(chosen)
+        found += len(set(np.argsort(-cosines)[:5]) & set(chosen))
+    assert compared < 0.5 * 60 * 3000 and found >= 0.9 * 300
+
+
 def test_nearest_vectors_equal_all_comparisons(spark, monkeypatch):
     from ledgerloom.llm import neighbours
 
@@ -80,7 +94,8 @@ def test_nearest_vectors_equal_all_comparisons(spark, monkeypatch):
     vectors = np.random.default_rng(3).normal(size=(600, 24)).astype(np.float32)
     vectors[300:340] = vectors[7]
     odd = [(700, None), (750, [0.0] * 24), (800, [float("nan")] * 24), (850, [None] * 24), (900, [1.0, 2.0]), (950, [])]
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<float>")
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:40] + odd + [(None, rows[0][1])], "vec_id long, embedding array<float>")
     found = nearest_vectors(table, F.col("vec_id") % 10 == 0).collect()
     exact, norms, ids = vectors.astype(float), np.sqrt((vectors.astype(float) ** 2).sum(1)), np.arange(600)
     right = 0
@@ -91,5 +106,5 @@ def test_nearest_vectors_equal_all_comparisons(spark, monkeypatch):
         rows = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
         assert np.allclose([r[2] for r in rows], cosines[wanted], atol=1e-12)
         right += [r[1] for r in rows] == wanted.tolist()
-    assert right >= 54 and {r.query_id for r in found} == set(range(0, 600, 10))
+    assert right >= 58 and len(found) == 300 and {r.query_id for r in found} == set(range(0, 600, 10))
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import ngram_model
@@ -15,6 +16,8 @@ def test_rising_sequences_come_back():
     for top, size in ((1, 1), (50, 400), (1 << 20, 300), (1 << 45, 1000), (1 << 62, 3)):
         values = np.sort(rng.integers(0, top, size)).astype(np.uint64)
         assert (EliasFano(values).decode() == values).all()
+        for begin, end in ((0, size // 2), (size // 3, size), (size // 2, size // 2 + 1)):
+            assert (EliasFano(values).decode(begin, end) == values[begin:end]).all()
     assert len(EliasFano(np.empty(0, np.uint64)).decode()) == 0
 
 
@@ -30,7 +33,10 @@ def test_counts_of_many_millions_are_not_cut():
     assert np.allclose(restore(unpack_codes(pack_codes(codes), 7)), [*counts, 0], rtol=0.03)
 
 
-def test_trie_finds_each_pair_and_no_other():
+@pytest.mark.parametrize("contexts_at_once", [1, 7, 1000])
+def test_trie_finds_each_pair_and_no_other(monkeypatch, contexts_at_once):
+    monkeypatch.setattr(ngram_model, "OPEN_CONTEXTS", contexts_at_once)
+    monkeypatch.setattr(ngram_model, "STRETCH", 3)
     rng = np.random.default_rng(4)
     pairs = sorted({(int(a), int(b)) for a, b in rng.integers(0, 60, (700, 2))})
     kept, contexts, followers = set(pairs[::2]), *np.array(pairs, np.uint64).T
@@ -59,7 +65,7 @@ def brute_force(rows):
 def test_scores_equal_plain_counting(spark, monkeypatch):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(["The", "the", "of", "réd", "a,", "b\tc", "new", f"w{i}"], k=rng.randrange(40))), i % 7 != 2) for i in range(150)]
-    rows += [(500, None, True), (501, "", False), (502, "\n", None), (503, "unseen words", False)]
+    rows += [(500, None, True), (501, "", False), (502, "\n", None), (503, "unseen words", False), (None, "the new", False)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, used boolean").repartition(4)
     for shard_tokens in (10**6, 300):
         monkeypatch.setattr(ngram_model, "SHARD_TOKENS", shard_tokens)
