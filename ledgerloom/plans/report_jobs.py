@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import corrections
+from ..functions.text import normalise_name
+from ..operators import balances, corrections
 from ..operators import matching as mt
+from ..operators.cleaning import CLEANING_COLUMNS
 from ..operators.materialise import materialise
-from ..operators.refusals import refused_sheets
+from ..operators.refusals import refused_sheets, usable_rows
 from ..session import checkpoint_dir
 from ..sources import tables
 from ..streaming.landing import write_audit
@@ -23,6 +25,30 @@ def _money(of_closings: bool) -> Column:
     return F.sum(F.when(wanted, F.col("amount")).otherwise(0)).cast("decimal(28,2)")
 
 
+def _patient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines under the names that they resolve to, kept for reports that read them more than once."""
+    lines = tables.normalised_lines(tables.ledger_lines(spark, data_dir, ["clinic_id", "txn_date", "name", "amount"]))
+    return materialise(mt.resolve_lines(materialise(lines)).withColumn("name", F.col("resolved_name")).drop("resolved_name"))
+
+
+def late_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills left unpaid on their day, each with a payment of the same amount from another day."""
+    return balances.late_payment_links(_patient_lines(spark, data_dir))
+
+
+def overdue_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills still owed after payments have settled the oldest ones, with their age."""
+    return balances.overdue_bills(_patient_lines(spark, data_dir))
+
+
+def closing_account_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing by clinic, month and closing account, with the part for which no money came in."""
+    rows = tables.sheet_rows(spark, data_dir)
+    lines = sheet_lines(usable_rows(rows, CLEANING_COLUMNS)).withColumns(
+        {"name": F.col("resolved_name"), "account": normalise_name(F.col("account"))})
+    return balances.account_revenue(lines.join(rows.select("batch_id", "clinic_id").distinct(), "batch_id"))
+
+
 def patient_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients who owe a clinic money, or have credit, over all its dates and months."""
     lines = tables.normalised_lines(tables.ledger_lines(spark, data_dir, ["clinic_id", "txn_date", "name", "amount"]))

@@ -1,7 +1,6 @@
 """Block-matching ratio, the same-person rule and the exactness of the candidate bounds."""
 
 import random
-import re
 
 import pytest
 from hypothesis import given, settings
@@ -91,4 +90,4 @@ def test_match_key_native_equals_python(spark):
     names = ["Ny. Sári", "  m.  arvan ", "O'NEIL", "by. ny. siti", "x y", "123"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(match_key(F.upper(F.col("n")))).collect()]
-    assert got == [re.sub(r"[^A-Z\s]", "", n.upper()).strip() for n in names]
+    assert got == ["NY SRI", "M  ARVAN", "ONEIL", "BY NY SITI", "X\u00a0Y", ""]
