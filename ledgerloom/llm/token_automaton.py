@@ -1,81 +1,98 @@
-"""Byte-pair encoding by a deterministic automaton over tokens, and decoding from its arc labels.
-
-The automaton accepts exactly the token sequences that the merges produce. It starts with one arc
-for every symbol. Each merge of u and v adds a gadget: an arc for the merged token wherever u and
-then v could be read, while v may no longer follow u. A state is thus known by the last token read,
-and whether a token may follow it depends only on the merges along their touching edges. The gadgets
-are applied in merge order when an arc is first asked for, and the arc is kept in the table.
-A word has one accepted path, which is read from left to right.
+"""Byte-pair encoding by a deterministic automaton over letters, and decoding from its arc labels.
+
+Merges decide which token may follow which: a merge of u and v lets the merged token be read wherever
+u and then v could be, while v may no longer follow u. Adding this gadget for every merge, in order,
+leaves exactly one path of tokens for each beginning of a word. The automaton reads a word letter by
+letter. Its state holds the last token of what was read so far, and the tokens that are half read, each
+with the token before it. States and their rows of the transition table are made when they are first
+reached and then looked up; beginnings that words share are thus worked out once.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerloom.llm.words import in_blocks
 
-KEPT_PIECES = 700_000
-DEEPEST = 100
+KEPT_BYTES = 48 << 20
+KEPT_STATES = 150_000
 NEVER = 1 << 40
 ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte: itself, or else the next free one from 256."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+class State:
+    """What was read ends with ``token``, made of ``length`` letters; ``open`` holds every token that
+    may be half read, as the token before it and its letters so far. ``row`` leads on by letter."""
+
+    __slots__ = ("token", "length", "open", "row")
+
+    def __init__(self, token: int, length: int, half_read: tuple[tuple[int, str], ...]):
+        self.token, self.length, self.open = token, length, half_read
+        self.row: dict[str, State] = {}
 
 
 class TokenAutomaton:
-    """Built from a tokenizers file that holds a BPE model with a word-end suffix."""
+    """Built from a tokenizers file that holds a BPE model with a word-end suffix.
+
+    The file's own rules fold texts and split them into words, so characters of any Unicode version
+    count as they do in the library.
+    """
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
         model = parts["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.suffix: str = model["end_of_word_suffix"]
+        ids: dict[str, int] = model["vocab"]
+        suffix: str = model["end_of_word_suffix"]
         self.added = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        split = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pattern: str = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
-        self.letters = byte_letters()
-        size = max(*self.ids.values(), *self.added.values()) + 1
+        self.rules = json.dumps(parts | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
+        size = max(*ids.values(), *self.added.values()) + 1
         self.labels = [""] * size
-        for text, number in [*self.ids.items(), *self.added.items()]:
+        for text, number in [*ids.items(), *self.added.items()]:
             self.labels[number] = text
         self.rank: dict[tuple[int, int], int] = {}
         self.born, self.left, self.right = [-1] * size, [-1] * size, [-1] * size
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.readable = bytearray(b"\1" * size)
+        readable = bytearray(b"\1" * size)
         for order, merge in enumerate(model["merges"]):
             one, other = merge if isinstance(merge, list) else merge.split(" ")
-            pair = self.ids[one], self.ids[other]
-            whole = self.ids[one + other]
-            self.readable[whole] = self.readable[pair[0]] and self.readable[pair[1]] and self._may_follow(*pair)
+            pair = ids[one], ids[other]
+            whole = ids[one + other]
+            readable[whole] = readable[pair[0]] and readable[pair[1]] and self._may_follow(*pair)
             self.rank[pair] = order
             self.born[whole], (self.left[whole], self.right[whole]) = order, pair
-        readable = {text: number for text, number in self.ids.items() if self.readable[number]}
-        self.final = {text.removesuffix(self.suffix): number for text, number in readable.items() if text.endswith(self.suffix)}
-        self.inner = {text: number for text, number in readable.items() if not text.endswith(self.suffix)}
-        self.longest = max(map(len, readable))
+        kept = {text: number for text, number in ids.items() if readable[number]}
+        self.final = {text.removesuffix(suffix): number for text, number in kept.items() if text.endswith(suffix)}
+        self.inner = {text: number for text, number in kept.items() if not text.endswith(suffix)}
         self._ready()
 
     def _ready(self) -> None:
-        self.find = regex.compile(self.pattern).findall
+        rules = Tokenizer.from_str(self.rules)
+        self.fold, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")").split if self.added else None
-        self.pieces: dict[str, bytes] = {}
+        self.beginnings = {text[:end] for text in (*self.inner, *self.final) for end in range(1, len(text) + 1)}
         self.packed = [number.to_bytes(4, "little") for number in range(len(self.labels))]
+        self._forget_words()
+        self._forget_states()
+
+    def _forget_words(self) -> None:
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.held = 0
+
+    def _forget_states(self) -> None:
+        self.start = State(-1, 0, ((-1, ""),))
+        self.states: dict[tuple, State] = {}
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("find", "cut", "pieces", "packed")}
+        made = ("fold", "split", "cut", "beginnings", "packed", "pieces", "words", "held", "start", "states")
+        return {k: v for k, v in self.__dict__.items() if k not in made}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
@@ -96,65 +113,62 @@ class TokenAutomaton:
             taken, edge = born[edge], self.right[edge]
         return True
 
-    def encode_word(self, word: str) -> bytes:
-        """Read the word's one accepted path; states of its beginnings are worked out as they are needed."""
-        letters = "".join([self.letters[b] for b in word.encode()])
-        size = len(letters)
-        last, begin = [-1] * (size + 1), [0] * (size + 1)
-        if size > DEEPEST:
-            for end in range(1, size):
-                self._read(letters, end, self.inner, last, begin)
-        self._read(letters, size, self.final, last, begin)
-        path, end = [], size
+    def _complete(self, half_read: Iterable[tuple[int, str]], tokens: dict[str, int]) -> tuple[int, int]:
+        """The one token that is now read to its end and may follow the token before it, with its length."""
+        for before, letters in half_read:
+            token = tokens.get(letters)
+            if token is not None and (before < 0 or self._may_follow(before, token)):
+                return token, len(letters)
+        raise ValueError(f"the tokenizer has no token for a part of {half_read!r}")
+
+    def _step(self, state: State, letter: str) -> State:
+        """Fill a cell of the transition table."""
+        longer = [(before, letters + letter) for before, letters in state.open if letters + letter in self.beginnings]
+        token, length = self._complete(longer, self.inner)
+        half_read = (*longer, (token, ""))
+        reached = self.states.get(half_read)
+        if reached is None:
+            reached = self.states[half_read] = State(token, length, half_read)
+        state.row[letter] = reached
+        return reached
+
+    def encode_word(self, letters: str) -> bytes:
+        """Read all letters but the last, end the word with it, and follow the tokens back to the start.
+        letters stand for the bytes of the word."""
+        if len(self.states) > KEPT_STATES:
+            self._forget_states()
+        state = self.start
+        path = [state]
+        for letter in letters[:-1]:
+            state = state.row.get(letter) or self._step(state, letter)
+            path.append(state)
+        token, length = self._complete([(before, begun + letters[-1]) for before, begun in state.open], self.final)
+        tokens, end = [self.packed[token]], len(letters) - length
         while end:
-            path.append(self.packed[last[end]])
-            end = begin[end]
-        return b"".join(reversed(path))
-
-    def _read(self, letters: str, end: int, ids: dict[str, int], last: list[int], begin: list[int]) -> int:
-        """The last token of letters[:end]: of those that end here, the one that may follow what stands before."""
-        arcs = self.arcs
-        for start in range(max(0, end - self.longest), end):
-            token = ids.get(letters[start:end])
-            if token is None:
-                continue
-            if start:
-                state = last[start]
-                if state < 0:
-                    state = self._read(letters, start, self.inner, last, begin)
-                allowed = arcs.get((state, token))
-                if allowed is None:
-                    allowed = arcs[state, token] = self._may_follow(state, token)
-                if not allowed:
-                    continue
-            last[end], begin[end] = token, start
-            return token
-        raise ValueError(f"the tokenizer has no token for a part of {letters!r}")
+            state = path[end]
+            tokens.append(self.packed[state.token])
+            end -= state.length
+        self.words[letters] = ids = b"".join(reversed(tokens))
+        self.held += len(letters) + len(ids)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian 32-bit numbers."""
         if self.cut and any(mark in text for mark in self.added):
             return b"".join(self.packed[self.added[part]] if part in self.added else self.encode(part) for part in self.cut(text))
         pieces = text.replace("\n", " ").split(" ")
-        known = self.pieces
         try:
-            return b"".join([known[piece] for piece in pieces])
+            return b"".join([self.pieces[piece] for piece in pieces])
         except KeyError:
-            if len(known) > KEPT_PIECES:
-                known.clear()
+            if self.held > KEPT_BYTES:
+                self._forget_words()
+            known, words = self.pieces, self.words
             for piece in set(pieces):
                 if piece not in known:
-                    known[piece] = self._encode_piece(piece)
+                    known[piece] = ids = b"".join([words.get(word) or self.encode_word(word) for word, _ in self.split(self.fold(piece))])
+                    self.held += len(piece) + len(ids)
             return b"".join([known[piece] for piece in pieces])
 
-    def _encode_piece(self, piece: str) -> bytes:
-        """A piece between spaces holds whole words: fold it, split it and encode each."""
-        piece = normalize("NFC", piece).replace("Σ", "σ").lower()
-        found = self.find(piece)
-        if len(found) == 1:
-            return self.encode_word(found[0])
-        return b"".join([self.pieces.get(word) or self.encode_word(word) for word in found])
-
     def decode(self, ids: bytes) -> str:
         labels = self.labels
         return " ".join([labels[number] for number in np.frombuffer(ids, "<u4").tolist()])

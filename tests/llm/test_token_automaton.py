@@ -1,10 +1,12 @@
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerloom.llm import token_automaton
 from ledgerloom.llm.token_automaton import TokenAutomaton, encode_documents
 
 
@@ -28,6 +30,22 @@ def test_ids_and_text_equal_the_library(path):
         assert automaton.decode(automaton.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_counts_as_in_the_library(path):
+    library, automaton = Tokenizer.from_file(path), TokenAutomaton(open(path, encoding="utf-8").read())
+    recent = [c for c in range(0x20000) if unicodedata.category(chr(c)) == "Cn"]
+    marks = [f"a{chr(c)}b 1{chr(c)}!{chr(c)}" for c in [*range(0, 0xD800, 5), *recent]]
+    for text, expected in zip(marks, library.encode_batch(marks, add_special_tokens=False)):
+        assert np.frombuffer(automaton.encode(text), "<u4").tolist() == expected.ids, ascii(text)
+
+
+def test_forgetting_states_and_words_changes_nothing(path, monkeypatch):
+    definition = open(path, encoding="utf-8").read()
+    expected = list(map(TokenAutomaton(definition).encode, texts()))
+    monkeypatch.setattr(token_automaton, "KEPT_STATES", 5)
+    monkeypatch.setattr(token_automaton, "KEPT_BYTES", 50)
+    assert list(map(TokenAutomaton(definition).encode, texts())) == expected
+
+
 def test_every_row_is_encoded(spark, path):
     rows = [(1, "Hello there", 1), (2, None, 2), (3, "", 3), (1, "Hello there", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, ids int")
