@@ -1,6 +1,7 @@
-"""Bills and payments set against each other beyond a single day.
+"""Bills and payments set against each other beyond exact matches of a day.
 
-All functions take ledger lines whose ``name`` is the resolved one and whose missing amounts are 0.
+All functions take ledger lines whose missing amounts are 0. But for ``misassigned_payments``, their
+``name`` is the resolved one.
 """
 
 from __future__ import annotations
@@ -62,3 +63,24 @@ def account_revenue(lines: DataFrame) -> DataFrame:
     total = lambda which: F.coalesce(F.sum(F.when(which, F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
     return bills.groupBy("clinic_id", F.trunc("txn_date", "month").alias("month"), "account").agg(
         F.count(F.lit(1)).alias("bills"), total(F.lit(True)).alias("billed"), total(F.col("is_unpaid")).alias("unpaid"))
+
+
+def misassigned_payments(lines: DataFrame, same_person: DataFrame) -> DataFrame:
+    """Payments whose resolved name has no bill of their amount that day, while another candidate has.
+
+    ``lines`` have their own names; ``same_person`` are their pairs from ``matching.same_person_pairs``.
+    Equal payments under one name are judged once, then joined back to their lines.
+    """
+    day = ["batch_id", "txn_date"]
+    resolved = same_person.groupBy(*day, "movement_name").agg(
+        F.min(F.struct("first_row", "closing_name"))["closing_name"].alias("resolved_name"), F.count(F.lit(1)).alias("candidate_names"))
+    bills = lines.where(F.expr(BILL)).groupBy(*day, F.col("name").alias("closing_name"), "amount").agg(F.min("row_no").alias("bill_row"))
+    payments = lines.where(F.expr(PAYMENT) & F.col("txn_date").isNotNull()).withColumnRenamed("name", "movement_name")
+    wrong = (payments.select(*day, "movement_name", "amount").distinct()
+             .join(same_person.select(*day, "movement_name", "closing_name"), [*day, "movement_name"])
+             .join(bills, [*day, "closing_name", "amount"]).join(resolved, [*day, "movement_name"])
+             .groupBy(*day, "movement_name", "amount", "resolved_name", "candidate_names")
+             .agg(F.min(F.struct("bill_row", "closing_name"))["closing_name"].alias("suggested_name"),
+                  F.bool_or(F.col("closing_name") == F.col("resolved_name")).alias("fits")).where("not fits"))
+    return payments.join(wrong, [*day, "movement_name", "amount"]).select(
+        "batch_id", "source", "row_no", "txn_date", "amount", "resolved_name", "suggested_name", "candidate_names")

@@ -12,11 +12,11 @@ from ..operators import balances, corrections
 from ..operators import matching as mt
 from ..operators.cleaning import CLEANING_COLUMNS
 from ..operators.materialise import materialise
-from ..operators.refusals import refused_sheets, usable_rows
+from ..operators.refusals import first_closes, refused_sheets, usable_rows
 from ..session import checkpoint_dir
 from ..sources import tables
 from ..streaming.landing import write_audit
-from .sheet_jobs import label_lines, sheet_lines
+from .sheet_jobs import label_lines, sheet_audit, sheet_lines
 
 
 def _money(of_closings: bool) -> Column:
@@ -36,6 +36,12 @@ def late_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.late_payment_links(_patient_lines(spark, data_dir))
 
 
+def misassigned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments given to one patient though a similarly named one has a bill of exactly that amount."""
+    lines = materialise(tables.normalised_lines(tables.ledger_lines(spark, data_dir, ["txn_date", "name", "amount"])))
+    return balances.misassigned_payments(lines, materialise(mt.same_person_pairs(lines)))
+
+
 def overdue_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills still owed after payments have settled the oldest ones, with their age."""
     return balances.overdue_bills(_patient_lines(spark, data_dir))
@@ -91,6 +97,27 @@ def close_month(rows: DataFrame, out_dir: str) -> DataFrame:
         F.when(~F.col("refused"), F.coalesce(c, F.lit(0).cast(joined.schema[c].dataType))).alias(c) for c in totals])
 
 
+def compare_closes(rows: DataFrame) -> DataFrame:
+    """Audit outcomes that differ between a batch's first close and now.
+
+    A batch first closes when all four sheets are there and sound. Only batches that got an upload
+    after that are audited, both as they stood then and as they stand now, in one run. A batch that
+    is refused by now has no current audit rows.
+    """
+    reopened = materialise(first_closes(rows).where("changed_at > closed_at").select("batch_id", "closed_at"))
+    then, now = F.when(F.col("landed_at") <= F.col("closed_at"), "T"), F.lit("N")
+    states = rows.join(reopened, "batch_id").withColumn("state", F.explode(F.array_compact(F.array(then, now))))
+    audit = sheet_audit(states.withColumn("batch_id", F.concat("state", "batch_id")).drop("state", "closed_at"))
+    count = lambda state: F.count_if(F.substring("batch_id", 1, 1) == state)
+    return audit.groupBy(F.expr("substring(batch_id, 2)").alias("batch_id"), "txn_date", "name", "rule_id").agg(
+        count("T").alias("first_rows"), count("N").alias("current_rows")).where("first_rows <> current_rows")
+
+
+def restated_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit outcomes of closed months that later uploads overturned."""
+    return compare_closes(tables.sheet_rows(spark, data_dir))
+
+
 def monthly_close_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the month from unchecked sheets; the tables go to the shared checkpoint folder."""
     rows = tables.read_table(spark, data_dir, "intake_rows")

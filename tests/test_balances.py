@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom.operators.balances import account_revenue, late_payment_links, overdue_bills
-from ledgerloom.plans import report_jobs
+from ledgerloom.operators.balances import account_revenue, late_payment_links, misassigned_payments, overdue_bills
+from ledgerloom.operators.matching import same_person_pairs
+from ledgerloom.plans import matching_jobs, report_jobs
+from ledgerloom.sources import tables
 
 LATEST = date(9999, 12, 31)
 
@@ -66,3 +68,36 @@ def test_account_revenue_covers_every_closing_line(spark, data_root):
     found = report_jobs.closing_account_revenue(spark, f"{data_root}/sf0.001").collect()
     assert found and all(r.unpaid >= 0 and r.bills > 0 for r in found)
     assert len({(r.clinic_id, r.month, r.account) for r in found}) == len(found)
+
+
+def test_misassigned_payments_equal_a_plain_search(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    lines = tables.normalised_lines(tables.ledger_lines(spark, folder, ["txn_date", "name", "amount"])).collect()
+    pairs, bills = defaultdict(set), defaultdict(list)
+    for r in matching_jobs.same_person_pairs(spark, folder).collect():
+        pairs[r.batch_id, r.txn_date, r.movement_name].add(r.closing_name)
+    for r in lines:
+        if r.source == "CL":
+            bills[r.batch_id, r.txn_date].append((r.row_no, r.name, r.amount))
+    want = {}
+    for r in lines:
+        if r.source == "CL" or not r.txn_date or r.amount <= 0:
+            continue
+        names = pairs[r.batch_id, r.txn_date, r.name]
+        candidates = sorted(bill for bill in bills[r.batch_id, r.txn_date] if bill[1] in names)
+        fits = [name for _, name, amount in candidates if amount == r.amount]
+        if fits and candidates[0][1] not in fits:
+            want[r.batch_id, r.source, r.row_no] = candidates[0][1], fits[0], len(names)
+    got = report_jobs.misassigned_payments(spark, folder).collect()
+    assert {(r.batch_id, r.source, r.row_no): (r.resolved_name, r.suggested_name, r.candidate_names) for r in got} == want
+    assert len(got) == len(want)
+
+
+def test_a_payment_is_offered_to_the_patient_with_that_bill(spark):
+    day = date(2026, 5, 4)
+    lines = [("b", "CL", 1, day, "SITI AMINAH", 10), ("b", "CL", 2, day, "SITI AMINA", 25), ("b", "CL", 3, day, "SITI AMINI", 25),
+             ("b", "TF", 1, day, "SITI AMINAH", 25), ("b", "TF", 2, day, "SITI AMINAH", 25), ("b", "TO", 1, day, "SITI AMINAH", 10), ("b", "AK", 1, day, "SITI AMINAH", 7), ("b", "AK", 2, None, "SITI AMINAH", 25)]
+    lines = spark.createDataFrame(lines, "batch_id string, source string, row_no long, txn_date date, name string, amount int")
+    got = misassigned_payments(lines, same_person_pairs(lines)).collect()
+    assert sorted((r.source, r.row_no, r.resolved_name, r.suggested_name, r.candidate_names) for r in got) == [
+        ("TF", 1, "SITI AMINAH", "SITI AMINA", 3), ("TF", 2, "SITI AMINAH", "SITI AMINA", 3)]

@@ -4,6 +4,7 @@ import datetime
 from collections import Counter, defaultdict
 
 from ledgerloom.operators.corrections import unreadable_cells, upload_corrections
+from ledgerloom.operators.refusals import first_closes
 from ledgerloom.plans import matching_jobs, report_jobs
 from ledgerloom.streaming.landing import read_audit
 
@@ -40,6 +41,32 @@ def test_unreadable_cells_are_listed_as_they_stand(spark):
                    ("TF", 5, 4, "amount", "-"), ("CL", 2, 1, "date", "soon"), ("CL", 2, 6, "amount", "Rp 5")}
 
 
+def closed_batch(batch, first_upload, payment="10", day=1):
+    """Made-up sheets of a batch with one bill of 10 and one cashier payment."""
+    titles = ["No.", "No.Rawat/No.Nota", "Tanggal", "Nama Pasien", "Jenis/Cara Bayar", "Akun Closing", "Total"]
+    sheets = [("CL", [["1", "r", "2026-05-04", "ANA", "TO", "Kas", "10"]], CLOSING, titles), ("TO", [cashier("2026-05-04", "ANA", payment)], CASHIER, None),
+              ("TF", [], TRANSFER, None), ("AK", [], 6, ["Tanggal Transaksi", "KETERANGAN"])]
+    return [row for n, (source, lines, width, first) in enumerate(sheets) for row in sheet(batch, source, first_upload + n, lines, width, day, first)]
+
+
+def test_verdicts_overturned_after_the_first_close(spark):
+    paid_late, same, withdrawn = closed_batch("late", 1, "4"), closed_batch("same", 10), closed_batch("gone", 20)
+    rows = paid_late + same + withdrawn + closed_batch("once", 30) + closed_batch("never", 40)[:12]
+    rows += sheet("late", "TO", 5, [cashier("2026-05-04", "ANA", "10")], CASHIER, day=3)
+    rows += sheet("same", "TO", 15, [cashier("2026-05-04", "ANA", "10")], CASHIER, day=3)
+    rows += sheet("gone", "TF", 25, [], TRANSFER + 1, day=3)
+    # This batch is first refused for its width; its first close is the day on which that was mended.
+    rows += [r for r in closed_batch("mended", 50) if r[3] != "TF"] + sheet("mended", "TF", 55, [], TRANSFER + 1)
+    rows += sheet("mended", "TF", 56, [], TRANSFER, day=2) + sheet("mended", "TO", 57, [cashier("2026-05-04", "ANA", "3")], CASHIER, day=4)
+    rows = spark.createDataFrame(rows + rows[:9], ROW)
+    assert {(r.batch_id, r.closed_at.day, r.changed_at.day) for r in first_closes(rows).collect()} == {
+        ("late", 1, 3), ("same", 1, 3), ("gone", 1, 3), ("once", 1, 1), ("mended", 2, 4)}
+    got = {(r.batch_id, r.name, r.first_rows, r.current_rows): r.rule_id for r in report_jobs.compare_closes(rows).collect()}
+    assert got.keys() == {("late", "ANA", 1, 0), ("late", "ANA", 0, 1), ("gone", "ANA", 1, 0), ("mended", "ANA", 1, 0), ("mended", "ANA", 0, 1)}
+    settled = got["gone", "ANA", 1, 0]
+    assert got["late", "ANA", 0, 1] == settled == got["mended", "ANA", 1, 0] != got["late", "ANA", 1, 0]
+
+
 def test_closing_again_withdraws_a_batch_that_is_refused(spark, tmp_path):
     closing_titles = ["No.", "No.Rawat/No.Nota", "Tanggal", "Nama Pasien", "Jenis/Cara Bayar", "Akun Closing", "Total"]
     bill = ["1", "r", "2026-05-04", "ANA", "TO", "Kas", "10"]
