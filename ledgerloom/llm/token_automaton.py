@@ -89,9 +89,10 @@ class TokenAutomaton:
     def _forget_states(self) -> None:
         self.start = State(-1, 0, ((-1, ""),))
         self.states: dict[tuple, State] = {}
+        self.arcs: dict[tuple[int, int], bool] = {}
 
     def __getstate__(self) -> dict:
-        made = ("fold", "split", "cut", "beginnings", "packed", "pieces", "words", "held", "start", "states")
+        made = ("fold", "split", "cut", "beginnings", "packed", "pieces", "words", "held", "start", "states", "arcs")
         return {k: v for k, v in self.__dict__.items() if k not in made}
 
     def __setstate__(self, state: dict) -> None:
@@ -117,13 +118,18 @@ class TokenAutomaton:
         """The one token that is now read to its end and may follow the token before it, with its length."""
         for before, letters in half_read:
             token = tokens.get(letters)
-            if token is not None and (before < 0 or self._may_follow(before, token)):
+            if token is None:
+                continue
+            allowed = before < 0 or self.arcs.get((before, token))
+            if allowed is None:
+                allowed = self.arcs[before, token] = self._may_follow(before, token)
+            if allowed:
                 return token, len(letters)
         raise ValueError(f"the tokenizer has no token for a part of {half_read!r}")
 
     def _step(self, state: State, letter: str) -> State:
         """Fill a cell of the transition table."""
-        longer = [(before, letters + letter) for before, letters in state.open if letters + letter in self.beginnings]
+        longer = [(before, more) for before, letters in state.open if (more := letters + letter) in self.beginnings]
         token, length = self._complete(longer, self.inner)
         half_read = (*longer, (token, ""))
         reached = self.states.get(half_read)
@@ -135,7 +141,7 @@ class TokenAutomaton:
     def encode_word(self, letters: str) -> bytes:
         """Read all letters but the last, end the word with it, and follow the tokens back to the start.
         letters stand for the bytes of the word."""
-        if len(self.states) > KEPT_STATES:
+        if len(self.states) > KEPT_STATES or len(self.arcs) > 4 * KEPT_STATES:
             self._forget_states()
         state = self.start
         path = [state]
@@ -152,6 +158,12 @@ class TokenAutomaton:
         self.held += len(letters) + len(ids)
         return ids
 
+    def _split_piece(self, piece: str) -> list[str]:
+        """The words of a piece between spaces, as letters that stand for bytes. Plain letters are one word."""
+        if piece.isascii() and piece.isalpha():
+            return [piece.lower()]
+        return [word for word, _ in self.split(self.fold(piece))]
+
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian 32-bit numbers."""
         if self.cut and any(mark in text for mark in self.added):
@@ -165,7 +177,7 @@ class TokenAutomaton:
             known, words = self.pieces, self.words
             for piece in set(pieces):
                 if piece not in known:
-                    known[piece] = ids = b"".join([words.get(word) or self.encode_word(word) for word, _ in self.split(self.fold(piece))])
+                    known[piece] = ids = b"".join([words.get(word) or self.encode_word(word) for word in self._split_piece(piece)])
                     self.held += len(piece) + len(ids)
             return b"".join([known[piece] for piece in pieces])
 
