@@ -6,8 +6,8 @@ the parts to its left and to its right (Ratcliff/Obershelp, as Python's difflib
 it without its junk heuristic). Two empty keys
 score 1. The score is not symmetric; a is the movement key.
 
-Only the ratio itself runs in Python, as an Arrow-batched UDF. Everything that decides
-which pairs reach it is a native expression:
+The ratio runs in Python, as an Arrow-batched UDF, and so do the tokens of each key, once per name.
+Everything that decides on pairs before they reach the ratio is a native expression:
 
 * ratio > t needs 2 * min(la, lb) > t * (la + lb), since M <= min(la, lb);
 * M is at most the longest common subsequence, and la + lb - 2 * LCS bounds the edit
@@ -22,12 +22,13 @@ which pairs reach it is a native expression:
 from __future__ import annotations
 
 import difflib
+import functools
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 # Separator between a character and its occurrence number in a prefix token.
 _SEP = "\u0001"
@@ -64,33 +65,56 @@ def edit_bound(a: Column, b: Column, la: Column, lb: Column, threshold: float =
     return F.levenshtein(a, b).cast("double") < F.lit(1.0 - threshold) * (la + lb)
 
 
-def overlap_bound(tok_a: Column, tok_b: Column, la: Column, lb: Column, threshold: float = 0.8) -> Column:
+def overlap_bound(bits_a: Column, bits_b: Column, la: Column, lb: Column, threshold: float = 0.8) -> Column:
     """Necessary condition on the shared characters (with multiplicity) for
-    ratio > threshold: matched characters can only be shared ones."""
-    shared = F.size(F.array_intersect(tok_a, tok_b))
+    ratio > threshold: matched characters can only be shared ones.
+
+    Tokens of one key that fall on the same bit can hide shared ones, but no more than that key has
+    characters without a bit of their own.
+    """
+    hidden = F.least(la - F.bit_count(bits_a), lb - F.bit_count(bits_b))
+    shared = F.bit_count(bits_a.bitwiseAND(bits_b)) + hidden
     return F.lit(2.0) * shared > F.lit(threshold) * (la + lb)
 
 
+def _make_token_functions():
+    # Built inside a function for the same reason as the ratio.
+    separator, order = _SEP, RARE_TO_COMMON
+
+    def tokens(keys: pd.Series) -> pd.Series:
+        def tagged(key):
+            seen = {}
+            for char in key:
+                seen[char] = seen.get(char, 0) + 1
+                yield f"{char}{separator}{seen[char]}"
+        return keys.map(lambda key: [*tagged(key)], na_action="ignore")
+
+    def rarest(tokens: pd.Series) -> pd.Series:
+        rank = functools.cache(lambda token: ((order.find(token[0]) + 1) / int(token[2:]), token))
+        return tokens.map(lambda found: sorted(found, key=rank)[:len(found) - len(found) * 2 // 3], na_action="ignore")
+
+    def bits(tokens: pd.Series) -> pd.Series:
+        # First and second occurrences and the third ones of common letters have a bit of their own.
+        place = functools.cache(lambda token: (len(order) * int(token[2:]) - 1 - order.find(token[0])) % 63)
+        return tokens.map(lambda found: sum(1 << at for at in {place(token) for token in found}), na_action="ignore").astype("Int64")
+
+    return pandas_udf(tokens, ArrayType(StringType())), pandas_udf(rarest, ArrayType(StringType())), pandas_udf(bits, LongType())
+
+
+_tokens, _rarest, _bits = _make_token_functions()
+
+
 def char_tokens(key: Column) -> Column:
     """Characters of a key tagged with their occurrence number: ANNA -> A1 N1 N2 A2."""
-    chars = F.filter(F.split(key, ""), lambda c: c != "")
-    return F.transform(chars, lambda c, i: F.concat(
-        c, F.lit(_SEP), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")))
+    return _tokens(key)
 
 
-def prefix_length(length: Column) -> Column:
-    """Tokens a key must contribute so that any pair with ratio > 0.8 shares one."""
-    return (length - F.floor(length * 2 / 3)).cast("int")
+def prefix_tokens(key: Column) -> Column:
+    """The tokens that a key must contribute so that any pair with ratio > 0.8 shares one: its first in
+    one fixed order, the likely rarest first (rare letters, and the later occurrences of common ones)."""
+    return _rarest(char_tokens(key))
 
 
-def prefix_tokens(key: Column, toks: Column | None = None) -> Column:
-    """The first ``prefix_length`` tokens of a key in one fixed order, the likely rarest first:
-    rare letters, and the later occurrences of common ones. ``toks`` passes the key's tokens
-    when they are already computed.
-    """
-    toks = char_tokens(key) if toks is None else toks
-    ranked = F.transform(toks, lambda t: F.struct(
-        (F.position(F.substring(t, 1, 1), F.lit(RARE_TO_COMMON)) / F.substring(t, 3, 9).cast("int")).alias("r"),
-        t.alias("t")))
-    ordered = F.transform(F.array_sort(ranked), lambda s: s["t"])
-    return F.slice(ordered, 1, F.greatest(prefix_length(F.length(key)), F.lit(1)))
+def token_bits(key: Column) -> Column:
+    """The tokens of a key as bits of one number, so that a pair's overlap is counted in one step."""
+    return _bits(char_tokens(key))

@@ -54,9 +54,9 @@ def _side(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*cols, *[F.col(c).alias(f"{prefix}_{c}") for c in rest])
 
 
-def _at_first_shared(term: str, terms: str) -> Column:
-    """True at the first term that both sides hold, so that a pair is kept once."""
-    return F.col(term) == F.array_intersect(f"m_{terms}", f"c_{terms}")[0]
+def _at_first_shared_word() -> Column:
+    """True at the first word that both sides hold, so that a pair is kept once."""
+    return F.col("word") == F.array_intersect("m_words", "c_words")[0]
 
 
 def equal_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def token_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
                 .withColumn("word", F.explode(f"{p}_words")))
     m, c = words(mv, "m"), words(cl, "c")
     pairs = (m.join(c, ["batch_id", "txn_date", "initial", "word"], "inner")
-             .where((F.col("m_key") != F.col("c_key")) & _at_first_shared("word", "words")))
+             .where((F.col("m_key") != F.col("c_key")) & _at_first_shared_word()))
     return pairs.drop("initial", "word", "m_words", "c_words").withColumn("rule", F.lit("token"))
 
 
@@ -90,22 +90,20 @@ def score_candidates(mv: DataFrame, cl: DataFrame, best_native: DataFrame | None
         # Tokens are built once per distinct name, not once per pair.
         key = F.col(f"{p}_key")
         return (_side(df, p).where(F.length(key) > 0)
-                .withColumn(f"{p}_toks", sim.char_tokens(key))
-                .withColumn(f"{p}_prefix", sim.prefix_tokens(key, F.col(f"{p}_toks")))
-                .withColumn("tok", F.explode(f"{p}_prefix")))
+                .withColumns({f"{p}_bits": sim.token_bits(key), "tok": sim.prefix_tokens(key)})
+                .withColumn("tok", F.explode("tok")))
     m, c = prefixed(mv, "m"), prefixed(cl, "c")
     a, b = F.col("m_key"), F.col("c_key")
     la, lb = F.length(a), F.length(b)
-    pairs = (m.join(c, ["batch_id", "txn_date", "tok"], "inner")
-             .where((a != b) & sim.length_bound(la, lb, THRESHOLD) & _at_first_shared("tok", "prefix"))
-             .drop("tok", "m_prefix", "c_prefix"))
-    pairs = pairs.where(sim.overlap_bound(F.col("m_toks"), F.col("c_toks"), la, lb, THRESHOLD)) \
-        .drop("m_toks", "c_toks")
+    pairs = m.join(c, ["batch_id", "txn_date", "tok"], "inner").where(
+        (a != b) & sim.length_bound(la, lb, THRESHOLD)
+        & sim.overlap_bound(F.col("m_bits"), F.col("c_bits"), la, lb, THRESHOLD)
+        & sim.edit_bound(a, b, la, lb, THRESHOLD)).drop("tok", "m_bits", "c_bits")
     if best_native is not None:
         pairs = (pairs.join(best_native, ["batch_id", "txn_date", "m_name"], "left")
                  .where(F.col("nb").isNull() | (F.col("c_first_row") < F.col("nb.c_first_row")))
                  .drop("nb"))
-    return pairs.where(sim.edit_bound(a, b, la, lb, THRESHOLD))
+    return pairs.distinct()  # a pair is found once for each token that both prefixes hold
 
 
 def scored(cands: DataFrame) -> DataFrame:

@@ -76,6 +76,21 @@ def test_native_tokens_and_prefix(spark):
     assert lens == [4 - 8 // 3, 7 - 14 // 3]
 
 
+def test_keys_shown_as_bits_lose_no_match(spark):
+    """Letters that occur too often for a bit of their own can't hide a pair above 0.8."""
+    rnd = random.Random(3)
+    pairs = []
+    while len(pairs) < 300:
+        a = "".join(rnd.choice("AXN ") for _ in range(rnd.randint(1, 40)))
+        b = "".join(c for c in a if rnd.random() > 0.1)
+        if sim.ratio(a, b) > 0.8:
+            pairs.append((a, b))
+    a, b = F.col("a"), F.col("b")
+    keep = sim.overlap_bound(sim.token_bits(a), sim.token_bits(b), F.length(a), F.length(b))
+    df = spark.createDataFrame([*pairs, ("ANNA", "XAXI")], "a string, b string")
+    assert [r[0] for r in df.select(keep).collect()] == [True] * 300 + [False]
+
+
 def test_column_score_equals_the_definition(spark):
     rnd = random.Random(7)
     pairs = [("".join(rnd.choice("ABN ") for _ in range(rnd.randint(0, 9))),
