@@ -22,14 +22,22 @@ SOURCES = ("CL", "AK", "TF", "TO")
 
 def upload_facts(rows: DataFrame) -> DataFrame:
     """One row for each upload: its last row and width, its first row's cells, its data rows and those of
-    them whose cash-book amount has a fraction."""
-    fraction = (F.col("row_no") >= 2) & is_fraction(F.try_element_at("cells", F.lit(CASHBOOK_AMOUNT + 1)))
-    return rows.groupBy(*UPLOAD).agg(
-        F.max("landed_at").alias("landed_at"), F.max("row_no").alias("last_row"),
-        F.max(F.size("cells")).alias("width"),
-        F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("header"),
-        F.countDistinct(F.when(F.col("row_no") >= 2, F.col("row_no"))).alias("data_rows"),
-        F.countDistinct(F.when(fraction, F.col("row_no"))).alias("fractional_rows"))
+    them whose cash-book amount has a fraction.
+
+    Row numbers are marked in bitmaps, which count copies once without holding or shuffling the rows.
+    """
+    fraction = is_fraction(F.try_element_at("cells", F.lit(CASHBOOK_AMOUNT + 1)))
+    data_row = F.when(F.col("row_no") >= 2, F.bitmap_bit_position("row_no"))
+    narrow = rows.select(
+        *UPLOAD, "landed_at", "row_no", F.bitmap_bucket_number("row_no").alias("part"), F.size("cells").alias("width"),
+        F.when(F.col("row_no") == 1, F.col("cells")).alias("header"),
+        data_row.alias("data_row"), F.when(fraction, data_row).alias("fractional_row"))
+    shape = [F.max(c).alias(c) for c in ("landed_at", "width", "header")]
+    parts = narrow.groupBy(*UPLOAD, "part").agg(
+        *shape, F.max("row_no").alias("last_row"), F.bitmap_count(F.bitmap_construct_agg("data_row")).alias("data_rows"),
+        F.bitmap_count(F.bitmap_construct_agg("fractional_row")).alias("fractional_rows"))
+    return parts.groupBy(*UPLOAD).agg(
+        *shape, F.max("last_row").alias("last_row"), F.sum("data_rows").alias("data_rows"), F.sum("fractional_rows").alias("fractional_rows"))
 
 
 def current_sheets(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime
 
 from ledgerloom.operators.cleaning import CLEANING_COLUMNS, clean_cashbook, clean_transfers, fractional_cashbook_uploads
-from ledgerloom.operators.refusals import REQUIRED_HEADERS, current_sheets, refused_sheets, usable_batches, usable_rows
+from ledgerloom.operators.refusals import REQUIRED_HEADERS, current_sheets, refused_sheets, upload_facts, usable_batches, usable_rows
 
 ROW = "batch_id string, upload_id long, clinic_id long, source string, path string, sheet string, row_no long, cells array<string>, landed_at timestamp"
 
@@ -46,3 +46,14 @@ def test_amounts_are_cut_not_rounded(spark):
     got = clean_transfers(spark.createDataFrame(title + line, ROW)).orderBy("row_no").collect()
     assert [int(r.amount) for r in got] == [99, -99]
     assert clean_cashbook(spark.createDataFrame(sheet("b", "AK", 1, header=["Tanggal Transaksi", "a", "b", "c", "KETERANGAN"], amount="100.001"), ROW)).count() == 0
+
+
+def test_rows_of_a_long_sheet_are_counted_in_place(spark):
+    """Copies count once, wherever they are, and no row leaves its task to be counted."""
+    rows = spark.range(1, 70_001).selectExpr(
+        "'b' as batch_id", "'AK' as source", "1L as upload_id", "timestamp'2026-05-04' as landed_at", "id as row_no",
+        "array('a', 'b', 'c', 'd', 'e', if(id % 1000 = 0, '1.5', '2')) as cells")
+    facts = upload_facts(rows.unionByName(rows))
+    found = facts.first()
+    assert (found.last_row, found.width, found.data_rows, found.fractional_rows) == (70_000, 6, 69_999, 70)
+    assert "Expand" not in facts._jdf.queryExecution().optimizedPlan().toString()
