@@ -43,17 +43,20 @@ def note_touched(new_rows: DataFrame, table_path: str, epoch: int) -> None:
      .write.mode("append").partitionBy("epoch").parquet(f"{table_path}/touched"))
 
 
-def read_landed(spark: SparkSession, table_path: str, epoch: int | None = None) -> DataFrame:
-    """Rows of the current upload of every batch and source, each once.
-
-    With ``epoch``, only the batches that this micro-batch touched; the filter on the small table
-    lets Spark skip the partitions of all other batches.
-    """
+def _landed_rows(spark: SparkSession, table_path: str, epoch: int | None = None) -> DataFrame:
+    """Every landed row. With ``epoch``, only those of the batches that this micro-batch touched; the
+    filter on the small table lets Spark skip the partitions of all other batches."""
     rows = spark.read.schema(SHEET_SCHEMA).parquet(f"{table_path}/rows")
-    if epoch is not None:
-        touched = spark.read.schema("batch_id string, epoch bigint").parquet(f"{table_path}/touched")
-        rows = rows.join(touched.where(F.col("epoch") == epoch), "batch_id", "left_semi")
-    return sh.current_rows(rows).select(*SHEET_COLUMNS)
+    if epoch is None:
+        return rows
+    touched = spark.read.schema("batch_id string, epoch bigint").parquet(f"{table_path}/touched")
+    return rows.join(touched.where(F.col("epoch") == epoch), "batch_id", "left_semi")
+
+
+def read_landed(spark: SparkSession, table_path: str, epoch: int | None = None) -> DataFrame:
+    """Rows of the current upload of every batch and source, each once; with ``epoch``, only those of
+    the batches that this micro-batch touched."""
+    return sh.current_rows(_landed_rows(spark, table_path, epoch)).select(*SHEET_COLUMNS)
 
 
 def next_version(spark: SparkSession, audit_path: str) -> str:
@@ -82,9 +85,8 @@ def write_audit(audit: DataFrame, batches: DataFrame, audit_path: str) -> str:
 
 
 def update_audit(landed: DataFrame, audit_path: str) -> None:
-    """Audit all batches in ``landed`` anew. Those that lack a sheet or have one that can't be
-    cleaned get a version without rows."""
-    landed = reliable_copy(landed)
+    """Audit all batches in ``landed`` anew, by their current uploads. Those that lack a sheet or have
+    one that can't be cleaned get a version without rows."""
     write_audit(sheet_audit(landed), landed, audit_path)
 
 
@@ -104,7 +106,7 @@ def land_and_reconcile(new_rows: DataFrame, epoch: int, table_path: str, audit_p
     count upwards; repeating one with the same rows leaves both tables reading the same."""
     append_landed(new_rows, table_path, epoch)
     if audit_path:
-        update_audit(read_landed(new_rows.sparkSession, table_path, epoch), audit_path)
+        update_audit(_landed_rows(new_rows.sparkSession, table_path, epoch), audit_path)
 
 
 def compact_landed(spark: SparkSession, table_path: str, new_path: str) -> DataFrame:

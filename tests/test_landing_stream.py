@@ -59,6 +59,13 @@ def test_refused_upload_withdraws_the_old_audit(spark, data_root, sheets, tmp_pa
     assert "dynamicpruning" in plan
 
 
+def test_landed_rows_are_audited_without_a_copy(spark, data_root, sheets, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "reliable_copy", lambda df: pytest.fail("all landed rows were copied"))
+    landing.land_and_reconcile(sheets, 0, str(tmp_path / "table"), str(tmp_path / "audit"))
+    want = sheet_jobs.sheet_audit(sheets)
+    assert rows_of(landing.read_audit(spark, str(tmp_path / "audit"))) == rows_of(want)
+
+
 def test_a_new_stream_goes_on_from_the_last_version(spark, data_root, tmp_path):
     audit = str(tmp_path / "audit")
     batches = spark.createDataFrame([("b",)], "batch_id string")
