@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # separators 0x1C-0x1F, NEL, no-break space and the Unicode space separators.
 WS = (r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+# The same characters one by one.
+WS_CHARACTERS = "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # Placeholder text a missing name turns into when it is rendered as text.
 MISSING_NAME = "NAN"
@@ -21,7 +23,7 @@ MISSING_NAME = "NAN"
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(col, f"^[{WS}]+|[{WS}]+$", "")
+    return F.btrim(col, F.lit(WS_CHARACTERS))
 
 
 def normalise_name(col: Column) -> Column:
@@ -79,18 +81,28 @@ def truncated_sum(cells: list[Column], scale: str = "decimal(18,2)") -> Column:
     Whole numbers and the first 18 decimals are added up apart from each other, so nothing is
     rounded. Spreadsheets keep 17 digits at most.
     """
-    whole, parts, unit = F.lit(0).cast("long"), F.lit(0).cast("long"), 10**18
-    for cell in cells:
-        number = F.when(strip_ws(cell).rlike(_PLAIN_NUMBER), strip_ws(cell))
-        digits = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
+    unit = 10**18
+
+    def signed(number: Column) -> Column:
+        before = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
         decimals = F.rpad(F.regexp_extract(number, r"\.([0-9]{0,18})", 1), 18, "0").cast("long")
-        before = F.when(digits == "", 0).otherwise(digits.try_cast("decimal(17,0)").cast("long"))
-        sign = F.when(number.startswith("-"), -1).otherwise(1)
-        whole += F.coalesce(sign * before, F.lit(0))
-        parts += F.when(before.isNotNull(), sign * decimals).otherwise(0)
-    whole, parts = whole + F.call_function("div", parts, F.lit(unit)), parts % unit
-    cut = F.when((whole > 0) & (parts < 0), whole - 1).when((whole < 0) & (parts > 0), whole + 1).otherwise(whole)
-    return cut.try_cast(scale)
+        sign = F.when(number.startswith("-"), -1).otherwise(1).cast("long")
+        whole = F.when(before == "", 0).otherwise(before.try_cast("decimal(17,0)").cast("long"))
+        return F.struct((sign * whole).alias("whole"), (sign * decimals).alias("parts"))
+
+    def add(total: Column, number: Column) -> Column:
+        readable = number["whole"].isNotNull()
+        return F.when(readable, F.struct((total["whole"] + number["whole"]).alias("whole"), (total["parts"] + number["parts"]).alias("parts"))).otherwise(total)
+
+    def cut(total: Column) -> Column:
+        whole, parts = total["whole"] + F.call_function("div", total["parts"], F.lit(unit)), total["parts"] % unit
+        return F.when((whole > 0) & (parts < 0), whole - 1).when((whole < 0) & (parts > 0), whole + 1).otherwise(whole)
+
+    # Most cells are blank: they are left out before anything is read from them.
+    filled = F.transform(F.array_compact(F.array(*cells)), strip_ws)
+    numbers = F.transform(F.filter(filled, lambda text: text.rlike(_PLAIN_NUMBER)), signed)
+    nothing = F.struct(F.lit(0).cast("long").alias("whole"), F.lit(0).cast("long").alias("parts"))
+    return F.aggregate(numbers, nothing, add, cut).try_cast(scale)
 
 
 def is_blank_method(col: Column) -> Column:

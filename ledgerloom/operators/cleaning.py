@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS, is_fraction, parse_amount, parse_sheet_date, strip_ws, truncated_sum
 from ..sources import sheets as sh
-from .ordered import forward_fill, last_above
+from .ordered import last_above
 
 MONEY = "decimal(18,2)"
 
@@ -83,18 +83,68 @@ def _prepared(rows: DataFrame, source: str) -> DataFrame:
     return rows if "last_row" in rows.columns else landed(rows)
 
 
-def _with_positions(prepared: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Add to every row where the sheet's first row names each column. Sheets without a
-    first row are left out."""
-    titles = sh.promoted_names(F.col("cells"), F.col("width"))
-    found = F.when(F.col("row_no") == 1, F.struct(
-        *[sh.header_position(titles, title).alias(alias) for alias, title in names.items()]))
-    placed = prepared.withColumn("positions", last_above(found, sh.UPLOAD, "row_no"))
-    return placed.where(F.col("positions").isNotNull()).select("*", "positions.*")
+def cashbook_name(text: Column) -> Column:
+    """Patient name inside a cash-book description, after keywords are cut."""
+    return strip_ws(F.regexp_replace(strip_ws(text), _AK_PREFIX_RE, ""))
+
+
+def patient_of(text: Column) -> Column:
+    """Patient name of a cash-book line, null where its description names none."""
+    cut = F.when(text.rlike(_KEYWORD_RE), strip_ws(F.regexp_replace(text, _KEYWORD_CUT_RE, "")))
+    return F.transform(F.array(cut), lambda rest: F.when(rest != "", cashbook_name(rest)))[0]
+
+
+def _sheet_lines(rows: DataFrame) -> DataFrame:
+    """The cells that ledgers are made of, from current rows of any sources with their sheet shape.
+
+    Cashier and transfer sheets have fixed columns; those of closings and cash books are found by the
+    names in the sheet's first row, and sheets without one are left out. All sources share one pass over
+    the rows, dealt out and sorted by sheet once.
+    """
+    source, titles = F.col("source"), sh.promoted_names(F.col("cells"), F.col("width"))
+    named = lambda title: sh.header_position(titles, title)
+    places = lambda *at: F.struct(*[(F.lit(p) if isinstance(p, int) else p).cast("int").alias(name) for name, p in
+                                    zip(("p_date", "p_name", "p_method", "p_account", "p_amount"), at)])
+    found = F.when(F.col("row_no") == 1, F.when(source == "CL", places(
+        named("Tanggal"), named("Nama Pasien"), named("Jenis/Cara Bayar"), named("Akun Closing"), 6))
+        .when(source == "AK", places(named("Tanggal Transaksi"), named("KETERANGAN"), -1, -1, 5)))
+    fixed = F.when(source == "TO", places(0, 2, -1, -1, 9)).when(source == "TF", places(1, 2, -1, -1, -1))
+    placed = rows.withColumn("at", F.coalesce(fixed, last_above(found, sh.UPLOAD, "row_no")))
+    data = placed.where(F.col("at").isNotNull() & sh.in_data_range(source, F.col("row_no"), F.col("last_row"))).select("*", "at.*")
+    date_text, text, amount_text = (sh.cell(F.col(place)) for place in ("p_date", "p_name", "p_amount"))
+    used = (source != "AK") | date_text.isNotNull() | text.isNotNull() | amount_text.isNotNull()
+    return data.where(used).select(
+        *sh.UPLOAD, "row_no", parse_sheet_date(date_text).alias("txn_date"),
+        F.when(source == "CL", strip_closing_title(text)).when(source == "AK", patient_of(text)).otherwise(text).alias("name"),
+        sh.cell(F.col("p_method")).alias("pay_method"),
+        F.when((source == "CL") & (F.col("p_account") < 0), NO_ACCOUNT).otherwise(sh.cell(F.col("p_account"))).alias("account"),
+        amount_text.alias("amount_text"), ((source == "AK") & is_fraction(amount_text)).alias("fractional"),
+        F.when(source == "TF", truncated_sum([sh.cell(i) for i in range(3, 10)], MONEY)).alias("summed"))
+
+
+def strip_closing_title(name: Column) -> Column:
+    return F.when(name.rlike(_CL_BABY_RE), name).otherwise(F.regexp_replace(name, _CL_TITLE_RE, ""))
+
+
+def _ledger(rows: DataFrame) -> DataFrame:
+    """The cleaned lines of current rows of any sources: blank dates carried down (closings: every blank
+    cell), names cut out, and lines that are no patient's money dropped."""
+    source, name = F.col("source"), F.col("name")
+    above = {c: last_above(c, sh.UPLOAD, "row_no") for c in ("txn_date", "name", "pay_method", "account", "amount_text")}
+    refused = F.max("fractional").over(Window.partitionBy(*sh.UPLOAD))
+    filled = _sheet_lines(rows).withColumns({f"last_{c}": value for c, value in above.items()} | {"refused": refused}).withColumns(
+        {"txn_date": F.when(source == "AK", F.col("txn_date")).otherwise(F.col("last_txn_date"))}
+        | {c: F.when(source == "CL", F.col(f"last_{c}")).otherwise(F.col(c)) for c in above if c != "txn_date"})
+    expected = ~name.eqNullSafe(F.lit(PLACEHOLDER_NAME)) & ~F.coalesce(F.col("pay_method").contains(EXCLUDED_METHOD_TEXT), F.lit(False))
+    for account in EXCLUDED_ACCOUNTS:
+        expected = expected & ~F.col("account").eqNullSafe(F.lit(account))
+    keep = (F.when(source == "CL", expected).when(source == "AK", ~F.col("refused") & name.isNotNull())
+            .when(source == "TO", name.isNotNull() & F.col("amount_text").isNotNull()).otherwise(True))
+    amount = F.when(source == "TF", F.col("summed")).otherwise(parse_amount(F.col("amount_text"), MONEY))
+    return filled.where(keep).select("batch_id", "source", "row_no", "txn_date", "name", amount.alias("amount"), "pay_method", "account")
 
 
-def _data_of(prepared: DataFrame) -> DataFrame:
-    return prepared.where(sh.in_data_range(F.col("source"), F.col("row_no"), F.col("last_row")))
+LINE = ["batch_id", "row_no", "txn_date", "name", "amount"]
 
 
 def clean_cashier(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
@@ -103,28 +153,13 @@ def clean_cashier(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
     Rows without a name or total are dropped after the date fill. Sheets that are not
     10 columns wide give no rows; with ``on_bad_width='raise'`` they stop the job.
     """
-    data = _data_of(_prepared(rows, "TO").where(_right_width("TO", on_bad_width)))
-    data = data.select(*sh.UPLOAD, "row_no", parse_sheet_date(sh.cell(0)).alias("txn_date"),
-                       sh.cell(2).alias("name"), sh.cell(9).alias("total"))
-    filled = forward_fill(data, sh.UPLOAD, "row_no", ["txn_date"])
-    kept = filled.where(F.col("name").isNotNull() & F.col("total").isNotNull())
-    return kept.select("batch_id", "row_no", "txn_date", "name",
-                       parse_amount(F.col("total")).alias("amount"))
+    return _ledger(_prepared(rows, "TO").where(_right_width("TO", on_bad_width))).select(*LINE)
 
 
 def clean_transfers(rows: DataFrame, on_bad_width: str = "skip") -> DataFrame:
     """Transfer (TF) sheets: seven department amounts summed and truncated, date in
     column 1 carried down, name in 2. Blank rows stay, with amount 0."""
-    data = _data_of(_prepared(rows, "TF").where(_right_width("TF", on_bad_width)))
-    data = data.select(*sh.UPLOAD, "row_no", parse_sheet_date(sh.cell(1)).alias("txn_date"),
-                       sh.cell(2).alias("name"),
-                       truncated_sum([sh.cell(i) for i in range(3, 10)], MONEY).alias("amount"))
-    filled = forward_fill(data, sh.UPLOAD, "row_no", ["txn_date"])
-    return filled.select("batch_id", "row_no", "txn_date", "name", "amount")
-
-
-def strip_closing_title(name: Column) -> Column:
-    return F.when(name.rlike(_CL_BABY_RE), name).otherwise(F.regexp_replace(name, _CL_TITLE_RE, ""))
+    return _ledger(_prepared(rows, "TF").where(_right_width("TF", on_bad_width))).select(*LINE)
 
 
 def clean_closings(rows: DataFrame) -> DataFrame:
@@ -132,46 +167,12 @@ def clean_closings(rows: DataFrame) -> DataFrame:
     above, one title cut from the name, then receivables, pharmacy sales and placeholder
     names dropped. The fill runs before the filters, so a blank amount inherits the one
     above even when that row is dropped later. Sheets without an account column get ``UNKNOWN``."""
-    data = _data_of(_with_positions(_prepared(rows, "CL"), {
-        "p_date": "Tanggal", "p_name": "Nama Pasien", "p_method": "Jenis/Cara Bayar",
-        "p_account": "Akun Closing"}))
-    data = data.select(*sh.UPLOAD, "row_no",
-                       parse_sheet_date(sh.cell(F.col("p_date"))).alias("txn_date"),
-                       sh.cell(F.col("p_name")).alias("name"),
-                       sh.cell(F.col("p_method")).alias("pay_method"),
-                       F.when(F.col("p_account") < 0, NO_ACCOUNT).otherwise(sh.cell(F.col("p_account"))).alias("account"),
-                       sh.cell(6).alias("amount_text"))
-    filled = forward_fill(data, sh.UPLOAD, "row_no",
-                          ["txn_date", "name", "pay_method", "account", "amount_text"])
-    named = filled.withColumn("name", strip_closing_title(F.col("name")))
-    keep = F.lit(True)
-    for acc in EXCLUDED_ACCOUNTS:
-        keep = keep & ~F.col("account").eqNullSafe(F.lit(acc))
-    keep = keep & ~F.col("name").eqNullSafe(F.lit(PLACEHOLDER_NAME))
-    keep = keep & ~F.coalesce(F.col("pay_method").contains(EXCLUDED_METHOD_TEXT), F.lit(False))
-    return named.where(keep).select("batch_id", "row_no", "txn_date", "name", "pay_method", "account",
-                                    parse_amount(F.col("amount_text")).alias("amount"))
-
-
-def cashbook_name(text: Column) -> Column:
-    """Patient name inside a cash-book description, after keywords are cut."""
-    return strip_ws(F.regexp_replace(strip_ws(text), _AK_PREFIX_RE, ""))
-
-
-def _cashbook_lines(rows: DataFrame) -> DataFrame:
-    data = _data_of(_with_positions(_prepared(rows, "AK"), {
-        "p_date": "Tanggal Transaksi", "p_text": "KETERANGAN"}))
-    data = data.select(*sh.UPLOAD, "row_no", sh.cell(F.col("p_date")).alias("date_text"),
-                       sh.cell(F.col("p_text")).alias("text"), sh.cell(5).alias("amount_text"))
-    data = data.where(F.col("date_text").isNotNull() | F.col("text").isNotNull()
-                      | F.col("amount_text").isNotNull())
-    return data.withColumn("fractional", is_fraction(F.col("amount_text")))
+    return _ledger(_prepared(rows, "CL")).select(*LINE[:4], "pay_method", "account", "amount")
 
 
 def fractional_cashbook_uploads(rows: DataFrame) -> DataFrame:
     """Cash-book uploads holding an amount with a fraction, which cannot be cleaned."""
-    lines = _cashbook_lines(rows)
-    return (lines.where("fractional")
+    return (_sheet_lines(_prepared(rows, "AK")).where("fractional")
             .groupBy(*sh.UPLOAD).agg(F.count(F.lit(1)).alias("fractional_rows")))
 
 
@@ -179,30 +180,14 @@ def clean_cashbook(rows: DataFrame) -> DataFrame:
     """Cash-book (AK) sheets: patient lines found by keywords, the name cut out of the
     description. Uploads with a fractional amount give no rows (see
     ``fractional_cashbook_uploads``)."""
-    refused = F.max("fractional").over(Window.partitionBy(*sh.UPLOAD))
-    lines = _cashbook_lines(rows).withColumn("refused", refused).where(~F.col("refused"))
-    patients = lines.where(F.coalesce(F.col("text").rlike(_KEYWORD_RE), F.lit(False)))
-    cut = patients.withColumn("text", strip_ws(F.regexp_replace(F.col("text"), _KEYWORD_CUT_RE, "")))
-    cut = cut.where(F.col("text") != "")
-    return cut.select("batch_id", "row_no", parse_sheet_date(F.col("date_text")).alias("txn_date"),
-                      cashbook_name(F.col("text")).alias("name"), parse_amount(F.col("amount_text"), MONEY).alias("amount"))
+    return _ledger(_prepared(rows, "AK")).select(*LINE)
 
 
 def sheet_ledgers(rows: DataFrame) -> DataFrame:
-    """The four cleaned ledgers in one ledger-shaped DataFrame (``source`` tagged, the
-    batch's ``clinic_id`` kept)."""
-    no_text = F.lit(None).cast("string")
-    parts = [
-        clean_closings(rows).withColumn("source", F.lit("CL")),
-        clean_cashbook(rows).withColumn("source", F.lit("AK"))
-        .withColumn("pay_method", no_text).withColumn("account", no_text),
-        clean_transfers(rows).withColumn("source", F.lit("TF"))
-        .withColumn("pay_method", no_text).withColumn("account", no_text),
-        clean_cashier(rows).withColumn("source", F.lit("TO"))
-        .withColumn("pay_method", no_text).withColumn("account", no_text),
-    ]
-    cols = ["batch_id", "source", "row_no", "txn_date", "name", "amount", "pay_method", "account"]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+    """The four cleaned ledgers in one ledger-shaped DataFrame, with ``source``. Rows are read and
+    sorted once for all of them."""
+    current = rows if "last_row" in rows.columns else landed(rows)
+    right_width = F.lit(True)
+    for source in sh.EXPECTED_WIDTH:
+        right_width = right_width & ((F.col("source") != source) | _right_width(source, "skip"))
+    return _ledger(current.where(F.col("source").isin(*sh.DATA_ROWS) & right_width))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.text import parse_amount, parse_sheet_date, strip_ws
 from ..sources import sheets as sh
 from .cleaning import landed, sheet_ledgers
-from .materialise import materialise
 from .ordered import last_above
 
 LINE = ["txn_date", "name", "pay_method", "account", "amount"]
@@ -25,7 +24,7 @@ def upload_corrections(rows: DataFrame) -> DataFrame:
     # Each upload is cleaned as a batch of its own, so that none counts as replaced.
     alone = rows.join(uploads.select("upload_id"), "upload_id", "left_semi").withColumn(
         "batch_id", F.col("upload_id").cast("string"))
-    lines = (sheet_ledgers(materialise(landed(alone)))
+    lines = (sheet_ledgers(alone)
              .groupBy(F.col("batch_id").cast("long").alias("upload_id"), *LINE).agg(F.count("*").alias("n")))
     effects = F.array(F.struct(F.when(F.col("before").isNotNull(), F.col("upload_id")).alias("later"), F.col("n").alias("change")),
                       F.struct(F.col("after").alias("later"), (-F.col("n")).alias("change")))

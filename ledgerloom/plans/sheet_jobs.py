@@ -172,9 +172,8 @@ def workbook_ledgers(files: DataFrame, manifest: DataFrame) -> DataFrame:
 def sheet_lines(rows: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
     """Cleaned ledger lines of raw sheet rows, or of current rows with their sheet's shape, with the
     names that they resolve to. ``counts`` gets the number of lines by source."""
-    current = materialise(rows if "last_row" in rows.columns else cln.landed(rows))
     by_source = {source: F.count_if(F.col("source") == source) for source in SOURCES}
-    lines = materialise(tables.normalised_lines(cln.sheet_ledgers(current)), counts, **by_source)
+    lines = materialise(tables.normalised_lines(cln.sheet_ledgers(rows)).drop("name_raw"), counts, **by_source)
     return materialise(mt.resolve_lines(lines))
 
 

@@ -38,3 +38,10 @@ def test_training_run_counts_its_steps(spark, data_root):
     assert counts["train"] + counts["test"] == counts["audit"] - counts["duplicates"] == table.count()
     assert counts["test"] == -(-table.count() // 5)
     assert counts["outliers"] == table.where("is_outlier = 1").count() > 0
+
+
+def test_sheets_are_cleaned_without_keeping_their_cells(spark, data_root, monkeypatch):
+    kept = []
+    monkeypatch.setattr(sheet_jobs, "materialise", lambda df, *args, **measures: kept.append(df.columns) or df.checkpoint())
+    sheet_jobs.sheet_lines(spark.read.parquet(os.path.join(data_root, "sf0.001", "sheet_rows.parquet")))
+    assert kept and not any("cells" in columns for columns in kept)
