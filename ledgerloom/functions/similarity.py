@@ -22,12 +22,13 @@ Everything that decides on pairs before they reach the ratio is a native express
 from __future__ import annotations
 
 import difflib
-import functools
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 # Separator between a character and its occurrence number in a prefix token.
@@ -79,7 +80,10 @@ def overlap_bound(bits_a: Column, bits_b: Column, la: Column, lb: Column, thresh
 
 def _make_token_functions():
     # Built inside a function for the same reason as the ratio.
-    separator, order = _SEP, RARE_TO_COMMON
+    separator = _SEP
+    # Place of each letter in the order, from 1; characters outside it have 0.
+    places = np.array([RARE_TO_COMMON.find(chr(code)) + 1 for code in range(128)] + [0])
+    letters = len(RARE_TO_COMMON)
 
     def tokens(keys: pd.Series) -> pd.Series:
         def tagged(key):
@@ -89,16 +93,34 @@ def _make_token_functions():
                 yield f"{char}{separator}{seen[char]}"
         return keys.map(lambda key: [*tagged(key)], na_action="ignore")
 
-    def rarest(tokens: pd.Series) -> pd.Series:
-        rank = functools.cache(lambda token: ((order.find(token[0]) + 1) / int(token[2:]), token))
-        return tokens.map(lambda found: sorted(found, key=rank)[:len(found) - len(found) * 2 // 3], na_action="ignore")
-
-    def bits(tokens: pd.Series) -> pd.Series:
+    def numbered(keys):
+        """Key number, character, its place and its occurrence number for all characters of a block of keys, key by key."""
+        texts = keys.fill_null("").to_pylist()
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        char = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+        both = np.sort(np.repeat(np.arange(len(texts)), lengths) << 21 | char)
+        first = np.flatnonzero(np.diff(both, prepend=-1))
+        count = np.arange(len(both)) - np.repeat(first, np.diff(first, append=len(both))) + 1
+        key, char = both >> 21, both & 2**21 - 1
+        return lengths, key, char, places[np.minimum(char, 128)], count
+
+    def rarest(keys: pa.Array) -> pa.Array:
+        lengths, key, char, place, count = numbered(keys)
+        # A token's number begins with its rank, so that numbers sort as the tokens do.
+        number = (place * 2**15 // count << 42) + (char << 21) + np.minimum(count, 2**21 - 1)
+        number = number[np.lexsort((number, key))]
+        wanted = lengths - lengths * 2 // 3
+        kept = np.arange(len(key)) - (np.cumsum(lengths) - lengths)[key] < wanted[key]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(number[kept], pa.int64()))
+
+    def bits(keys: pa.Array) -> pa.Array:
         # First and second occurrences and the third ones of common letters have a bit of their own.
-        place = functools.cache(lambda token: (len(order) * int(token[2:]) - 1 - order.find(token[0])) % 63)
-        return tokens.map(lambda found: sum(1 << at for at in {place(token) for token in found}), na_action="ignore").astype("Int64")
+        lengths, key, _, place, count = numbered(keys)
+        found = np.zeros(len(lengths), np.int64)
+        np.bitwise_or.at(found, key, np.int64(1) << (letters * count - place) % 63)
+        return pa.array(found)
 
-    return pandas_udf(tokens, ArrayType(StringType())), pandas_udf(rarest, ArrayType(StringType())), pandas_udf(bits, LongType())
+    return pandas_udf(tokens, ArrayType(StringType())), arrow_udf(rarest, ArrayType(LongType())), arrow_udf(bits, LongType())
 
 
 _tokens, _rarest, _bits = _make_token_functions()
@@ -111,10 +133,11 @@ def char_tokens(key: Column) -> Column:
 
 def prefix_tokens(key: Column) -> Column:
     """The tokens that a key must contribute so that any pair with ratio > 0.8 shares one: its first in
-    one fixed order, the likely rarest first (rare letters, and the later occurrences of common ones)."""
-    return _rarest(char_tokens(key))
+    one fixed order, the likely rarest first (rare letters, and the later occurrences of common ones).
+    Tokens are numbers here, which join and shuffle faster than text."""
+    return F.when(key.isNotNull(), _rarest(key))
 
 
 def token_bits(key: Column) -> Column:
     """The tokens of a key as bits of one number, so that a pair's overlap is counted in one step."""
-    return _bits(char_tokens(key))
+    return F.when(key.isNotNull(), _bits(key))

@@ -80,11 +80,11 @@ def token_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
     return pairs.drop("initial", "word", "m_words", "c_words").withColumn("rule", F.lit("token"))
 
 
-def score_candidates(mv: DataFrame, cl: DataFrame, best_native: DataFrame | None = None) -> DataFrame:
+def score_candidates(mv: DataFrame, cl: DataFrame) -> DataFrame:
     """Pairs with different non-empty keys that may score above the threshold.
 
-    With ``best_native`` (per movement name, the first closing row already matched by a
-    native rule), closing names at or after that row are not candidates.
+    Where ``mv`` has ``before``, only closing names whose first row comes before that one are candidates
+    (all of them where it is null).
     """
     def prefixed(df, p):
         # Tokens are built once per distinct name, not once per pair.
@@ -95,14 +95,11 @@ def score_candidates(mv: DataFrame, cl: DataFrame, best_native: DataFrame | None
     m, c = prefixed(mv, "m"), prefixed(cl, "c")
     a, b = F.col("m_key"), F.col("c_key")
     la, lb = F.length(a), F.length(b)
+    earlier = F.col("m_before").isNull() | (F.col("c_first_row") < F.col("m_before")) if "before" in mv.columns else F.lit(True)
     pairs = m.join(c, ["batch_id", "txn_date", "tok"], "inner").where(
-        (a != b) & sim.length_bound(la, lb, THRESHOLD)
+        earlier & (a != b) & sim.length_bound(la, lb, THRESHOLD)
         & sim.overlap_bound(F.col("m_bits"), F.col("c_bits"), la, lb, THRESHOLD)
-        & sim.edit_bound(a, b, la, lb, THRESHOLD)).drop("tok", "m_bits", "c_bits")
-    if best_native is not None:
-        pairs = (pairs.join(best_native, ["batch_id", "txn_date", "m_name"], "left")
-                 .where(F.col("nb").isNull() | (F.col("c_first_row") < F.col("nb.c_first_row")))
-                 .drop("nb"))
+        & sim.edit_bound(a, b, la, lb, THRESHOLD)).drop("tok", "m_bits", "c_bits", "m_before")
     return pairs.distinct()  # a pair is found once for each token that both prefixes hold
 
 
@@ -130,8 +127,9 @@ def same_person_pairs(lines: DataFrame) -> DataFrame:
 
 
 def first_native_matches(mv: DataFrame, cl: DataFrame) -> DataFrame:
-    """Per movement name, ``nb``: the first closing row with an equal key, or with the same
-    initial and a shared word. Closings shrink to one row per key and word before the join."""
+    """Movement names with ``before`` and ``c_name``: the first closing row with an equal key, or with the
+    same initial and a shared word, and its name; null without such a row. Closings shrink to one row per
+    key and word before the join."""
     def terms(names):
         key = F.col("key")
         whole = F.array(F.struct(F.lit("").alias("initial"), key.alias("word")))
@@ -140,10 +138,9 @@ def first_native_matches(mv: DataFrame, cl: DataFrame) -> DataFrame:
         return names.withColumn("term", F.explode(F.concat(whole, words)))
 
     day = ["batch_id", "txn_date"]
-    first = terms(cl).groupBy(*day, "term").agg(F.min(F.struct(
-        F.col("first_row").alias("c_first_row"), F.col("name").alias("c_name"))).alias("nb"))
-    return (terms(mv).select(*day, F.col("name").alias("m_name"), "term").join(first, [*day, "term"])
-            .groupBy(*day, "m_name").agg(F.min("nb").alias("nb")))
+    first = terms(cl).groupBy(*day, "term").agg(F.min(F.struct("first_row", F.col("name").alias("c_name"))).alias("nb"))
+    return (terms(mv).join(first, [*day, "term"], "left").groupBy(*day, "name", "key").agg(F.min("nb").alias("nb"))
+            .select(*day, "name", "key", F.col("nb.first_row").alias("before"), "nb.c_name"))
 
 
 def resolved_names(lines: DataFrame) -> DataFrame:
@@ -152,14 +149,13 @@ def resolved_names(lines: DataFrame) -> DataFrame:
     Native matches are found first; only candidates whose closing row comes before the
     best native match are scored in Python.
     """
-    # Distinct names per date feed five branches and two eager steps: computed once.
-    mv, cl = materialise(movement_names(lines)), materialise(closing_candidates(lines))
+    cl = materialise(closing_candidates(lines))
+    native = materialise(first_native_matches(movement_names(lines), cl))
     key = ["batch_id", "txn_date", "m_name"]
-    best_native = first_native_matches(mv, cl)
-    cands = score_candidates(mv, cl, best_native)
-    by_score = scored(cands).select(*key, "c_name", "c_first_row")
-    best = best_native.select(*key, "nb.c_name", "nb.c_first_row").unionByName(by_score).groupBy(*key).agg(
-        F.min(F.struct("c_first_row", "c_name")).alias("b"))
+    by_score = scored(score_candidates(native.drop("c_name"), cl)).select(*key, "c_name", "c_first_row")
+    found = native.where(F.col("before").isNotNull()).select(
+        "batch_id", "txn_date", F.col("name").alias("m_name"), "c_name", F.col("before").alias("c_first_row"))
+    best = found.unionByName(by_score).groupBy(*key).agg(F.min(F.struct("c_first_row", "c_name")).alias("b"))
     return best.select(*key, F.col("b.c_name").alias("resolved_name"))
 
 

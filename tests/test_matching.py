@@ -78,3 +78,11 @@ def test_lines_resolve_to_the_first_pair_of_the_day(spark, data_root):
            for r in matching_jobs.resolve_movement_names(spark, data).collect()}
     assert got == {(batch, source, row): min(choices.get((batch, day, name), [(0, name)]))[1]
                    for batch, day, name, row, source in movements}
+
+
+def test_only_closings_before_the_native_match_are_scored(spark):
+    names = spark.createDataFrame([("B", D, "KATRINA", "KATRINA", 2)], "batch_id string, txn_date date, name string, key string, before long")
+    closings = spark.createDataFrame([("B", D, "CATRINA", 1, "CATRINA"), ("B", D, "KATRINE", 3, "KATRINE")],
+                                     "batch_id string, txn_date date, name string, first_row long, key string")
+    assert [r.c_name for r in mt.score_candidates(names, closings).collect()] == ["CATRINA"]
+    assert {r.c_name for r in mt.score_candidates(names.drop("before"), closings).collect()} == {"CATRINA", "KATRINE"}
