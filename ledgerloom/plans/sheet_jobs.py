@@ -163,8 +163,9 @@ def workbook_ledgers(files: DataFrame, manifest: DataFrame) -> DataFrame:
     and has ``upload_id`` and ``landed_at``. Files that can't be read give no lines;
     ``ingest_workbooks`` reports them.
     """
-    rows = ingest_workbooks(files, manifest).where(F.col("error").isNull())
-    return cln.sheet_ledgers(materialise(cln.landed(rows)))
+    # Kept, as both the shape of each sheet and its rows are taken from it: files are parsed once.
+    rows = materialise(ingest_workbooks(files, manifest).where(F.col("error").isNull()))
+    return cln.sheet_ledgers(rows)
 
 
 # ------------------------------------------------------------------ reconciliation

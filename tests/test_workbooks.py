@@ -94,3 +94,13 @@ def test_long_sheets_are_read_in_little_memory(monkeypatch):
         assert len(cells) == 8 and cells[0] == str(row - 1)
     assert row == 30_000 and tracemalloc.get_traced_memory()[1] < 8 << 20
     tracemalloc.stop()
+
+
+def test_ledgers_parse_each_workbook_once(spark, monkeypatch):
+    from ledgerloom.plans import sheet_jobs
+    files = spark.createDataFrame([("a.xlsx", bytearray(wb.write_workbook([["x"] * 10] * 7, "TO")))], "path string, content binary")
+    manifest = spark.sql("select 'b' batch_id, 'TO' source, 1L upload_id, timestamp'2026-05-04' landed_at, 'a.xlsx' path, 'TO' sheet")
+    kept = []
+    monkeypatch.setattr(sheet_jobs, "materialise", lambda df: kept.append(df) or df.checkpoint())
+    sheet_jobs.workbook_ledgers(files, manifest)
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") for df in kept] == [1]
