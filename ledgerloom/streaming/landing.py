@@ -2,8 +2,8 @@
 
 Both tables only ever grow, so a crash at any point loses nothing:
 
-* The landed table keeps the rows of every upload (``rows``, partitioned by batch) and which
-  batches each micro-batch touched (``touched``, partitioned by epoch). Reading picks the current
+* The landed table keeps the rows of every upload (``rows``, partitioned by clinic, as a folder for
+  each batch would leave ever more tiny files) and which batches each micro-batch touched (``touched``, partitioned by epoch). Reading picks the current
   upload of every batch and source and drops copies, so a replayed micro-batch changes nothing.
 * The audit table keeps each run's audit rows (``rows``) and the batches that the run covered
   (``versions``). Reading takes the latest version of a batch. A version without rows, as after an
@@ -28,29 +28,35 @@ from ..sources import sheets as sh
 
 SHEET_SCHEMA = ("batch_id string, upload_id bigint, clinic_id bigint, source string, path string, sheet string, "
                 "row_no bigint, cells array<string>, landed_at timestamp")
+FILES_PER_CLINIC = 8
 SHEET_COLUMNS = [column.split()[0] for column in SHEET_SCHEMA.split(", ")]
 
 
+def _write_rows(rows: DataFrame, table_path: str) -> None:
+    """Add rows to a landed table, those of a clinic in a few files."""
+    (rows.repartition("clinic_id", F.pmod(F.hash("batch_id"), F.lit(FILES_PER_CLINIC)))
+     .write.mode("append").partitionBy("clinic_id").parquet(f"{table_path}/rows"))
+
+
 def append_landed(new_rows: DataFrame, table_path: str, epoch: int) -> None:
     """Add newly landed sheet rows, then note the batches they belong to."""
-    (new_rows.select(*SHEET_COLUMNS).repartition("batch_id")
-     .write.mode("append").partitionBy("batch_id").parquet(f"{table_path}/rows"))
+    _write_rows(new_rows.select(*SHEET_COLUMNS), table_path)
     note_touched(new_rows, table_path, epoch)
 
 
 def note_touched(new_rows: DataFrame, table_path: str, epoch: int) -> None:
-    (new_rows.select("batch_id").distinct().withColumn("epoch", F.lit(epoch).cast("long"))
+    (new_rows.select("batch_id", "clinic_id").distinct().withColumn("epoch", F.lit(epoch).cast("long"))
      .write.mode("append").partitionBy("epoch").parquet(f"{table_path}/touched"))
 
 
 def _landed_rows(spark: SparkSession, table_path: str, epoch: int | None = None) -> DataFrame:
     """Every landed row. With ``epoch``, only those of the batches that this micro-batch touched; the
-    filter on the small table lets Spark skip the partitions of all other batches."""
+    filter on the small table lets Spark skip the partitions of all other clinics."""
     rows = spark.read.schema(SHEET_SCHEMA).parquet(f"{table_path}/rows")
     if epoch is None:
         return rows
-    touched = spark.read.schema("batch_id string, epoch bigint").parquet(f"{table_path}/touched")
-    return rows.join(touched.where(F.col("epoch") == epoch), "batch_id", "left_semi")
+    touched = spark.read.schema("batch_id string, clinic_id bigint, epoch bigint").parquet(f"{table_path}/touched")
+    return rows.join(touched.where(F.col("epoch") == epoch), ["clinic_id", "batch_id"], "left_semi")
 
 
 def read_landed(spark: SparkSession, table_path: str, epoch: int | None = None) -> DataFrame:
@@ -116,8 +122,7 @@ def compact_landed(spark: SparkSession, table_path: str, new_path: str) -> DataF
     uploads and superfluous rows the new table does without. Later uploads can be added to it.
     """
     rows = spark.read.schema(SHEET_SCHEMA).parquet(f"{table_path}/rows")
-    (read_landed(spark, table_path).repartition("batch_id")
-     .write.mode("append").partitionBy("batch_id").parquet(f"{new_path}/rows"))
+    _write_rows(read_landed(spark, table_path), new_path)
     uploads = rows.groupBy(*sh.UPLOAD).agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("landed"), F.countDistinct("row_no").alias("distinct"))
     current = F.max(F.struct("landed_at", "upload_id", "distinct"))

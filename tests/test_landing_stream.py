@@ -93,3 +93,13 @@ def test_compaction_keeps_what_readers_see(spark, sheets, tmp_path):
         {"upload_id": F.col("upload_id") + 1_000_000, "landed_at": F.col("landed_at") + F.expr("interval 400 days")})
     landing.append_landed(later, new, 1)
     assert landing.read_landed(spark, new).where("upload_id >= 1000000").count() > 0
+
+
+def test_landed_files_grow_with_clinics_not_with_batches(spark, tmp_path):
+    rows = spark.range(300).select(
+        F.concat(F.lit("b"), "id").alias("batch_id"), F.col("id").alias("upload_id"), (F.col("id") % 2).alias("clinic_id"),
+        *[F.lit("x").alias(c) for c in ("source", "path", "sheet")], F.lit(1).cast("long").alias("row_no"),
+        F.array(F.lit("x")).alias("cells"), F.lit("2026-05-04").cast("timestamp").alias("landed_at"))
+    landing.append_landed(rows, str(tmp_path / "table"), 0)
+    assert len(list((tmp_path / "table" / "rows").rglob("*.parquet"))) <= 2 * landing.FILES_PER_CLINIC
+    assert landing.read_landed(spark, str(tmp_path / "table"), 0).count() == 300
