@@ -126,9 +126,9 @@ def strip_closing_title(name: Column) -> Column:
     return F.when(name.rlike(_CL_BABY_RE), name).otherwise(F.regexp_replace(name, _CL_TITLE_RE, ""))
 
 
-def _ledger(rows: DataFrame) -> DataFrame:
+def _ledger(rows: DataFrame, *extra: str) -> DataFrame:
     """The cleaned lines of current rows of any sources: blank dates carried down (closings: every blank
-    cell), names cut out, and lines that are no patient's money dropped."""
+    cell), names cut out, and lines that are no patient's money dropped. ``extra`` columns of the upload are kept."""
     source, name = F.col("source"), F.col("name")
     above = {c: last_above(c, sh.UPLOAD, "row_no") for c in ("txn_date", "name", "pay_method", "account", "amount_text")}
     refused = F.max("fractional").over(Window.partitionBy(*sh.UPLOAD))
@@ -141,7 +141,7 @@ def _ledger(rows: DataFrame) -> DataFrame:
     keep = (F.when(source == "CL", expected).when(source == "AK", ~F.col("refused") & name.isNotNull())
             .when(source == "TO", name.isNotNull() & F.col("amount_text").isNotNull()).otherwise(True))
     amount = F.when(source == "TF", F.col("summed")).otherwise(parse_amount(F.col("amount_text"), MONEY))
-    return filled.where(keep).select("batch_id", "source", "row_no", "txn_date", "name", amount.alias("amount"), "pay_method", "account")
+    return filled.where(keep).select(*extra, "batch_id", "source", "row_no", "txn_date", "name", amount.alias("amount"), "pay_method", "account")
 
 
 LINE = ["batch_id", "row_no", "txn_date", "name", "amount"]
@@ -183,11 +183,11 @@ def clean_cashbook(rows: DataFrame) -> DataFrame:
     return _ledger(_prepared(rows, "AK")).select(*LINE)
 
 
-def sheet_ledgers(rows: DataFrame) -> DataFrame:
+def sheet_ledgers(rows: DataFrame, *extra: str) -> DataFrame:
     """The four cleaned ledgers in one ledger-shaped DataFrame, with ``source``. Rows are read and
-    sorted once for all of them."""
+    sorted once for all of them. With ``upload_id`` as ``extra``, lines tell their upload."""
     current = rows if "last_row" in rows.columns else landed(rows)
     right_width = F.lit(True)
     for source in sh.EXPECTED_WIDTH:
         right_width = right_width & ((F.col("source") != source) | _right_width(source, "skip"))
-    return _ledger(current.where(F.col("source").isin(*sh.DATA_ROWS) & right_width))
+    return _ledger(current.where(F.col("source").isin(*sh.DATA_ROWS) & right_width), *extra)

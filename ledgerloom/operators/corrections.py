@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import parse_amount, parse_sheet_date, strip_ws
 from ..sources import sheets as sh
-from .cleaning import landed, sheet_ledgers
+from .cleaning import CLEANING_COLUMNS, landed, sheet_ledgers
+from .materialise import materialise
 from .ordered import last_above
 
 LINE = ["txn_date", "name", "pay_method", "account", "amount"]
@@ -17,15 +18,16 @@ def upload_corrections(rows: DataFrame) -> DataFrame:
     """Ledger lines that a later upload added (change above 0) or withdrew (below 0), against the
     upload just before it. Moved lines are no change; an upload that can't be cleaned has no lines."""
     in_order = Window.partitionBy("batch_id", "source").orderBy("landed_at", "upload_id")
-    uploads = (rows.groupBy(*sh.UPLOAD).agg(F.max("landed_at").alias("landed_at"))
+    uploads = (sh.upload_shapes(rows)
                .withColumn("before", F.lag("upload_id").over(in_order))
                .withColumn("after", F.lead("upload_id").over(in_order))
                .where("before is not null or after is not null").drop("landed_at"))
-    # Each upload is cleaned as a batch of its own, so that none counts as replaced.
-    alone = rows.join(uploads.select("upload_id"), "upload_id", "left_semi").withColumn(
-        "batch_id", F.col("upload_id").cast("string"))
-    lines = (sheet_ledgers(alone)
-             .groupBy(F.col("batch_id").cast("long").alias("upload_id"), *LINE).agg(F.count("*").alias("n")))
+    uploads = materialise(uploads)
+    # Most sheets are never corrected: their rows are left out before any are shuffled. The list of the
+    # others is short, with one number for each. Replaced uploads are cleaned too, each by itself.
+    corrected = rows.join(F.broadcast(uploads.select("upload_id")), "upload_id", "left_semi")
+    sheets = sh.rows_of_uploads(corrected, uploads.select(*sh.UPLOAD, "last_row", "width"), CLEANING_COLUMNS)
+    lines = sheet_ledgers(sheets, "upload_id").groupBy("upload_id", *LINE).agg(F.count("*").alias("n"))
     effects = F.array(F.struct(F.when(F.col("before").isNotNull(), F.col("upload_id")).alias("later"), F.col("n").alias("change")),
                       F.struct(F.col("after").alias("later"), (-F.col("n")).alias("change")))
     return (lines.join(uploads, "upload_id").select("batch_id", "source", *LINE, F.inline(effects))

@@ -19,13 +19,16 @@ EXPECTED_WIDTH = {"TO": 10, "TF": 11}
 UPLOAD = ["batch_id", "source", "upload_id"]
 
 
-def current_uploads(rows: DataFrame) -> DataFrame:
-    """The current upload of every batch and source, with its sheet's last row number
-    ``last_row`` and its ``width`` (most cells)."""
-    per_upload = rows.groupBy(*UPLOAD).agg(
+def upload_shapes(rows: DataFrame) -> DataFrame:
+    """Every upload with when it landed, its sheet's last row number ``last_row`` and its ``width`` (most cells)."""
+    return rows.groupBy(*UPLOAD).agg(
         F.max("landed_at").alias("landed_at"), F.max("row_no").alias("last_row"),
         F.max(F.size("cells")).cast("int").alias("width"))
-    return (per_upload.groupBy("batch_id", "source")
+
+
+def current_uploads(rows: DataFrame) -> DataFrame:
+    """The current upload of every batch and source, with its shape."""
+    return (upload_shapes(rows).groupBy("batch_id", "source")
             .agg(F.max(F.struct("landed_at", "upload_id", "last_row", "width")).alias("c"))
             .select("batch_id", "source", "c.upload_id", "c.last_row", "c.width"))
 
@@ -33,8 +36,7 @@ def current_uploads(rows: DataFrame) -> DataFrame:
 def current_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows of current uploads, each (upload_id, row_no) once, with ``last_row`` and ``width``.
 
-    Rows equal in (upload_id, row_no) are identical copies, so a distinct (a hash
-    aggregate) removes them. With ``columns``, only those (besides the upload and row
+    Rows equal in (upload_id, row_no) are identical copies. With ``columns``, only those (besides the upload and row
     number) are read. Rows are dealt out by upload first, and a sheet holds at most
     1,048,576 rows, so every later step within an upload reuses that one shuffle.
     """
@@ -42,9 +44,13 @@ def current_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 
 def rows_of_uploads(rows: DataFrame, uploads: DataFrame, columns: list[str]) -> DataFrame:
-    """The distinct rows of the given uploads, with ``columns`` and those of ``uploads``."""
+    """The rows of the given uploads, each once, with ``columns`` and those of ``uploads``.
+
+    Copies are found in row order, which later steps within a sheet need anyway, so the cells are
+    sorted once and never held in a hash table. Uploads are few against rows: each task looks its own up.
+    """
     kept = rows.select(*UPLOAD, "row_no", *[c for c in columns if c not in (*UPLOAD, "row_no")])
-    return kept.repartition(*UPLOAD).distinct().join(uploads, UPLOAD)
+    return kept.repartition(*UPLOAD).join(uploads.hint("shuffle_hash"), UPLOAD).dropDuplicates([*UPLOAD, "row_no"])
 
 
 def in_data_range(source: Column, row_no: Column, last_row: Column) -> Column:

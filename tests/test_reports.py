@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from ledgerloom.operators.corrections import unreadable_cells, upload_corrections
 from ledgerloom.operators.refusals import first_closes
 from ledgerloom.plans import matching_jobs, report_jobs
+from ledgerloom.sources import sheets as sh
 from ledgerloom.streaming.landing import read_audit
 
 ROW = "batch_id string, upload_id long, clinic_id long, source string, path string, sheet string, row_no long, cells array<string>, landed_at timestamp"
@@ -90,3 +91,14 @@ def test_balances_add_up(spark, data_root):
         want[r.clinic_id, name] += (r.amount or 0) * (1 if r.source == "CL" else -1)
     got = Counter({(r.clinic_id, r.name): r.balance for r in report_jobs.patient_open_balances(spark, folder).collect()})
     assert got == {key: balance for key, balance in want.items() if balance}
+
+
+def test_sheets_that_were_never_corrected_are_not_shuffled(spark, monkeypatch):
+    once = sheet("A", "TO", 1, [cashier("2026-05-04", "SARI", "100")], 10)
+    twice = [row for upload in (2, 3) for row in sheet("B", "TO", upload, [cashier("2026-05-04", "BUDI", "100")], 10, day=upload)]
+    seen = []
+    cells = sh.rows_of_uploads
+    monkeypatch.setattr(sh, "rows_of_uploads", lambda rows, *args: seen.append(rows) or cells(rows, *args))
+    upload_corrections(spark.createDataFrame(once + twice, ROW))
+    assert {row.upload_id for row in seen[0].select("upload_id").collect()} == {2, 3}
+    assert "Exchange hashpartitioning" not in seen[0]._jdf.queryExecution().executedPlan().toString()
