@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf, pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 # Separator between a character and its occurrence number in a prefix token.
 _SEP = "\u0001"
@@ -104,26 +104,24 @@ def _make_token_functions():
         key, char = both >> 21, both & 2**21 - 1
         return lengths, key, char, places[np.minimum(char, 128)], count
 
-    def rarest(keys: pa.Array) -> pa.Array:
+    def tokenised(keys: pa.Array) -> pa.Array:
         lengths, key, char, place, count = numbered(keys)
+        # First and second occurrences and the third ones of common letters have a bit of their own.
+        bits = np.zeros(len(lengths), np.int64)
+        np.bitwise_or.at(bits, key, np.int64(1) << (letters * count - place) % 63)
         # A token's number begins with its rank, so that numbers sort as the tokens do.
         number = (place * 2**15 // count << 42) + (char << 21) + np.minimum(count, 2**21 - 1)
         number = number[np.lexsort((number, key))]
         wanted = lengths - lengths * 2 // 3
         kept = np.arange(len(key)) - (np.cumsum(lengths) - lengths)[key] < wanted[key]
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(number[kept], pa.int64()))
-
-    def bits(keys: pa.Array) -> pa.Array:
-        # First and second occurrences and the third ones of common letters have a bit of their own.
-        lengths, key, _, place, count = numbered(keys)
-        found = np.zeros(len(lengths), np.int64)
-        np.bitwise_or.at(found, key, np.int64(1) << (letters * count - place) % 63)
-        return pa.array(found)
+        rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(number[kept], pa.int64()))
+        return pa.StructArray.from_arrays([pa.array(bits), rarest], ["bits", "rarest"])
 
-    return pandas_udf(tokens, ArrayType(StringType())), arrow_udf(rarest, ArrayType(LongType())), arrow_udf(bits, LongType())
+    fields = StructType().add("bits", LongType()).add("rarest", ArrayType(LongType()))
+    return pandas_udf(tokens, ArrayType(StringType())), arrow_udf(tokenised, fields)
 
 
-_tokens, _rarest, _bits = _make_token_functions()
+_tokens, _tokenised = _make_token_functions()
 
 
 def char_tokens(key: Column) -> Column:
@@ -131,13 +129,18 @@ def char_tokens(key: Column) -> Column:
     return _tokens(key)
 
 
+def key_tokens(key: Column) -> Column:
+    """What ``prefix_tokens`` and ``token_bits`` give, as fields ``rarest`` and ``bits``, from one pass over the keys."""
+    return F.when(key.isNotNull(), _tokenised(key))
+
+
 def prefix_tokens(key: Column) -> Column:
     """The tokens that a key must contribute so that any pair with ratio > 0.8 shares one: its first in
     one fixed order, the likely rarest first (rare letters, and the later occurrences of common ones).
     Tokens are numbers here, which join and shuffle faster than text."""
-    return F.when(key.isNotNull(), _rarest(key))
+    return key_tokens(key)["rarest"]
 
 
 def token_bits(key: Column) -> Column:
     """The tokens of a key as bits of one number, so that a pair's overlap is counted in one step."""
-    return F.when(key.isNotNull(), _bits(key))
+    return key_tokens(key)["bits"]

@@ -10,11 +10,15 @@ Nothing here forms all pairs of a date. Equal keys and shared words are equi-joi
 (batch, date, key) and (batch, date, first letter, word). Pairs that might pass the ratio
 are found by an equi-join on prefix tokens, thinned by native length and edit-distance
 bounds, and only then scored in Python (see ``functions.similarity``).
+
+Joins name the column that differs most first: Spark sorts by it without reading whole rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import similarity as sim
@@ -26,58 +30,43 @@ THRESHOLD = 0.8
 RULE_ORDER = {"equal": 1, "score": 2, "token": 3}
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Hash-partition a per-name table over the shuffle partitions: the per-name
-    expressions that follow are the costly part, and small tables would otherwise be
-    coalesced into a few tasks."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "batch_id", "txn_date", "name")
-
+DAY = ["batch_id", "txn_date"]
 
-def closing_candidates(lines: DataFrame) -> DataFrame:
-    """Distinct dated closing names per (batch, date) with their first row and key."""
-    return _spread(lines.where((F.col("source") == "CL") & F.col("txn_date").isNotNull())
-                   .groupBy("batch_id", "txn_date", "name").agg(F.min("row_no").alias("first_row"))
-                   ).withColumn("key", match_key(F.col("name")))
 
+def day_keys(lines: DataFrame) -> DataFrame:
+    """Each match key of a batch and date once: the first closing row that has it (null without one), and
+    whether a movement has it. Whether two names match depends on their keys alone.
 
-def movement_names(lines: DataFrame) -> DataFrame:
-    """Distinct dated movement names per (batch, date) with their key."""
-    return _spread(lines.where((F.col("source") != "CL") & F.col("txn_date").isNotNull())
-                   .select("batch_id", "txn_date", "name").distinct()
-                   ).withColumn("key", match_key(F.col("name")))
+    The number of partitions is fixed, as the per-key expressions that follow are the costly part and
+    small tables would otherwise be coalesced into a few tasks.
+    """
+    is_closing = F.col("source") == "CL"
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = lines.where(F.col("txn_date").isNotNull()).select(
+        *DAY, match_key(F.col("name")).alias("key"), F.when(is_closing, F.col("row_no")).alias("row"), (~is_closing).alias("moved"))
+    return keyed.repartition(n, *DAY, "key").groupBy(*DAY, "key").agg(F.min("row").alias("first_row"), F.max("moved").alias("moved"))
 
 
-def _side(df: DataFrame, prefix: str) -> DataFrame:
-    cols = [F.col("batch_id"), F.col("txn_date")]
-    rest = [c for c in df.columns if c not in ("batch_id", "txn_date")]
-    return df.select(*cols, *[F.col(c).alias(f"{prefix}_{c}") for c in rest])
+def _closings(keys: DataFrame) -> DataFrame:
+    return keys.where(F.col("first_row").isNotNull()).select(*DAY, "key", "first_row")
 
 
-def _at_first_shared_word() -> Column:
-    """True at the first word that both sides hold, so that a pair is kept once."""
-    return F.col("word") == F.array_intersect("m_words", "c_words")[0]
+def _side(df: DataFrame, prefix: str) -> DataFrame:
+    rest = [c for c in df.columns if c not in DAY]
+    return df.select(*DAY, *[F.col(c).alias(f"{prefix}_{c}") for c in rest])
 
 
-def equal_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
-    """Pairs whose match keys are equal (two empty keys included)."""
-    m = _side(mv, "m").withColumn("k", F.col("m_key"))
-    c = _side(cl, "c").withColumn("k", F.col("c_key"))
-    return m.join(c, ["batch_id", "txn_date", "k"], "inner").drop("k") \
-        .withColumn("rule", F.lit("equal"))
+def _words(keys: DataFrame) -> DataFrame:
+    """Keys with each of their words, and the key's first letter."""
+    return keys.select("*", F.substring("key", 1, 1).alias("initial"), F.explode(key_words(F.col("key"))).alias("word"))
 
 
-def token_pairs(mv: DataFrame, cl: DataFrame) -> DataFrame:
-    """Pairs with non-empty, different keys, same first letter and a shared word."""
-    def words(df, p):
-        return (_side(df, p).where(F.length(F.col(f"{p}_key")) > 0)
-                .withColumn("initial", F.substring(F.col(f"{p}_key"), 1, 1))
-                .withColumn(f"{p}_words", key_words(F.col(f"{p}_key")))
-                .withColumn("word", F.explode(f"{p}_words")))
-    m, c = words(mv, "m"), words(cl, "c")
-    pairs = (m.join(c, ["batch_id", "txn_date", "initial", "word"], "inner")
-             .where((F.col("m_key") != F.col("c_key")) & _at_first_shared_word()))
-    return pairs.drop("initial", "word", "m_words", "c_words").withColumn("rule", F.lit("token"))
+def token_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs of different keys with the same first letter and a shared word, once for each such word."""
+    shared = ["word", "initial", *DAY]
+    m = _words(keys.where("moved").select(*DAY, "key")).withColumnRenamed("key", "m_key")
+    c = _words(_closings(keys).drop("first_row")).withColumnRenamed("key", "c_key")
+    return m.join(c, shared).where(F.col("m_key") != F.col("c_key")).select(*DAY, "m_key", "c_key")
 
 
 def score_candidates(mv: DataFrame, cl: DataFrame) -> DataFrame:
@@ -90,13 +79,13 @@ def score_candidates(mv: DataFrame, cl: DataFrame) -> DataFrame:
         # Tokens are built once per distinct name, not once per pair.
         key = F.col(f"{p}_key")
         return (_side(df, p).where(F.length(key) > 0)
-                .withColumns({f"{p}_bits": sim.token_bits(key), "tok": sim.prefix_tokens(key)})
-                .withColumn("tok", F.explode("tok")))
+                .withColumn("tokens", sim.key_tokens(key))
+                .select("*", F.col("tokens.bits").alias(f"{p}_bits"), F.explode("tokens.rarest").alias("tok")).drop("tokens"))
     m, c = prefixed(mv, "m"), prefixed(cl, "c")
     a, b = F.col("m_key"), F.col("c_key")
     la, lb = F.length(a), F.length(b)
     earlier = F.col("m_before").isNull() | (F.col("c_first_row") < F.col("m_before")) if "before" in mv.columns else F.lit(True)
-    pairs = m.join(c, ["batch_id", "txn_date", "tok"], "inner").where(
+    pairs = m.join(c, ["tok", *DAY], "inner").where(
         earlier & (a != b) & sim.length_bound(la, lb, THRESHOLD)
         & sim.overlap_bound(F.col("m_bits"), F.col("c_bits"), la, lb, THRESHOLD)
         & sim.edit_bound(a, b, la, lb, THRESHOLD)).drop("tok", "m_bits", "c_bits", "m_before")
@@ -105,65 +94,57 @@ def score_candidates(mv: DataFrame, cl: DataFrame) -> DataFrame:
 
 def scored(cands: DataFrame) -> DataFrame:
     """Score candidate pairs in Python and keep those above the threshold."""
-    return (cands.withColumn("score", sim.block_ratio(F.col("m_key"), F.col("c_key")))
-            .where(F.col("score") > THRESHOLD).drop("score").withColumn("rule", F.lit("score")))
+    return cands.where(sim.block_ratio(F.col("m_key"), F.col("c_key")) > THRESHOLD)
 
 
 def same_person_pairs(lines: DataFrame) -> DataFrame:
     """Every same-day (movement name, closing name) pair judged the same person, with
     the first rule that holds: equal, else score, else token."""
-    mv, cl = materialise(movement_names(lines)), materialise(closing_candidates(lines))
-    cols = ["batch_id", "txn_date", "m_name", "c_name", "c_first_row", "rule"]
-    allp = (equal_pairs(mv, cl).select(*cols)
-            .unionByName(scored(score_candidates(mv, cl)).select(*cols))
-            .unionByName(token_pairs(mv, cl).select(*cols)))
-    order = F.create_map(*[x for k, v in RULE_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    best = (allp.withColumn("r", F.element_at(order, F.col("rule")))
-            .groupBy("batch_id", "txn_date", "m_name", "c_name")
-            .agg(F.min(F.struct("r", "rule", "c_first_row")).alias("b")))
-    return best.select("batch_id", "txn_date", F.col("m_name").alias("movement_name"),
-                       F.col("c_name").alias("closing_name"), F.col("b.rule").alias("rule"),
-                       F.col("b.c_first_row").alias("first_row"))
-
-
-def first_native_matches(mv: DataFrame, cl: DataFrame) -> DataFrame:
-    """Movement names with ``before`` and ``c_name``: the first closing row with an equal key, or with the
-    same initial and a shared word, and its name; null without such a row. Closings shrink to one row per
-    key and word before the join."""
-    def terms(names):
-        key = F.col("key")
-        whole = F.array(F.struct(F.lit("").alias("initial"), key.alias("word")))
-        words = F.transform(key_words(key), lambda word: F.struct(
-            F.substring(key, 1, 1).alias("initial"), word.alias("word")))
-        return names.withColumn("term", F.explode(F.concat(whole, words)))
-
-    day = ["batch_id", "txn_date"]
-    first = terms(cl).groupBy(*day, "term").agg(F.min(F.struct("first_row", F.col("name").alias("c_name"))).alias("nb"))
-    return (terms(mv).join(first, [*day, "term"], "left").groupBy(*day, "name", "key").agg(F.min("nb").alias("nb"))
-            .select(*day, "name", "key", F.col("nb.first_row").alias("before"), "nb.c_name"))
-
-
-def resolved_names(lines: DataFrame) -> DataFrame:
-    """Per (batch, date, movement name): the first matching closing name, if any.
+    keys = materialise(day_keys(lines))
+    pair = [*DAY, "m_key", "c_key"]
+    found = {"equal": keys.where("moved and first_row is not null").select(*DAY, F.col("key").alias("m_key"), F.col("key").alias("c_key")),
+             "score": scored(score_candidates(keys.where("moved").select(*DAY, "key"), _closings(keys).drop("first_row"))).select(*pair),
+             "token": token_pairs(keys)}
+    ranked = [pairs.withColumn("r", F.lit(RULE_ORDER[rule])) for rule, pairs in found.items()]
+    best = reduce(DataFrame.unionByName, ranked).groupBy(*pair).agg(F.min("r").alias("r"))
+
+    dated = lines.where(F.col("txn_date").isNotNull())
+    movements = dated.where("source <> 'CL'").select(*DAY, F.col("name").alias("movement_name")).distinct().withColumn(
+        "m_key", match_key(F.col("movement_name")))
+    closings = dated.where("source = 'CL'").groupBy(*DAY, F.col("name").alias("closing_name")).agg(
+        F.min("row_no").alias("first_row")).withColumn("c_key", match_key(F.col("closing_name")))
+    rule = F.element_at(F.array(*map(F.lit, RULE_ORDER)), F.col("r"))
+    return (best.join(movements, ["m_key", *DAY]).join(closings, ["c_key", *DAY])
+            .select(*DAY, "movement_name", "closing_name", rule.alias("rule"), "first_row"))
+
+
+def first_native_matches(keys: DataFrame) -> DataFrame:
+    """Movement keys with ``before``: the first closing row with an equal key, or with the same initial
+    and a shared word; null without such a row."""
+    first = F.min("first_row").over(Window.partitionBy("word", "initial", *DAY))
+    by_word = _words(keys).withColumn("row", first).where("moved and row is not null").select(*DAY, "key", "row")
+    equal = keys.where("moved").select(*DAY, "key", F.col("first_row").alias("row"))
+    return equal.unionByName(by_word).groupBy(*DAY, "key").agg(F.min("row").alias("before"))
+
+
+def resolved_keys(lines: DataFrame) -> DataFrame:
+    """Per (batch, date, movement key) with a match: the first matching closing name.
 
     Native matches are found first; only candidates whose closing row comes before the
     best native match are scored in Python.
     """
-    cl = materialise(closing_candidates(lines))
-    native = materialise(first_native_matches(movement_names(lines), cl))
-    key = ["batch_id", "txn_date", "m_name"]
-    by_score = scored(score_candidates(native.drop("c_name"), cl)).select(*key, "c_name", "c_first_row")
-    found = native.where(F.col("before").isNotNull()).select(
-        "batch_id", "txn_date", F.col("name").alias("m_name"), "c_name", F.col("before").alias("c_first_row"))
-    best = found.unionByName(by_score).groupBy(*key).agg(F.min(F.struct("c_first_row", "c_name")).alias("b"))
-    return best.select(*key, F.col("b.c_name").alias("resolved_name"))
+    keys = materialise(day_keys(lines))
+    native = materialise(first_native_matches(keys))
+    by_score = scored(score_candidates(native, _closings(keys))).select(*DAY, F.col("m_key").alias("key"), F.col("c_first_row").alias("row_no"))
+    found = native.where(F.col("before").isNotNull()).withColumnRenamed("before", "row_no")
+    best = found.unionByName(by_score).groupBy(*DAY, "key").agg(F.min("row_no").alias("row_no"))
+    names = lines.where((F.col("source") == "CL") & F.col("txn_date").isNotNull()).groupBy(*DAY, "row_no").agg(F.min("name").alias("resolved_name"))
+    return best.join(names, ["row_no", *DAY]).drop("row_no")
 
 
 def resolve_lines(lines: DataFrame) -> DataFrame:
     """All ledger lines with ``resolved_name``: closing lines and undated lines keep
     their name; movement lines take their first matching closing name."""
-    best = resolved_names(lines).withColumnRenamed("m_name", "name")
-    out = lines.join(best, ["batch_id", "txn_date", "name"], "left")
-    return out.withColumn("resolved_name", F.when(
-        (F.col("source") != "CL") & F.col("resolved_name").isNotNull(), F.col("resolved_name"))
-        .otherwise(F.col("name")))
+    key = F.when(F.col("source") != "CL", match_key(F.col("name")))
+    out = lines.withColumn("key", key).join(resolved_keys(lines), ["key", *DAY], "left")
+    return out.select(*lines.columns, F.coalesce("resolved_name", "name").alias("resolved_name"))

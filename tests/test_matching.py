@@ -86,3 +86,11 @@ def test_only_closings_before_the_native_match_are_scored(spark):
                                      "batch_id string, txn_date date, name string, first_row long, key string")
     assert [r.c_name for r in mt.score_candidates(names, closings).collect()] == ["CATRINA"]
     assert {r.c_name for r in mt.score_candidates(names.drop("before"), closings).collect()} == {"CATRINA", "KATRINE"}
+
+
+def test_names_that_differ_in_marks_only_are_compared_once(spark):
+    rows = [("B", "CL", 4, D, "M. ARVAN"), ("B", "CL", 2, D, "M ARVAN"), ("B", "AK", 1, D, "M  ARVAN."), ("B", "TF", 3, D, "M ARVAN!"),
+            ("B", "TO", 5, None, "M ARVAN")]
+    lines = spark.createDataFrame([(*r, Decimal(1), None, None) for r in rows], SCHEMA)
+    assert sorted(map(tuple, mt.day_keys(lines).select("key", "first_row", "moved").collect())) == [
+        ("M  ARVAN", None, True), ("M ARVAN", 2, True)]
