@@ -33,7 +33,8 @@ from .materialise import materialise
 MONEY = "decimal(18,2)"
 # Day number standing for a missing date in join keys; no real date maps to it.
 NULL_DAY = -10_000_000
-KEY = ["batch_id", "d_key", "name"]
+# The name comes first, as it differs most: Spark sorts by it without reading whole rows.
+KEY = ["name", "d_key", "batch_id"]
 
 # Audit outcome text for rule ids 1 to 16, in rule order (Indonesian, as auditors read it).
 AUDIT_LABELS = {
@@ -101,7 +102,7 @@ def key_flags(lines: DataFrame) -> DataFrame:
         *[F.count_if(F.col("source") == s).alias(f"c_{s.lower()}") for s in SOURCES])
     stats = name_date_stats(lines)
     d = F.col("txn_date")
-    return (counts.join(stats, ["batch_id", "name"], "inner")
+    return (counts.join(stats, ["name", "batch_id"], "inner")
             .withColumn("closed_elsewhere", other_date_flag(
                 d, F.col("cl_n"), F.col("cl_first"), F.col("cl_last"), F.col("cl_has_null")))
             .withColumn("paid_elsewhere", other_date_flag(
