@@ -19,10 +19,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.materialise import reliable_copy
+from ..operators.materialise import materialise, reliable_copy
 from ..plans.sheet_jobs import sheet_audit
 from ..sources import sheets as sh
 
@@ -32,15 +32,15 @@ FILES_PER_CLINIC = 8
 SHEET_COLUMNS = [column.split()[0] for column in SHEET_SCHEMA.split(", ")]
 
 
-def _write_rows(rows: DataFrame, table_path: str) -> None:
-    """Add rows to a landed table, those of a clinic in a few files."""
-    (rows.repartition("clinic_id", F.pmod(F.hash("batch_id"), F.lit(FILES_PER_CLINIC)))
-     .write.mode("append").partitionBy("clinic_id").parquet(f"{table_path}/rows"))
+def _file_of_clinic() -> Column:
+    """Which of its clinic's few files a batch goes to."""
+    return F.pmod(F.hash("batch_id"), F.lit(FILES_PER_CLINIC))
 
 
 def append_landed(new_rows: DataFrame, table_path: str, epoch: int) -> None:
     """Add newly landed sheet rows, then note the batches they belong to."""
-    _write_rows(new_rows.select(*SHEET_COLUMNS), table_path)
+    (new_rows.select(*SHEET_COLUMNS).repartition("clinic_id", _file_of_clinic())
+     .write.mode("append").partitionBy("clinic_id").parquet(f"{table_path}/rows"))
     note_touched(new_rows, table_path, epoch)
 
 
@@ -115,6 +115,18 @@ def land_and_reconcile(new_rows: DataFrame, epoch: int, table_path: str, audit_p
         update_audit(_landed_rows(new_rows.sparkSession, table_path, epoch), audit_path)
 
 
+def landed_uploads(rows: DataFrame) -> DataFrame:
+    """Every upload with when and how many of its rows landed, and how many of them are distinct.
+
+    Row numbers are marked in bitmaps, which count copies once without shuffling the rows.
+    """
+    parts = rows.groupBy(*sh.UPLOAD, F.bitmap_bucket_number("row_no")).agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("landed"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("row_no"))).alias("distinct"))
+    return parts.groupBy(*sh.UPLOAD).agg(
+        F.max("landed_at").alias("landed_at"), F.sum("landed").alias("landed"), F.sum("distinct").alias("distinct"))
+
+
 def compact_landed(spark: SparkSession, table_path: str, new_path: str) -> DataFrame:
     """Write the current uploads of the landed table to a new one that reads the same.
 
@@ -122,14 +134,18 @@ def compact_landed(spark: SparkSession, table_path: str, new_path: str) -> DataF
     uploads and superfluous rows the new table does without. Later uploads can be added to it.
     """
     rows = spark.read.schema(SHEET_SCHEMA).parquet(f"{table_path}/rows")
-    _write_rows(read_landed(spark, table_path), new_path)
-    uploads = rows.groupBy(*sh.UPLOAD).agg(
-        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("landed"), F.countDistinct("row_no").alias("distinct"))
     current = F.max(F.struct("landed_at", "upload_id", "distinct"))
-    return (uploads.groupBy("batch_id", "source")
-            .agg(current.alias("current"), F.count(F.lit(1)).alias("uploads"), F.sum("landed").alias("landed"))
-            .select("batch_id", "source", "current.upload_id", F.col("current.distinct").alias("kept_rows"),
-                    (F.col("uploads") - 1).alias("removed_uploads"), (F.col("landed") - F.col("current.distinct")).alias("removed_rows")))
+    kept = materialise(
+        landed_uploads(rows).groupBy("batch_id", "source")
+        .agg(current.alias("current"), F.count(F.lit(1)).alias("uploads"), F.sum("landed").alias("landed"))
+        .select("batch_id", "source", "current.upload_id", F.col("current.distinct").alias("kept_rows"),
+                (F.col("uploads") - 1).alias("removed_uploads"), (F.col("landed") - F.col("current.distinct")).alias("removed_rows")))
+    # Replaced rows are left out before the others are shuffled, once, to where they are written.
+    # There is one short row for each upload, so the list of those to keep is small.
+    dealt = rows.join(F.broadcast(kept.select(*sh.UPLOAD)), sh.UPLOAD, "left_semi").withColumn("part", _file_of_clinic()).repartition("clinic_id", "part")
+    (dealt.dropDuplicates(["clinic_id", "part", *sh.UPLOAD, "row_no"]).select(*SHEET_COLUMNS)
+     .write.mode("append").partitionBy("clinic_id").parquet(f"{new_path}/rows"))
+    return kept
 
 
 def compact_audit(spark: SparkSession, audit_path: str, new_path: str) -> None:

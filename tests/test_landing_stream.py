@@ -103,3 +103,9 @@ def test_landed_files_grow_with_clinics_not_with_batches(spark, tmp_path):
     landing.append_landed(rows, str(tmp_path / "table"), 0)
     assert len(list((tmp_path / "table" / "rows").rglob("*.parquet"))) <= 2 * landing.FILES_PER_CLINIC
     assert landing.read_landed(spark, str(tmp_path / "table"), 0).count() == 300
+
+
+def test_landed_uploads_count_copies_once(spark):
+    rows = spark.createDataFrame([("B", "CL", 1, row, day) for row, day in [(1, 1), (2, 1), (2, 1), (40_000, 1)]] + [("B", "CL", 2, 1, 2)],
+                                 "batch_id string, source string, upload_id long, row_no long, landed_at int")
+    assert sorted(landing.landed_uploads(rows).select("upload_id", "landed_at", "landed", "distinct").collect()) == [(1, 1, 4, 3), (2, 2, 1, 1)]
