@@ -159,11 +159,17 @@ def compact_audit(spark: SparkSession, audit_path: str, new_path: str) -> None:
 
 def start_landing_stream(spark: SparkSession, incoming_dir: str, table_path: str,
                          checkpoint_path: str, audit_path: str | None = None,
-                         files_per_trigger: int = 1, available_now: bool = True):
+                         files_per_trigger: int = 1, available_now: bool = True,
+                         bytes_per_trigger: int | None = None):
     """Stream Parquet files of sheet rows from ``incoming_dir`` into the landed table
-    (and, with ``audit_path``, keep the audit table current). Returns the query."""
-    stream = (spark.readStream.schema(SHEET_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(incoming_dir))
+    (and, with ``audit_path``, keep the audit table current). Returns the query.
+
+    Each micro-batch takes ``files_per_trigger`` files or, if given, as many as make up
+    ``bytes_per_trigger``. Every micro-batch audits all batches it touches, so where uploads come in
+    many files, a size keeps the audits few.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(SHEET_SCHEMA).option(*limit).parquet(incoming_dir)
     writer = (stream.writeStream
               .foreachBatch(lambda rows, epoch: land_and_reconcile(rows, epoch, table_path, audit_path))
               .option("checkpointLocation", checkpoint_path))

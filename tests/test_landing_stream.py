@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import sheet_jobs
+from ledgerloom.sources import sheets as sh
 from ledgerloom.streaming import landing
 
 
@@ -105,6 +106,14 @@ def test_landed_files_grow_with_clinics_not_with_batches(spark, tmp_path):
     assert landing.read_landed(spark, str(tmp_path / "table"), 0).count() == 300
 
 
+def test_many_small_files_make_one_micro_batch(spark, sheets, tmp_path):
+    sheets.repartition(6, "upload_id").write.parquet(f"{tmp_path}/in")
+    landing.start_landing_stream(spark, f"{tmp_path}/in", f"{tmp_path}/landed", f"{tmp_path}/state", bytes_per_trigger=512 << 20).awaitTermination()
+    assert os.listdir(f"{tmp_path}/landed/touched").count("epoch=0") == 1
+    assert not os.path.exists(f"{tmp_path}/landed/touched/epoch=1")
+    assert rows_of(landing.read_landed(spark, f"{tmp_path}/landed")) == rows_of(sh.current_rows(sheets).select(*landing.SHEET_COLUMNS))
+
+
 def test_landed_uploads_count_copies_once(spark):
     rows = spark.createDataFrame([("B", "CL", 1, row, day) for row, day in [(1, 1), (2, 1), (2, 1), (40_000, 1)]] + [("B", "CL", 2, 1, 2)],
                                  "batch_id string, source string, upload_id long, row_no long, landed_at int")
