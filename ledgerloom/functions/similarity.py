@@ -47,7 +47,7 @@ def _make_block_ratio():
     # only the standard library and pandas there.
     def block_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
         import difflib as _difflib
-        return pd.Series([_difflib.SequenceMatcher(None, x, y, autojunk=False).ratio() for x, y in zip(a, b)],
+        return pd.Series([1.0 if x == y else _difflib.SequenceMatcher(None, x, y, autojunk=False).ratio() for x, y in zip(a, b)],
                          dtype="float64")
     return pandas_udf(block_ratio, DoubleType())
 

@@ -6,10 +6,12 @@ Two names are the same person when their match keys are equal, when the block ra
 the keys is above 0.8, or when both keys are non-empty, start with the same letter and
 share a word of three or more letters.
 
-Nothing here forms all pairs of a date. Equal keys and shared words are equi-joins on
-(batch, date, key) and (batch, date, first letter, word). Pairs that might pass the ratio
-are found by an equi-join on prefix tokens, thinned by native length and edit-distance
-bounds, and only then scored in Python (see ``functions.similarity``).
+On most days a batch has few names, and comparing all of them with cheap native bounds costs
+less than looking for candidates. Days with more than ``DAY_PAIRS`` pairs never form all of
+them: equal keys and shared words are equi-joins on (batch, date, key) and (batch, date, first
+letter, word), and pairs that might pass the ratio are found by an equi-join on prefix tokens.
+Either way only pairs within the length, overlap and edit-distance bounds are scored in Python
+(see ``functions.similarity``).
 
 Joins name the column that differs most first: Spark sorts by it without reading whole rows.
 """
@@ -31,6 +33,8 @@ RULE_ORDER = {"equal": 1, "score": 2, "token": 3}
 
 
 DAY = ["batch_id", "txn_date"]
+# The most pairs of movement and closing keys that a day may have to be compared one by one.
+DAY_PAIRS = 1_000_000
 
 
 def day_keys(lines: DataFrame) -> DataFrame:
@@ -127,19 +131,64 @@ def first_native_matches(keys: DataFrame) -> DataFrame:
     return equal.unionByName(by_word).groupBy(*DAY, "key").agg(F.min("row").alias("before"))
 
 
-def resolved_keys(lines: DataFrame) -> DataFrame:
-    """Per (batch, date, movement key) with a match: the first matching closing name.
+def days_closings(lines: DataFrame) -> DataFrame:
+    """The keys of ``day_keys`` with the closing name on their first row, their letters as bits, and how
+    many pairs of movement and closing keys their day has.
+
+    Rows are dealt out by day, which the later steps within a day need too. A day belongs to one batch, so
+    it has at most the rows of four sheets.
+    """
+    is_closing = F.col("source") == "CL"
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = lines.where(F.col("txn_date").isNotNull()).select(
+        *DAY, match_key(F.col("name")).alias("key"), (~is_closing).alias("moved"),
+        F.when(is_closing & F.col("row_no").isNotNull(), F.struct("row_no", "name")).alias("closing"))
+    keys = keyed.repartition(n, *DAY).groupBy(*DAY, "key").agg(F.min("closing").alias("closing"), F.max("moved").alias("moved"))
+    day = Window.partitionBy(*DAY)
+    pairs = F.count("closing").over(day) * F.count_if("moved").over(day)
+    return keys.select(*DAY, "key", "moved", F.col("closing.row_no").alias("first_row"), F.col("closing.name").alias("first_name"),
+                       sim.token_bits(F.col("key")).alias("bits"), pairs.alias("pairs"))
+
+
+def matches_by_day(keys: DataFrame) -> DataFrame:
+    """Every movement key with each closing row that it matches, found by comparing all keys of a day."""
+    worded = keys.withColumn("words", key_words(F.col("key")))
+    m = _side(worded.where("moved").select(*DAY, "key", "bits", "words"), "m")
+    c = _side(worded.where("first_row is not null").select(*DAY, "key", "bits", "words", "first_row", "first_name"), "c")
+    a, b = F.col("m_key"), F.col("c_key")
+    la, lb = F.length(a), F.length(b)
+    certain = (a == b) | ((F.substring(a, 1, 1) == F.substring(b, 1, 1)) & F.arrays_overlap("m_words", "c_words"))
+    possible = ((la > 0) & (lb > 0) & sim.length_bound(la, lb, THRESHOLD)
+                & sim.overlap_bound(F.col("m_bits"), F.col("c_bits"), la, lb, THRESHOLD) & sim.edit_bound(a, b, la, lb, THRESHOLD))
+    pairs = m.join(c, DAY).where(certain | possible).select(
+        *DAY, a.alias("key"), F.col("c_first_row").alias("row_no"), F.col("c_first_name").alias("resolved_name"),
+        # Certain pairs need no score: two empty texts are equal.
+        F.when(~certain, a).otherwise("").alias("m_key"), F.when(~certain, b).otherwise("").alias("c_key"))
+    return scored(pairs).drop("m_key", "c_key")
+
+
+def matches_by_token(keys: DataFrame) -> DataFrame:
+    """Movement keys with closing rows that they match, the first one among them, without forming all pairs of a day.
 
     Native matches are found first; only candidates whose closing row comes before the
     best native match are scored in Python.
     """
-    keys = materialise(day_keys(lines))
-    native = materialise(first_native_matches(keys))
+    native = materialise(first_native_matches(keys.select(*DAY, "key", "moved", "first_row")))
     by_score = scored(score_candidates(native, _closings(keys))).select(*DAY, F.col("m_key").alias("key"), F.col("c_first_row").alias("row_no"))
-    found = native.where(F.col("before").isNotNull()).withColumnRenamed("before", "row_no")
-    best = found.unionByName(by_score).groupBy(*DAY, "key").agg(F.min("row_no").alias("row_no"))
-    names = lines.where((F.col("source") == "CL") & F.col("txn_date").isNotNull()).groupBy(*DAY, "row_no").agg(F.min("name").alias("resolved_name"))
-    return best.join(names, ["row_no", *DAY]).drop("row_no")
+    found = native.where(F.col("before").isNotNull()).withColumnRenamed("before", "row_no").unionByName(by_score)
+    names = keys.where("first_row is not null").select(*DAY, F.col("first_row").alias("row_no"), F.col("first_name").alias("resolved_name"))
+    return found.join(names, ["row_no", *DAY]).select(*DAY, "key", "row_no", "resolved_name")
+
+
+def resolved_keys(lines: DataFrame, day_pairs: int = DAY_PAIRS) -> DataFrame:
+    """Per (batch, date, movement key) with a match: the first matching closing name."""
+    keys = materialise(days_closings(lines))
+    crowded = keys.where(F.col("pairs") > day_pairs)
+    matches = matches_by_day(keys.where(F.col("pairs") <= day_pairs))
+    if not crowded.isEmpty():
+        matches = matches.unionByName(matches_by_token(crowded))
+    first = F.min(F.struct("row_no", "resolved_name"))["resolved_name"]
+    return matches.groupBy(*DAY, "key").agg(first.alias("resolved_name"))
 
 
 def resolve_lines(lines: DataFrame) -> DataFrame:

@@ -94,3 +94,11 @@ def test_names_that_differ_in_marks_only_are_compared_once(spark):
     lines = spark.createDataFrame([(*r, Decimal(1), None, None) for r in rows], SCHEMA)
     assert sorted(map(tuple, mt.day_keys(lines).select("key", "first_row", "moved").collect())) == [
         ("M  ARVAN", None, True), ("M ARVAN", 2, True)]
+
+
+def test_crowded_days_resolve_as_quiet_ones_do(spark):
+    rows = [("B", "CL", 1, D, "SITI RAHMA"), ("B", "CL", 2, D, "KATRINA"), ("B", "AK", 3, D, "SITI AMINAH"), ("B", "TF", 4, D, "CATRINA"),
+            ("B", "TO", 5, D, "KATRINA"), ("B", "TO", 6, D, "BUDI"), ("C", "CL", None, D, "BUDI"), ("C", "AK", 7, D, "BUDI")]
+    lines = spark.createDataFrame([(*r, Decimal(1), None, None) for r in rows], SCHEMA)
+    quiet, crowded = (sorted(map(tuple, mt.resolved_keys(lines, most).collect())) for most in (100, 0))
+    assert quiet == crowded == [("B", D, "CATRINA", "KATRINA"), ("B", D, "KATRINA", "KATRINA"), ("B", D, "SITI AMINAH", "SITI RAHMA")]
