@@ -8,7 +8,9 @@ with names already in the form to join on (normalised, or resolved to closing na
 and null amounts as 0.
 
 The result is that of a chain of outer joins on (date, name) in which repeated keys
-multiply and undated rows join each other. It is planned as:
+multiply and undated rows join each other. The lines of a name are dealt out once, collected
+by key and multiplied there. Names with a key whose fan-out is large are set apart, as their
+lines might not fit one task. For them the result is planned as:
 
 1. one aggregate per key (batch_id, txn_date, name) counting rows per source, joined to
    one aggregate per (batch_id, name) for the "other date" evidence;
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import is_blank_method, strip_ws
@@ -124,13 +126,65 @@ def _salting(keys: DataFrame, split_rows: int) -> DataFrame:
     return keys.withColumn("n_salt", n_salt.cast("int")).withColumn("split_src", split_src)
 
 
-def fan_out(lines: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
+def fan_out(lines: DataFrame, split_rows: int = 2_000_000, group_rows: int = 100_000) -> DataFrame:
     """Audit rows: every way of picking one row (or none, when the source has none)
     from each source of a (batch_id, txn_date, name) key.
 
     Returns AUDIT_COLUMNS plus ``closed_elsewhere`` and ``paid_elsewhere``.
-    ``split_rows`` bounds the rows one salt bucket of a key may produce.
+    ``split_rows`` bounds the rows one salt bucket of a key may produce, ``group_rows`` those
+    of a key whose lines are collected.
     """
+    lines = lines.where(F.col("name").isNotNull() & F.col("batch_id").isNotNull()).withColumn("who", F.xxhash64("name", "batch_id"))
+    large = materialise(_large_names(lines, min(split_rows, group_rows)))
+    if large.isEmpty():
+        return _audit_columns(_collected(lines))
+    apart = _joined(lines.join(large, "who", "left_semi"), split_rows)
+    return _audit_columns(_collected(lines.join(large, "who", "left_anti")).unionByName(apart.select(*JOINED_COLUMNS)))
+
+
+def _fan(counts: list[Column]) -> Column:
+    """Audit rows of a key by its number of lines in each source."""
+    return reduce(lambda a, b: a * b, [F.greatest(n, F.lit(1)).cast("double") for n in counts])
+
+
+def _large_names(lines: DataFrame, most_rows: int) -> DataFrame:
+    """Hashes (``who``) of the names with a key that gives more than ``most_rows`` audit rows. Keys are
+    counted by their hash, which is narrow; should two share one, their names are only set apart needlessly."""
+    counts = lines.groupBy("who", F.xxhash64("who", "txn_date").alias("key")).agg(
+        *[F.count_if(F.col("source") == s).alias(s) for s in SOURCES])
+    return counts.where(_fan([F.col(s) for s in SOURCES]) > most_rows).select("who").distinct()
+
+
+JOINED_COLUMNS = ["batch_id", "txn_date", "name", "closed_elsewhere", "paid_elsewhere", "pm_cl", "acc_cl",
+                  *[f"{part}_{s.lower()}" for s in SOURCES for part in ("row", "amt")]]
+
+
+def _collected(lines: DataFrame) -> DataFrame:
+    """The fan-out of keys with few lines each: collected by key, then multiplied. All of it needs the
+    lines dealt out by name only once."""
+    name = ["name", "batch_id"]
+    line = F.struct("row_no", "amount", "pay_method", "account")
+    short = F.struct("row_no", "amount")
+    keys = lines.repartition(*name).groupBy(*name, "txn_date").agg(
+        *[F.collect_list(F.when(F.col("source") == s, line if s == "CL" else short)).alias(s.lower()) for s in SOURCES])
+    days, date = Window.partitionBy(*name), F.col("txn_date")
+
+    def elsewhere(there: Column) -> Column:
+        seen = F.when(there, date)
+        return other_date_flag(date, F.count_if(there).over(days), F.min(seen).over(days), F.max(seen).over(days),
+                               F.bool_or(there & date.isNull()).over(days))
+
+    out = keys.withColumns({"closed_elsewhere": elsewhere(F.size("cl") > 0),
+                            "paid_elsewhere": elsewhere((F.size("ak") > 0) | (F.size("tf") > 0) | (F.size("to") > 0))})
+    for s in SOURCES:
+        out = out.withColumn(s.lower(), F.explode_outer(s.lower()))
+    parts = {"row": "row_no", "amt": "amount"}
+    return out.select(*JOINED_COLUMNS[:5], F.col("cl.pay_method").alias("pm_cl"), F.col("cl.account").alias("acc_cl"),
+                      *[F.col(f"{s.lower()}.{field}").alias(f"{part}_{s.lower()}") for s in SOURCES for part, field in parts.items()])
+
+
+def _joined(lines: DataFrame, split_rows: int) -> DataFrame:
+    """The fan-out by joins on the key, which Spark can split, with the keys of most rows salted."""
     lines = lines.withColumn("d_key", date_key(F.col("txn_date")))
     # One narrow row per key, read by the hot-key check and by every branch below.
     keys = materialise(_salting(key_flags(lines).withColumn("d_key", date_key(F.col("txn_date"))),
@@ -166,7 +220,7 @@ def fan_out(lines: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
             *([F.lit(None).cast("string").alias("pm_cl"), F.lit(None).cast("string").alias("acc_cl")]
               if s == "CL" else []))
         joined = joined.join(present.unionByName(missing), [*KEY, "salt"], "inner")
-    return _audit_columns(joined)
+    return joined
 
 
 def _audit_columns(df: DataFrame) -> DataFrame:
@@ -249,7 +303,6 @@ def target_codes(labelled: DataFrame) -> DataFrame:
 
     The aggregate leaves at most sixteen rows, so the final numbering is tiny.
     """
-    from pyspark.sql import Window
     first = labelled.groupBy("rule_id").agg(
         F.min(F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_first_appearance_order())]))
         .alias("first_row"))

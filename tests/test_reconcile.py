@@ -45,6 +45,15 @@ def test_salted_fanout_gives_the_same_rows(spark):
     assert len(plain) == 30 * 20 + 5 and plain == salted
 
 
+def test_names_with_few_lines_are_multiplied_without_joins(spark):
+    rows = [("B", "CL", 1, D1, "SARI", "100"), ("B", "AK", 2, D1, "SARI", "40"), ("B", "AK", 3, D2, "SARI", "60")]
+    df = ledger(spark, rows)
+    collected, joined = rc.fan_out(df), rc.fan_out(df, group_rows=0)
+    assert sorted(map(tuple, collected.collect())) == sorted(map(tuple, joined.collect()))
+    plans = [out._jdf.queryExecution().optimizedPlan().toString() for out in (collected, joined)]
+    assert ["Join" in plan for plan in plans] == [False, True]
+
+
 def test_null_dates_join_each_other(spark):
     rows = [("B", "CL", 1, None, "SARI", "100", "TUNAI", "A"), ("B", "AK", 2, None, "sari ", "100")]
     assert rules(spark, rows) == [("SARI", 16)]
