@@ -33,7 +33,7 @@ def name_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolved_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled audit rows after movement names are resolved to closing names."""
-    resolved = materialise(mt.resolve_lines(lines(spark, data_dir)))
+    resolved = materialise(mt.resolve_lines(materialise(lines(spark, data_dir).drop("name_raw"))))
     joinable = resolved.withColumn("name", F.col("resolved_name")).drop("resolved_name")
     return rc.reconcile(joinable)
 
