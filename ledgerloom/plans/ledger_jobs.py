@@ -365,11 +365,12 @@ def write_model_outputs(table: DataFrame, labelled: DataFrame, out_dir: str) ->
     import os
     paths = {name: os.path.join(out_dir, name) for name in
              ("features", "X_train", "X_test", "y_train", "y_test", "label_mapping", "state")}
+    table = materialise(table)
     table.write.mode("overwrite").parquet(paths["features"])
     for side in ("train", "test"):
         rows = table.where(F.col("split") == side)
         rows.select(*AUDIT_KEY, *FEATURE_COLUMNS).write.mode("overwrite").parquet(paths[f"X_{side}"])
         rows.select(*AUDIT_KEY, "target").write.mode("overwrite").parquet(paths[f"y_{side}"])
     write_json_document(label_json(rc.target_codes(labelled)), paths["label_mapping"])
-    feat.fit_state(rc.dedupe_audit(labelled)).write.mode("overwrite").parquet(paths["state"])
+    feat.fit_state(materialise(rc.dedupe_audit(labelled))).write.mode("overwrite").parquet(paths["state"])
     return paths

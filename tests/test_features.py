@@ -1,11 +1,15 @@
 """Quartiles and fences, standardisation, codes and the saved state."""
 
+import random
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import features as feat
+from ledgerloom.operators.reconcile import reconcile
+from ledgerloom.plans import ledger_jobs
 
 
 def col(spark, values, name="total_moved"):
@@ -74,3 +78,16 @@ def test_fences_equal_sorted_values(spark):
     assert got.keys() == groups.keys()
     for g, vs in groups.items():
         assert got[g] == pytest.approx(np.percentile(vs, [25, 75])), g
+
+
+def test_model_outputs_compute_their_table_once(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [("B", source, row, date(2026, 5, 4), f"NAME {row % 6}", Decimal(10 * row), "TUNAI", "A") for row in range(1, 13) for source in ("CL", "AK")],
+        "batch_id string, source string, row_no long, txn_date date, name string, amount decimal(18,2), pay_method string, account string")
+    labelled = reconcile(lines)
+    table = ledger_jobs.training_table(labelled)
+    # Sides drawn anew each time that the table is computed.
+    drawn = F.udf(lambda _: random.choice(["train", "test"]), "string").asNondeterministic()
+    paths = ledger_jobs.write_model_outputs(table.withColumn("split", drawn("split")), labelled, str(tmp_path))
+    x, y = (spark.read.parquet(paths[f"{part}_train"]).select("row_cl") for part in "Xy")
+    assert sorted(map(tuple, x.collect())) == sorted(map(tuple, y.collect()))
